@@ -373,6 +373,162 @@ SELECT service, source_year, source_month, CAST(SUM(row_count) AS BIGINT) AS row
 FROM g GROUP BY 1, 2, 3"""
 
 
+def _not_nan(col: str) -> str:
+    return f"CAST({col} AS VARCHAR) <> 'nan'"
+
+
+def _outcome(pickup: str, dropoff: str, required: list[str], non_negative: list[str], caps: list[tuple[str, int]],
+             strict_start: bool) -> str:
+    req = " OR ".join(f"{c} IS NULL" for c in required)
+    nonneg = " AND ".join(
+        f"{c} >= 0" + (f" AND {_not_nan(c)}" if c[0].islower() and c != "passenger_count" else "")
+        for c in non_negative
+    )
+    capped = " AND ".join(f"{c} <= {cap}" for c, cap in caps)
+    op = ">" if strict_start else ">="
+    window = " AND ".join(
+        f"{t} {op} TIMESTAMP '2015-01-01 00:00:00' AND {t} < TIMESTAMP '2025-09-01 00:00:00'" for t in (pickup, dropoff)
+    )
+    return f"""CASE WHEN {req} THEN 'required'
+    WHEN NOT coalesce({nonneg}, false) THEN 'non_negative'
+    WHEN NOT coalesce({capped}, false) THEN 'upper_bound'
+    WHEN NOT coalesce({window}, false) THEN 'time_window'
+    ELSE 'kept' END"""
+
+
+_NON_NEGATIVE_RAW = ["VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocationID", "fare_amount",
+                     "extra", "mta_tax", "tip_amount", "tolls_amount", "trip_distance", "total_amount",
+                     "improvement_surcharge"]
+_YELLOW_OUTCOME = _outcome(
+    "tpep_pickup_datetime", "tpep_dropoff_datetime",
+    ["tpep_pickup_datetime", "tpep_dropoff_datetime", "VendorID", "RatecodeID", "PULocationID", "DOLocationID",
+     "fare_amount"],
+    _NON_NEGATIVE_RAW,
+    [("fare_amount", 150), ("trip_distance", 100), ("passenger_count", 7), ("mta_tax", 50), ("tolls_amount", 10),
+     ("improvement_surcharge", 10)],
+    False,
+)
+_GREEN_OUTCOME = _outcome(
+    "lpep_pickup_datetime", "lpep_dropoff_datetime",
+    ["lpep_pickup_datetime", "lpep_dropoff_datetime", "VendorID", "RatecodeID", "PULocationID", "DOLocationID",
+     "fare_amount", "trip_type"],
+    _NON_NEGATIVE_RAW + ["congestion_surcharge"],
+    [("fare_amount", 500), ("trip_distance", 100), ("passenger_count", 10), ("mta_tax", 60), ("tolls_amount", 60),
+     ("improvement_surcharge", 60)],
+    True,
+)
+
+REJECTED_TRIP_COUNTS = f"""
+WITH r AS (
+  SELECT 'yellow' AS service, {_FILE_MONTH}, {_YELLOW_OUTCOME} AS outcome FROM yellow_trips
+  UNION ALL
+  SELECT 'green', {_FILE_MONTH}, {_GREEN_OUTCOME} FROM green_trips)
+SELECT service, source_year, source_month, outcome, COUNT(*) AS row_count FROM r GROUP BY 1, 2, 3, 4"""
+
+
+def _quality(silver: str, green: bool) -> str:
+    not_null = ["vendor_id", "rate_code_id", "pu_location_id", "do_location_id", "fare_amount",
+                "pickup_datetime_utc", "dropoff_datetime_utc"] + (["trip_type"] if green else [])
+    non_negative = ["vendor_id", "passenger_count", "trip_distance", "rate_code_id", "pu_location_id",
+                    "do_location_id", "fare_amount", "extra_charge", "mta_tax", "tip_amount", "tolls_amount",
+                    "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"] + (
+        ["trip_type"] if green else [])
+    caps = [("passenger_count", 10), ("trip_distance", 100), ("fare_amount", 500), ("mta_tax", 60),
+            ("tolls_amount", 60), ("improvement_surcharge", 60), ("airport_fee", 150)]
+    rows = [("not_null", c, "error", f"{c} IS NULL") for c in not_null]
+    rows += [("non_negative", c, "error", f"{c} < 0") for c in non_negative]
+    rows += [("max_value", c, "warn", f"{c} > {cap}") for c, cap in caps]
+    rows += [("column_order", "pickup_datetime_utc", "error", "pickup_datetime_utc > dropoff_datetime_utc")]
+    rows += [("max_timestamp", c, "error", f"{c} > TIMESTAMP '2025-08-31 23:59:59.999999'")
+             for c in ("pickup_datetime_utc", "dropoff_datetime_utc")]
+    rows += [("min_timestamp", c, "error", f"{c} < TIMESTAMP '2015-01-01 00:00:00'")
+             for c in ("pickup_datetime_utc", "dropoff_datetime_utc")]
+    parts = []
+    for check, col, severity, cond in rows:
+        if col == "airport_fee":
+            failures = "CAST(NULL AS BIGINT)"
+        else:
+            failures = f"(SELECT COUNT(*) FROM s WHERE {cond})"
+        parts.append(f"SELECT '{check}' AS \"check\", '{col}' AS column_name, '{severity}' AS severity, "
+                     f"{failures} AS failures")
+    body = "\n  UNION ALL ".join(parts)
+    return f"""
+WITH s AS ({silver}), q AS (
+  {body})
+SELECT "check", column_name, severity, failures,
+  CASE WHEN failures IS NULL THEN 'missing_column' WHEN failures = 0 THEN 'pass'
+       WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
+FROM q"""
+
+
+QUALITY_REPORT_YELLOW = _quality(STG_YELLOW, False)
+QUALITY_REPORT_GREEN = _quality(STG_GREEN, True)
+
+# Expected months of both services with the path each month's file should have.
+_MANIFEST = """
+SELECT s.service, CAST(year(r.d) AS INTEGER) AS source_year, CAST(month(r.d) AS INTEGER) AS source_month,
+  printf('landing/trip-data/%s_tripdata_%04d-%02d.parquet', s.service, year(r.d), month(r.d)) AS url
+FROM (VALUES ('yellow'), ('green')) s(service),
+  range(TIMESTAMP '2015-01-01', TIMESTAMP '2025-09-01', INTERVAL 1 MONTH) r(d)"""
+
+_RECORDS = """
+SELECT 'yellow' AS service, source_file FROM yellow_trips
+UNION ALL SELECT 'green', source_file FROM green_trips"""
+
+SKIP_FAILED_MONTHS = f"""
+WITH m AS ({_MANIFEST}), l AS (SELECT DISTINCT file_path FROM landing_files),
+c AS (SELECT source_file, COUNT(*) AS n FROM ({_RECORDS}) GROUP BY source_file)
+SELECT m.service, m.source_year, m.source_month,
+  CASE WHEN l.file_path IS NULL THEN 'missing' WHEN coalesce(c.n, 0) = 0 THEN 'empty' ELSE 'loaded' END AS status,
+  CASE WHEN l.file_path IS NOT NULL THEN coalesce(c.n, 0) ELSE 0 END AS row_count
+FROM m LEFT JOIN l ON l.file_path = m.url LEFT JOIN c ON c.source_file = m.url"""
+
+# Bronze rows of one load of the default range: records of listed files of expected months.
+_LOADED = f"""
+SELECT r.service, m.source_year, m.source_month, r.source_file
+FROM ({_RECORDS}) r JOIN ({_MANIFEST}) m ON r.source_file = m.url
+WHERE r.source_file IN (SELECT file_path FROM landing_files)"""
+
+COVERAGE_MATRIX = f"""
+WITH p AS (SELECT DISTINCT service, source_year, source_month FROM ({_LOADED})),
+g AS (
+  SELECT m.service, printf('%04d-%02d', m.source_year, m.source_month) AS label, p.service IS NOT NULL AS here
+  FROM ({_MANIFEST}) m LEFT JOIN p USING (service, source_year, source_month))
+SELECT service, min(label) FILTER (WHERE here) AS first_month, max(label) FILTER (WHERE here) AS last_month,
+  COUNT(*) FILTER (WHERE here) AS months_present, COUNT(*) AS months_expected,
+  coalesce(list_sort(list(label) FILTER (WHERE NOT here)), []) AS missing
+FROM g GROUP BY service"""
+
+LOAD_AUDIT = f"""
+SELECT 'run-0001' AS run_id, service, source_year, source_month, COUNT(*) AS row_count,
+  COUNT(DISTINCT source_file) AS file_count
+FROM ({_LOADED}) GROUP BY 2, 3, 4"""
+
+RESUME_INTERRUPTED_LOAD = """
+SELECT VendorID, tpep_pickup_datetime, PULocationID,
+  CASE WHEN CAST(total_amount AS VARCHAR) = 'nan' THEN NULL ELSE total_amount END AS total_amount,
+  CAST(regexp_extract(source_file, '_tripdata_([0-9]{4})-([0-9]{2})\\.parquet$', 1) AS INTEGER) AS source_year,
+  CAST(regexp_extract(source_file, '_tripdata_([0-9]{4})-([0-9]{2})\\.parquet$', 2) AS INTEGER) AS source_month,
+  source_file AS source_uri, 'run-0002' AS run_id
+FROM yellow_trips
+WHERE regexp_matches(source_file, '(^|/)yellow_tripdata_(201[5-9]|202[0-4])-(0[1-9]|1[0-2])\\.parquet$|(^|/)yellow_tripdata_2025-0[1-8]\\.parquet$')
+  AND source_file IN (SELECT file_path FROM landing_files)"""
+
+_MODEL_COUNTS = [
+    ("stg_zones", STG_ZONES), ("stg_yellow", STG_YELLOW), ("stg_green", STG_GREEN),
+    ("unified_trips", UNIFIED_TRIPS), ("dim_date", DIM_DATE), ("dim_time", DIM_TIME), ("dim_zones", DIM_ZONES),
+    ("dim_vendor", DIM_VENDOR), ("dim_rate_code", DIM_RATE_CODE), ("dim_payment_type", DIM_PAYMENT_TYPE),
+    ("dim_trip_type", DIM_TRIP_TYPE), ("dim_service_type", DIM_SERVICE_TYPE), ("fct_trips", FCT_TRIPS),
+]
+BUILD_WAREHOUSE = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS model, (SELECT COUNT(*) FROM ({sql})) AS row_count" for name, sql in _MODEL_COUNTS
+)
+CHECK_NOT_EMPTY = f"""
+WITH c AS ({BUILD_WAREHOUSE}
+  UNION ALL SELECT 'month_manifest', (SELECT COUNT(*) FROM ({_MANIFEST})))
+SELECT model, row_count, CASE WHEN row_count > 0 THEN 'pass' ELSE 'fail' END AS status FROM c"""
+
+
 def statements() -> dict[str, str]:
     """DuckDB SQL per job name, for the jobs whose result SQL can state."""
     return {
@@ -426,4 +582,13 @@ def statements() -> dict[str, str]:
         "vendor_label_conflicts": VENDOR_LABEL_CONFLICTS,
         "late_arrival_report": LATE_ARRIVAL_REPORT,
         "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
+        "rejected_trip_counts": REJECTED_TRIP_COUNTS,
+        "quality_report_yellow": QUALITY_REPORT_YELLOW,
+        "quality_report_green": QUALITY_REPORT_GREEN,
+        "skip_failed_months": SKIP_FAILED_MONTHS,
+        "coverage_matrix": COVERAGE_MATRIX,
+        "load_audit": LOAD_AUDIT,
+        "resume_interrupted_load": RESUME_INTERRUPTED_LOAD,
+        "build_warehouse": BUILD_WAREHOUSE,
+        "check_not_empty": CHECK_NOT_EMPTY,
     }
