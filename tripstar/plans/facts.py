@@ -18,8 +18,13 @@ from tripstar import schemas
 from tripstar.functions import timekeys as tk
 from tripstar.operators import joins
 
-PICKUP = F.col("pickup_datetime_utc")
-DROPOFF = F.col("dropoff_datetime_utc")
+
+def _pickup():
+    return F.col("pickup_datetime_utc")
+
+
+def _dropoff():
+    return F.col("dropoff_datetime_utc")
 
 
 def derive_trip_times(unified: DataFrame) -> DataFrame:
@@ -27,11 +32,11 @@ def derive_trip_times(unified: DataFrame) -> DataFrame:
     return unified.select(
         "pickup_datetime_utc",
         "dropoff_datetime_utc",
-        tk.duration_seconds(PICKUP, DROPOFF).alias("trip_duration_seconds"),
-        tk.calendar_day(PICKUP).alias("pickup_date"),
-        tk.calendar_day(DROPOFF).alias("dropoff_date"),
-        tk.hour_of_day(PICKUP).alias("pickup_hour"),
-        tk.hour_of_day(DROPOFF).alias("dropoff_hour"),
+        tk.duration_seconds(_pickup(), _dropoff()).alias("trip_duration_seconds"),
+        tk.calendar_day(_pickup()).alias("pickup_date"),
+        tk.calendar_day(_dropoff()).alias("dropoff_date"),
+        tk.hour_of_day(_pickup()).alias("pickup_hour"),
+        tk.hour_of_day(_dropoff()).alias("dropoff_hour"),
     )
 
 
@@ -45,10 +50,10 @@ def zone_keys(trips: DataFrame, dim_zones: DataFrame) -> DataFrame:
 def fct_trips(unified: DataFrame, dim_zones: DataFrame) -> DataFrame:
     """One fact row per unified trip, repeated trips included."""
     keyed = unified.select(
-        tk.date_sk(tk.calendar_day(PICKUP)).alias("pickup_date_sk"),
-        tk.date_sk(tk.calendar_day(DROPOFF)).alias("dropoff_date_sk"),
-        tk.hour_of_day(PICKUP).alias("pickup_time_sk"),
-        tk.hour_of_day(DROPOFF).alias("dropoff_time_sk"),
+        tk.date_sk(tk.calendar_day(_pickup())).alias("pickup_date_sk"),
+        tk.date_sk(tk.calendar_day(_dropoff())).alias("dropoff_date_sk"),
+        tk.hour_of_day(_pickup()).alias("pickup_time_sk"),
+        tk.hour_of_day(_dropoff()).alias("dropoff_time_sk"),
         "pu_location_id",
         "do_location_id",
         F.col("vendor_id").alias("vendor_sk"),
@@ -66,7 +71,7 @@ def fct_trips(unified: DataFrame, dim_zones: DataFrame) -> DataFrame:
         "improvement_surcharge",
         "congestion_surcharge",
         "total_amount",
-        tk.duration_seconds(PICKUP, DROPOFF).alias("trip_duration_seconds"),
+        tk.duration_seconds(_pickup(), _dropoff()).alias("trip_duration_seconds"),
     )
     return zone_keys(keyed, dim_zones).select(*schemas.FACT_COLUMNS)
 
@@ -80,8 +85,8 @@ def lookup_date_keys(unified: DataFrame, dim_date: DataFrame) -> DataFrame:
     trips = unified.select(
         "pickup_datetime_utc",
         "dropoff_datetime_utc",
-        tk.calendar_day(PICKUP).alias("_pd"),
-        tk.calendar_day(DROPOFF).alias("_dd"),
+        tk.calendar_day(_pickup()).alias("_pd"),
+        tk.calendar_day(_dropoff()).alias("_dd"),
     )
     out = joins.lookup_key(trips, dim_date, "_pd", "date_key", "date_sk", "pickup_date_sk", broadcast=True)
     out = joins.lookup_key(out, dim_date, "_dd", "date_key", "date_sk", "dropoff_date_sk", broadcast=True)
@@ -93,8 +98,8 @@ def lookup_time_keys(unified: DataFrame, dim_time: DataFrame) -> DataFrame:
     trips = unified.select(
         "pickup_datetime_utc",
         "dropoff_datetime_utc",
-        tk.hour_of_day(PICKUP).alias("_ph"),
-        tk.hour_of_day(DROPOFF).alias("_dh"),
+        tk.hour_of_day(_pickup()).alias("_ph"),
+        tk.hour_of_day(_dropoff()).alias("_dh"),
     )
     out = joins.lookup_key(trips, dim_time, "_ph", "hour_of_day", "time_sk", "pickup_time_sk", broadcast=True)
     out = joins.lookup_key(out, dim_time, "_dh", "hour_of_day", "time_sk", "dropoff_time_sk", broadcast=True)

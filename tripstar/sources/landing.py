@@ -16,6 +16,7 @@ from tripstar.sources.tables import conform_columns
 
 # File name of a monthly trip file: service, four-digit year, two-digit month.
 MONTHLY_FILE = r"(?:^|/)(yellow|green)_tripdata_([0-9]{4})-([0-9]{2})\.parquet$"
+MONTHLY_NAME = r"((?:yellow|green)_tripdata_[0-9]{4}-[0-9]{2}\.parquet)(?:/|$)"
 LANDING_PREFIX = "landing/trip-data"
 
 
@@ -104,7 +105,8 @@ def scan_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructTy
     parts = []
     for members in groups.values():
         df = spark.read.parquet(*members)
-        name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+        # The path segment naming the month: the file itself, or the folder of a multi-part file.
+        name = F.regexp_extract(F.col("_metadata.file_path"), MONTHLY_NAME, 1)
         parts.append(
             df.select(*conform_columns(df, schema), F.concat(F.lit(prefix + "/"), name).alias("source_file"))
         )
