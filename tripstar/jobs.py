@@ -17,8 +17,8 @@ from tripstar import rules as R
 from tripstar import schemas
 from tripstar.functions import codes
 from tripstar.operators import filters, quality
-from tripstar.plans import dimensions as D
 from tripstar.plans import facts, questions, reports, staging, warehouse
+from tripstar.plans.models import TripModels
 from tripstar.sources import bronze, landing
 from tripstar.sources.tables import read_table, work_dir
 
@@ -37,6 +37,10 @@ REINGEST_TS = "2025-10-02T00:00:00Z"
 # ----------------------------------------------------------------------------- inputs
 
 
+def models(spark: SparkSession, root: str) -> TripModels:
+    return TripModels(spark, root)
+
+
 def raw_yellow(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "yellow_trips")
 
@@ -53,10 +57,6 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_files")
 
 
-def _raw_both(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {"yellow": raw_yellow(spark, root), "green": raw_green(spark, root)}
-
-
 def _ts(text: str):
     import datetime as dt
 
@@ -67,19 +67,19 @@ def _ts(text: str):
 
 
 def stg_zones(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_zones(raw_zones(spark, root))
+    return models(spark, root).stg_zones
 
 
 def stg_yellow(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_yellow(raw_yellow(spark, root), stg_zones(spark, root))
+    return models(spark, root).stg_yellow
 
 
 def stg_green(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_green(raw_green(spark, root), stg_zones(spark, root))
+    return models(spark, root).stg_green
 
 
 def unified_trips(spark: SparkSession, root: str) -> DataFrame:
-    return staging.unified_trips(stg_yellow(spark, root), stg_green(spark, root))
+    return models(spark, root).unified
 
 
 def filter_required(spark: SparkSession, root: str) -> DataFrame:
@@ -103,17 +103,20 @@ def filter_time_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_vendor(spark: SparkSession, root: str) -> DataFrame:
-    out = reports.decoded_codes(_raw_both(spark, root), "VendorID", codes.vendor_label, "vendor_id", per_service=True)
+    raw = models(spark, root).raw_by_service
+    out = reports.decoded_codes(raw, "VendorID", codes.vendor_label, "vendor_id", per_service=True)
     return out.withColumnRenamed("_label", "vendor_description")
 
 
 def decode_rate_code(spark: SparkSession, root: str) -> DataFrame:
-    out = reports.decoded_codes(_raw_both(spark, root), "RatecodeID", codes.rate_code_label, "rate_code_id")
+    raw = models(spark, root).raw_by_service
+    out = reports.decoded_codes(raw, "RatecodeID", codes.rate_code_label, "rate_code_id")
     return out.withColumnRenamed("_label", "rate_code_description")
 
 
 def decode_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    out = reports.decoded_codes(_raw_both(spark, root), "payment_type", codes.payment_type_label, "payment_type_id")
+    raw = models(spark, root).raw_by_service
+    out = reports.decoded_codes(raw, "payment_type", codes.payment_type_label, "payment_type_id")
     return out.withColumnRenamed("_label", "payment_type_description")
 
 
@@ -123,140 +126,147 @@ def decode_trip_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_store_forward(spark: SparkSession, root: str) -> DataFrame:
-    out = reports.decoded_codes(
-        _raw_both(spark, root), "store_and_fwd_flag", codes.store_forward_flag, "store_and_fwd_flag", cast=None
-    )
+    raw = models(spark, root).raw_by_service
+    out = reports.decoded_codes(raw, "store_and_fwd_flag", codes.store_forward_flag, "store_and_fwd_flag", cast=None)
     return out.withColumnRenamed("_label", "stored_and_forwarded")
 
 
 def enrich_zones(spark: SparkSession, root: str) -> DataFrame:
-    return staging.enrich_zones(raw_yellow(spark, root), stg_zones(spark, root))
+    m = models(spark, root)
+    return staging.enrich_zones(m.raw_yellow, m.stg_zones)
 
 
 def derive_trip_times(spark: SparkSession, root: str) -> DataFrame:
-    return facts.derive_trip_times(unified_trips(spark, root))
+    return facts.derive_trip_times(models(spark, root).unified)
 
 
 def rejected_trip_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rejected_trip_counts(_raw_both(spark, root))
+    return reports.rejected_trip_counts(models(spark, root).raw_by_service)
 
 
 def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.duplicate_trip_report(_raw_both(spark, root))
+    return reports.duplicate_trip_report(models(spark, root).raw_by_service)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.late_arrival_report(_raw_both(spark, root))
+    return reports.late_arrival_report(models(spark, root).raw_by_service)
 
 
 def vendor_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.vendor_label_conflicts(unified_trips(spark, root))
+    return reports.vendor_label_conflicts(models(spark, root).unified)
 
 
 # ----------------------------------------------------------------------------- Gold
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_date(unified_trips(spark, root))
+    return models(spark, root).dim_date
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_time(unified_trips(spark, root))
+    return models(spark, root).dim_time
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_zones(stg_zones(spark, root))
+    return models(spark, root).dim_zones
 
 
 def dim_vendor(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_vendor(unified_trips(spark, root))
+    return models(spark, root).dim_vendor
 
 
 def dim_rate_code(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_rate_code(unified_trips(spark, root))
+    return models(spark, root).dim_rate_code
 
 
 def dim_payment_type(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_payment_type(unified_trips(spark, root))
+    return models(spark, root).dim_payment_type
 
 
 def dim_trip_type(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_trip_type(unified_trips(spark, root))
+    return models(spark, root).dim_trip_type
 
 
 def dim_service_type(spark: SparkSession, root: str) -> DataFrame:
-    return D.dim_service_type(unified_trips(spark, root))
+    return models(spark, root).dim_service_type
 
 
 def fct_trips(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fct_trips(unified_trips(spark, root), dim_zones(spark, root))
+    return models(spark, root).fact
 
 
 def lookup_date_keys(spark: SparkSession, root: str) -> DataFrame:
-    unified = unified_trips(spark, root)
-    return facts.lookup_date_keys(unified, D.dim_date(unified))
+    m = models(spark, root)
+    return facts.lookup_date_keys(m.unified, m.dim_date)
 
 
 def lookup_time_keys(spark: SparkSession, root: str) -> DataFrame:
-    unified = unified_trips(spark, root)
-    return facts.lookup_time_keys(unified, D.dim_time(unified))
+    m = models(spark, root)
+    return facts.lookup_time_keys(m.unified, m.dim_time)
 
 
 def lookup_zone_keys(spark: SparkSession, root: str) -> DataFrame:
-    return facts.lookup_zone_keys(unified_trips(spark, root), dim_zones(spark, root))
+    m = models(spark, root)
+    return facts.lookup_zone_keys(m.unified, m.dim_zones)
 
 
 def lookup_code_keys(spark: SparkSession, root: str) -> DataFrame:
-    unified = unified_trips(spark, root)
+    m = models(spark, root)
     return facts.lookup_code_keys(
-        unified,
-        D.dim_vendor(unified),
-        D.dim_rate_code(unified),
-        D.dim_payment_type(unified),
-        D.dim_trip_type(unified),
-        D.dim_service_type(unified),
+        m.unified, m.dim_vendor, m.dim_rate_code, m.dim_payment_type, m.dim_trip_type, m.dim_service_type
     )
 
 
 def filter_positive_measures(spark: SparkSession, root: str) -> DataFrame:
-    return filters.positive_measures(fct_trips(spark, root)).select(
+    return filters.positive_measures(models(spark, root).fact).select(
         "pickup_date_sk", "pickup_time_sk", "pu_zone_sk", "trip_distance", "trip_duration_seconds", "service_type_sk"
     )
 
 
-def star_join(spark: SparkSession, root: str) -> DataFrame:
-    return questions.star_join(fct_trips(spark, root), dim_date(spark, root), dim_zones(spark, root))
+# ----------------------------------------------------------------------------- questions
+# Questions join the generated calendar and clock hours: every fact key lies in
+# them, so the rows match a join to the observed dimensions, and the trips are
+# scanned once.
 
 
-# ----------------------------------------------------------------------------- questions
+def star_join(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return questions.star_join(m.fact, m.calendar, m.dim_zones)
 
 
 def top_routes_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return questions.top_routes_by_month(fct_trips(spark, root), dim_date(spark, root), dim_zones(spark, root))
+    m = models(spark, root)
+    return questions.top_routes_by_month(m.fact, m.calendar, m.dim_zones)
 
 
 def top_zones_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return questions.top_zones_by_month(fct_trips(spark, root), dim_date(spark, root), dim_zones(spark, root))
+    m = models(spark, root)
+    return questions.top_zones_by_month(m.fact, m.calendar, m.dim_zones)
 
 
 def revenue_by_borough_month(spark: SparkSession, root: str) -> DataFrame:
-    return questions.revenue_by_borough_month(fct_trips(spark, root), dim_date(spark, root), dim_zones(spark, root))
+    m = models(spark, root)
+    return questions.revenue_by_borough_month(m.fact, m.calendar, m.dim_zones)
 
 
 def speed_by_borough_hour(spark: SparkSession, root: str) -> DataFrame:
-    return questions.speed_by_borough_hour(fct_trips(spark, root), dim_zones(spark, root), dim_time(spark, root))
+    m = models(spark, root)
+    return questions.speed_by_borough_hour(m.fact, m.dim_zones, m.hours)
 
 
 def duration_percentiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return questions.duration_percentiles_by_zone(fct_trips(spark, root), dim_zones(spark, root))
+    m = models(spark, root)
+    return questions.duration_percentiles_by_zone(m.fact, m.dim_zones)
 
 
 def approx_duration_percentiles_by_zone(spark: SparkSession, root: str) -> DataFrame:
-    return questions.approx_duration_percentiles_by_zone(fct_trips(spark, root), dim_zones(spark, root))
+    m = models(spark, root)
+    return questions.approx_duration_percentiles_by_zone(m.fact, m.dim_zones)
 
 
 def demand_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
-    return questions.demand_by_weekday_hour(fct_trips(spark, root), dim_date(spark, root), dim_time(spark, root))
+    m = models(spark, root)
+    return questions.demand_by_weekday_hour(m.fact, m.calendar, m.hours)
 
 
 def peak_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +274,9 @@ def peak_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_zone_slice(spark: SparkSession, root: str) -> DataFrame:
-    return questions.date_zone_slice(fct_trips(spark, root), SLICE_FIRST_DATE_SK, SLICE_LAST_DATE_SK, SLICE_ZONES)
+    return questions.date_zone_slice(
+        models(spark, root).fact, SLICE_FIRST_DATE_SK, SLICE_LAST_DATE_SK, SLICE_ZONES
+    )
 
 
 # ----------------------------------------------------------------------------- quality
@@ -272,7 +284,7 @@ def date_zone_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def _flag(spark: SparkSession, root: str, kind: str) -> DataFrame:
     checks = [c for c in R.declared_checks("yellow") if c.kind == kind]
-    return quality.flag_violations(stg_yellow(spark, root), checks)
+    return quality.flag_violations(models(spark, root).stg_yellow, checks)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -300,11 +312,11 @@ def check_min_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report_yellow(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(stg_yellow(spark, root), R.declared_checks("yellow"))
+    return quality.quality_report(models(spark, root).stg_yellow, R.declared_checks("yellow"))
 
 
 def quality_report_green(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(stg_green(spark, root), R.declared_checks("green"))
+    return quality.quality_report(models(spark, root).stg_green, R.declared_checks("green"))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:

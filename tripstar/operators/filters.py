@@ -22,46 +22,61 @@ def _all(preds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, preds) if preds else F.lit(True)
 
 
-def _is_floating(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, _FLOATING)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _and(parts: list[str]) -> str:
+    return " AND ".join(f"({p})" for p in parts) if parts else "true"
+
+
+def floating_columns(df: DataFrame) -> set[str]:
+    """Names of float and double columns, read from the schema once."""
+    return {f.name for f in df.schema.fields if isinstance(f.dataType, _FLOATING)}
+
+
+# Each rule group is rendered as one SQL boolean expression: Catalyst sees the
+# same predicate as with Column operators, but the plan is built in a single
+# call instead of one round trip per comparison.
+
+
+def required_sql(columns) -> str:
+    """Every column holds a value (NaN counts as a value)."""
+    return _and([f"{_q(c)} IS NOT NULL" for c in columns])
+
+
+def non_negative_sql(columns, floating: set[str]) -> str:
+    """Every column is >= 0; NULL yields NULL and NaN yields false."""
+    return _and([f"{_q(c)} >= 0" + (f" AND NOT isnan({_q(c)})" if c in floating else "") for c in columns])
+
+
+def upper_bound_sql(caps, floating: set[str]) -> str:
+    """Every column is at or below its cap; NaN yields false; values are never clipped."""
+    return _and([f"{_q(c)} <= {cap!r}" + (f" AND NOT isnan({_q(c)})" if c in floating else "") for c, cap in caps])
+
+
+def time_window_sql(pickup: str, dropoff: str, start: str, end: str, start_inclusive: bool) -> str:
+    """Both wall-clock times after the start (inclusive or strict) and before the end."""
+    op = ">=" if start_inclusive else ">"
+    return _and(
+        [f"{_q(c)} {op} TIMESTAMP_NTZ '{start}' AND {_q(c)} < TIMESTAMP_NTZ '{end}'" for c in (pickup, dropoff)]
+    )
 
 
 def required_predicate(columns) -> Column:
-    """True when every column holds a value (NaN counts as a value)."""
-    return _all([F.col(c).isNotNull() for c in columns])
+    return F.expr(required_sql(columns))
 
 
-def non_negative_predicate(df: DataFrame, columns) -> Column:
-    """True when every column is >= 0; NULL yields NULL and NaN yields false."""
-    preds = []
-    for c in columns:
-        pred = F.col(c) >= 0
-        if _is_floating(df, c):
-            pred = pred & ~F.isnan(F.col(c))
-        preds.append(pred)
-    return _all(preds)
+def non_negative_predicate(df: DataFrame, columns, floating: set[str] | None = None) -> Column:
+    return F.expr(non_negative_sql(columns, floating_columns(df) if floating is None else floating))
 
 
-def upper_bound_predicate(df: DataFrame, caps) -> Column:
-    """True when every column is at or below its cap; values are never clipped."""
-    preds = []
-    for c, cap in caps:
-        pred = F.col(c) <= F.lit(cap)
-        if _is_floating(df, c):
-            pred = pred & ~F.isnan(F.col(c))
-        preds.append(pred)
-    return _all(preds)
+def upper_bound_predicate(df: DataFrame, caps, floating: set[str] | None = None) -> Column:
+    return F.expr(upper_bound_sql(caps, floating_columns(df) if floating is None else floating))
 
 
 def time_window_predicate(pickup: str, dropoff: str, start: str, end: str, start_inclusive: bool) -> Column:
-    """Both wall-clock times after the start (inclusive or strict) and before the end."""
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    preds = []
-    for c in (pickup, dropoff):
-        after = F.col(c) >= lo if start_inclusive else F.col(c) > lo
-        preds.append(after & (F.col(c) < hi))
-    return _all(preds)
+    return F.expr(time_window_sql(pickup, dropoff, start, end, start_inclusive))
 
 
 def filter_required(raw: DataFrame, rules: ServiceRules) -> DataFrame:
@@ -84,15 +99,16 @@ def filter_time_window(raw: DataFrame, rules: ServiceRules) -> DataFrame:
     )
 
 
-def rule_groups(raw: DataFrame, rules: ServiceRules) -> list[tuple[str, Column]]:
-    """The rule groups in the order they are judged, each as a passing predicate."""
+def rule_group_sql(raw: DataFrame, rules: ServiceRules) -> list[tuple[str, str]]:
+    """The rule groups in the order they are judged, each as a passing SQL predicate."""
+    floating = floating_columns(raw)
     return [
-        ("required", required_predicate(rules.required)),
-        ("non_negative", non_negative_predicate(raw, rules.non_negative)),
-        ("upper_bound", upper_bound_predicate(raw, rules.upper_bounds)),
+        ("required", required_sql(rules.required)),
+        ("non_negative", non_negative_sql(rules.non_negative, floating)),
+        ("upper_bound", upper_bound_sql(rules.upper_bounds, floating)),
         (
             "time_window",
-            time_window_predicate(
+            time_window_sql(
                 rules.pickup, rules.dropoff, rules.window_start, rules.window_end, rules.window_start_inclusive
             ),
         ),
@@ -101,7 +117,7 @@ def rule_groups(raw: DataFrame, rules: ServiceRules) -> list[tuple[str, Column]]
 
 def keep_predicate(raw: DataFrame, rules: ServiceRules) -> Column:
     """All of a service's cleaning rules as one predicate."""
-    return _all([pred for _, pred in rule_groups(raw, rules)])
+    return F.expr(_and([sql for _, sql in rule_group_sql(raw, rules)]))
 
 
 def clean(raw: DataFrame, rules: ServiceRules) -> DataFrame:
@@ -111,11 +127,10 @@ def clean(raw: DataFrame, rules: ServiceRules) -> DataFrame:
 
 def first_failed_rule(raw: DataFrame, rules: ServiceRules) -> Column:
     """Name of the first rule group a row fails, or 'kept'. NULL counts as failing."""
-    expr = None
-    for name, pred in rule_groups(raw, rules):
-        failed = ~F.coalesce(pred, F.lit(False))
-        expr = F.when(failed, name) if expr is None else expr.when(failed, name)
-    return expr.otherwise("kept")
+    cases = " ".join(
+        f"WHEN NOT coalesce({sql}, false) THEN '{name}'" for name, sql in rule_group_sql(raw, rules)
+    )
+    return F.expr(f"CASE {cases} ELSE 'kept' END")
 
 
 def positive_measures(fact: DataFrame, require_distance: bool = True) -> DataFrame:

@@ -24,41 +24,42 @@ def typed_trips(kept: DataFrame, rules: R.ServiceRules) -> DataFrame:
     """Raw columns cast and renamed to Silver names, with their labels.
 
     Amounts use ``try_cast`` so that one absurd value becomes NULL instead of
-    failing a whole job under ANSI mode.
+    failing a whole job under ANSI mode. The projection is one list of SQL
+    expressions, so building it costs a single call into the JVM.
     """
     money = schemas.MONEY.simpleString()
     total = schemas.TOTAL.simpleString()
     if rules.has_trip_type:
-        trip_type = F.col("trip_type").try_cast("int")
-        trip_type_description = codes.trip_type_label(F.col("trip_type"))
+        trip_type = "try_cast(trip_type AS INT)"
+        trip_type_description = codes.trip_type_label_sql("trip_type")
     else:
-        trip_type = F.lit(None).cast("int")
-        trip_type_description = F.lit(None).cast("string")
-    return kept.select(
-        F.col("VendorID").try_cast("int").alias("vendor_id"),
-        codes.vendor_label(F.col("VendorID"), rules.service).alias("vendor_description"),
-        F.col("RatecodeID").try_cast("int").alias("rate_code_id"),
-        codes.rate_code_label(F.col("RatecodeID")).alias("rate_code_description"),
-        F.col("payment_type").try_cast("int").alias("payment_type_id"),
-        codes.payment_type_label(F.col("payment_type")).alias("payment_type_description"),
-        F.col(rules.pickup).alias("pickup_datetime_utc"),
-        F.col(rules.dropoff).alias("dropoff_datetime_utc"),
-        F.lit(rules.service).alias("service_type"),
-        trip_type.alias("trip_type"),
-        trip_type_description.alias("trip_type_description"),
-        codes.store_forward_flag(F.col("store_and_fwd_flag")).alias("stored_and_forwarded"),
-        F.col("trip_distance").try_cast(money).alias("trip_distance"),
-        F.col("fare_amount").try_cast(money).alias("fare_amount"),
-        F.col("extra").try_cast(money).alias("extra_charge"),
-        F.col("mta_tax").try_cast(money).alias("mta_tax"),
-        F.col("tip_amount").try_cast(money).alias("tip_amount"),
-        F.col("tolls_amount").try_cast(money).alias("tolls_amount"),
-        F.col("improvement_surcharge").try_cast(money).alias("improvement_surcharge"),
-        F.col("total_amount").try_cast(total).alias("total_amount"),
-        F.col("passenger_count").try_cast("int").alias("passenger_count"),
-        F.col("congestion_surcharge").try_cast(money).alias("congestion_surcharge"),
-        F.col("PULocationID").try_cast("int").alias("pu_location_id"),
-        F.col("DOLocationID").try_cast("int").alias("do_location_id"),
+        trip_type = "CAST(NULL AS INT)"
+        trip_type_description = "CAST(NULL AS STRING)"
+    return kept.selectExpr(
+        "try_cast(VendorID AS INT) AS vendor_id",
+        f"{codes.vendor_label_sql('VendorID', rules.service)} AS vendor_description",
+        "try_cast(RatecodeID AS INT) AS rate_code_id",
+        f"{codes.rate_code_label_sql('RatecodeID')} AS rate_code_description",
+        "try_cast(payment_type AS INT) AS payment_type_id",
+        f"{codes.payment_type_label_sql('payment_type')} AS payment_type_description",
+        f"`{rules.pickup}` AS pickup_datetime_utc",
+        f"`{rules.dropoff}` AS dropoff_datetime_utc",
+        f"'{rules.service}' AS service_type",
+        f"{trip_type} AS trip_type",
+        f"{trip_type_description} AS trip_type_description",
+        f"{codes.store_forward_flag_sql('store_and_fwd_flag')} AS stored_and_forwarded",
+        f"try_cast(trip_distance AS {money}) AS trip_distance",
+        f"try_cast(fare_amount AS {money}) AS fare_amount",
+        f"try_cast(extra AS {money}) AS extra_charge",
+        f"try_cast(mta_tax AS {money}) AS mta_tax",
+        f"try_cast(tip_amount AS {money}) AS tip_amount",
+        f"try_cast(tolls_amount AS {money}) AS tolls_amount",
+        f"try_cast(improvement_surcharge AS {money}) AS improvement_surcharge",
+        f"try_cast(total_amount AS {total}) AS total_amount",
+        "try_cast(passenger_count AS INT) AS passenger_count",
+        f"try_cast(congestion_surcharge AS {money}) AS congestion_surcharge",
+        "try_cast(PULocationID AS INT) AS pu_location_id",
+        "try_cast(DOLocationID AS INT) AS do_location_id",
     )
 
 

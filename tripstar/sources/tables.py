@@ -27,12 +27,12 @@ def conform_columns(df: DataFrame, schema: T.StructType, nan_to_null: bool = Fal
     With ``nan_to_null`` a floating NaN becomes NULL, so later ``>= 0`` rules
     cannot mistake it for a large number.
     """
-    present = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        if f.name in present:
+        if f.name in types:
             c = F.col(f.name)
-            if df.schema[f.name].dataType != f.dataType:
+            if types[f.name] != f.dataType:
                 c = c.try_cast(f.dataType)
         else:
             c = F.lit(None).cast(f.dataType)
