@@ -30,7 +30,7 @@ def new_run() -> tuple[str, dt.datetime]:
 
 def listed_files(listing: DataFrame, service: str, first: str, last: str) -> DataFrame:
     """Well-formed, listed files of a service with a month in range (latest delivery)."""
-    return landing.latest_listing(listing).filter(F.col("service") == service).filter(landing.in_range(first, last))
+    return landing.latest_listing(listing, (service,), first, last)
 
 
 def bronze_rows(records: DataFrame, listing: DataFrame, service: str, first: str = "2015-01",
@@ -50,7 +50,7 @@ def bronze_rows(records: DataFrame, listing: DataFrame, service: str, first: str
         "source_year",
         "source_month",
     )
-    # One row per monthly file: grows by a dozen rows a year.
+    # One row per monthly file: a dozen a year per service.
     rows = records.join(bounded_broadcast(files), F.col("source_file") == F.col("_fp"), "inner")
     return rows.select(
         *conform_columns(rows, RAW_SCHEMAS[service], nan_to_null=True),
@@ -96,7 +96,7 @@ def month_status(spark: SparkSession, listing: DataFrame, counts: DataFrame, ser
     ``failures`` maps listed paths whose file could not be read.
     """
     manifest = landing.month_manifest(spark, services, first, last)
-    files = landing.latest_listing(listing).select(
+    files = landing.latest_listing(listing, services, first, last).select(
         "service", "source_year", "source_month", F.col("file_path").alias("_fp"), "size_bytes"
     )
     failed = spark.createDataFrame([(p,) for p in (failures or {})], "_failed string")

@@ -25,31 +25,65 @@ def parse_month(first: str) -> tuple[int, int]:
     return int(year), int(month)
 
 
+def months_between(first: str, last: str) -> list[tuple[int, int]]:
+    """Every (year, month) from ``first`` to ``last`` inclusive, both 'yyyy-MM'."""
+    fy, fm = parse_month(first)
+    ly, lm = parse_month(last)
+    return [(i // 12, i % 12 + 1) for i in range(fy * 12 + fm - 1, ly * 12 + lm)]
+
+
+def monthly_file_name(service: str, year: int, month: int) -> str:
+    return f"{service}_tripdata_{year:04d}-{month:02d}.parquet"
+
+
+def expected_names(services, first: str, last: str) -> list[str]:
+    """File names of every expected service month: one per service and month."""
+    return [monthly_file_name(s, y, m) for s in services for y, m in months_between(first, last)]
+
+
+def file_name(path_col: str) -> F.Column:
+    return F.substring_index(F.col(path_col), "/", -1)
+
+
 def file_month(path_col: str = "source_file") -> tuple[F.Column, F.Column, F.Column]:
-    """(service, year, month) named by a monthly file path; NULLs for other names."""
-    p = F.col(path_col)
-    ok = p.rlike(MONTHLY_FILE)
-    service = F.when(ok, F.regexp_extract(p, MONTHLY_FILE, 1))
-    year = F.when(ok, F.regexp_extract(p, MONTHLY_FILE, 2).cast("int"))
-    month = F.when(ok, F.regexp_extract(p, MONTHLY_FILE, 3).cast("int"))
-    valid = ok & month.between(1, 12)
+    """(service, year, month) named by a monthly file path; NULLs for other names.
+
+    One pattern test per row, then plain substrings: a monthly name ends in
+    ``_tripdata_yyyy-MM.parquet``.
+    """
+    name = file_name(path_col)
+    valid = name.rlike(MONTHLY_FILE) & F.substring(name, -10, 2).cast("int").between(1, 12)
     return (
-        F.when(valid, service).alias("service"),
-        F.when(valid, year).alias("source_year"),
-        F.when(valid, month).alias("source_month"),
+        F.when(valid, F.substring_index(name, "_tripdata_", 1)).alias("service"),
+        F.when(valid, F.substring(name, -15, 4).cast("int")).alias("source_year"),
+        F.when(valid, F.substring(name, -10, 2).cast("int")).alias("source_month"),
     )
 
 
-def latest_listing(listing: DataFrame) -> DataFrame:
-    """One row per well-formed monthly file: its service and month, and the size
-    and arrival time of its latest delivery."""
-    latest = listing.groupBy("file_path").agg(
+def latest_listing(listing: DataFrame, services=("yellow", "green"), first: str = "2015-01",
+                   last: str = "2025-08") -> DataFrame:
+    """One row per expected monthly file that was delivered: its service and
+    month, and the size and arrival time of its latest delivery.
+
+    Names are matched against the set of expected names, so stray entries
+    (``_SUCCESS``, temporary files, month 13, other services or months) drop
+    out. The test is a hash-set lookup; when the listing is joined to trip
+    records, it is the filter Catalyst infers for the records side, and it
+    stays that cheap.
+    """
+    name = file_name("file_path")
+    wanted = listing.filter(name.isin(expected_names(services, first, last)))
+    latest = wanted.groupBy("file_path").agg(
         F.max_by("size_bytes", "landed_at").alias("size_bytes"),
         F.max("landed_at").alias("landed_at"),
     )
-    service, year, month = file_month("file_path")
-    return latest.select("file_path", "size_bytes", "landed_at", service, year, month).filter(
-        F.col("service").isNotNull()
+    return latest.select(
+        "file_path",
+        "size_bytes",
+        "landed_at",
+        F.substring_index(name, "_tripdata_", 1).alias("service"),
+        F.substring(name, -15, 4).cast("int").alias("source_year"),
+        F.substring(name, -10, 2).cast("int").alias("source_month"),
     )
 
 

@@ -24,18 +24,21 @@ from tripstar.sources import bronze
 
 
 def start_file_ingest(arrivals: DataFrame, records: DataFrame, service: str, bronze_path: str, checkpoint: str,
-                      run_prefix: str = "stream", available_now: bool = True) -> StreamingQuery:
+                      run_prefix: str = "stream", available_now: bool = True, first: str = "2015-01",
+                      last: str = "2025-08") -> StreamingQuery:
     """Start loading the files announced by ``arrivals`` into a service's Bronze table.
 
     ``records`` holds the delivered records with a ``source_file`` column (as
-    produced by ``landing.scan_monthly_files``). Each batch is stamped with its
-    own run id, ``{run_prefix}-{batch_id}``, and the time it was committed.
+    produced by ``landing.scan_monthly_files``). Files of months outside
+    ``first``..``last`` are ignored, like stray names. Each batch is stamped
+    with its own run id, ``{run_prefix}-{batch_id}``, and the time it was
+    committed.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         run_id = f"{run_prefix}-{batch_id:06d}"
         ingest_ts = dt.datetime.now(dt.timezone.utc)
-        rows = bronze.bronze_rows(records, batch, service, "0001-01", "9999-12", run_id, ingest_ts)
+        rows = bronze.bronze_rows(records, batch, service, first, last, run_id, ingest_ts)
         bronze.write_bronze(rows, bronze_path, "replace")
 
     writer = arrivals.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
