@@ -40,8 +40,6 @@ MODELS = [
 
 MONTH_COLUMN = "pickup_month"
 CLUSTER_KEYS = ["pickup_date_sk", "pu_zone_sk"]
-# Target rows per clustered fact file; the write's task count follows the data.
-ROWS_PER_FILE = 2_000_000
 
 
 @dataclass
@@ -71,17 +69,20 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
                          dynamic: bool = False) -> None:
     """Write the fact partitioned by pickup month, each file sorted by date then zone.
 
-    ``partitions`` is the number of write tasks; by default it is derived from
-    the row count so that files hold about ROWS_PER_FILE rows. With
+    Rows are range partitioned on (pickup_date_sk, pu_zone_sk), so each write
+    task holds a contiguous key range: files cover narrow date ranges and a
+    hot zone-day never becomes a whole month in one task. ``partitions`` fixes
+    the number of ranges; by default it is the session's shuffle partition
+    count, which adaptive execution coalesces when ranges are small. With
     ``dynamic`` only the pickup months present in ``fact`` are replaced.
     """
-    if partitions is None:
-        partitions = max(1, -(-fact.count() // ROWS_PER_FILE))
-    laid = (
-        with_pickup_month(fact)
-        .repartitionByRange(partitions, *CLUSTER_KEYS)
-        .sortWithinPartitions(MONTH_COLUMN, *CLUSTER_KEYS)
+    keyed = with_pickup_month(fact)
+    ranged = (
+        keyed.repartitionByRange(partitions, *CLUSTER_KEYS)
+        if partitions
+        else keyed.repartitionByRange(*CLUSTER_KEYS)
     )
+    laid = ranged.sortWithinPartitions(MONTH_COLUMN, *CLUSTER_KEYS)
     writer = laid.write.partitionBy(MONTH_COLUMN).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -174,7 +175,8 @@ def pruning_report(fact: DataFrame, root: str, first_date_sk: int, last_date_sk:
     plain = f"{root}/fact_unclustered"
     clustered = f"{root}/fact_clustered"
     fact.repartition(partitions).write.mode("overwrite").parquet(plain)
-    write_clustered_fact(fact, clustered, partitions)
+    # The clustered copy is laid out from the stored one; the fact is computed once.
+    write_clustered_fact(spark.read.parquet(plain), clustered, partitions)
     rows = []
     for layout, path in (("unclustered", plain), ("clustered", clustered)):
         stats = files_scanned(spark.read.parquet(path), first_date_sk, last_date_sk, zone_ids)
