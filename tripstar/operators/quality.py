@@ -30,8 +30,9 @@ def parse_bound(value: str) -> Column:
 def violation(check: Check, as_written: bool = False) -> Column:
     """The predicate selecting a check's violating rows.
 
-    ``as_written=True`` gives the literal predicates of the original project's
-    max_value and column_order templates, which select the valid rows.
+    ``as_written=True`` gives the literal template predicates for max_value
+    (``col <= max``) and column_order (``a < b``), which select the valid rows;
+    reports produced with those templates can be reproduced this way.
     """
     c = F.col(check.column)
     if check.kind == "not_null":
