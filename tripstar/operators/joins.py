@@ -9,26 +9,36 @@ join.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is ever shipped to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_bounded_cache: dict[tuple[int, int], bool] = {}
+# Proofs are kept per DataFrame object, so a later DataFrame over grown data
+# is checked again.
+_bounded_cache: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
 
 
 def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _bounded_cache:
-        _bounded_cache[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _bounded_cache[key]
+    known = _bounded_cache.get(df)
+    if known is None or known[0] != max_rows:
+        known = (max_rows, df.limit(max_rows + 1).count() <= max_rows)
+        _bounded_cache[df] = known
+    return known[1]
+
 
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, base: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast when the lookup is proven small; else leave the choice to Spark.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when the lookup is proven small; else leave the choice to Spark."""
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
+    ``base`` is a table ``df`` was projected or deduplicated from (so it has
+    no more rows than ``base``); the proof is then made once on ``base`` and
+    shared by every lookup derived from it.
+    """
+    return F.broadcast(df) if is_bounded(df if base is None else base, max_rows) else df
 
 
 def zone_lookup(stg_zones: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def attach_zone_names(trips: DataFrame, lookup: DataFrame, pu_col: str, do_col:
 
 
 def lookup_key(trips: DataFrame, dim: DataFrame, trip_col: str, dim_col: str, key_col: str, out: str,
-               broadcast: bool | None = None) -> DataFrame:
+               broadcast: bool | None = None, base: DataFrame | None = None) -> DataFrame:
     """Left-join ``dim`` on ``trip_col == dim_col`` and bring back ``key_col`` as ``out``.
 
     ``dim`` is reduced to distinct (match, key) pairs first, so a dimension with
@@ -78,7 +88,7 @@ def lookup_key(trips: DataFrame, dim: DataFrame, trip_col: str, dim_col: str, ke
     """
     side = dim.select(F.col(dim_col).alias("_m"), F.col(key_col).alias(out)).dropDuplicates(["_m"])
     if broadcast is None:
-        side = bounded_broadcast(side)
+        side = bounded_broadcast(side, base=dim if base is None else base)
     elif broadcast:
         side = F.broadcast(side)
     return trips.join(side, F.col(trip_col) == F.col("_m"), "left").drop("_m")

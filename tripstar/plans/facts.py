@@ -43,8 +43,8 @@ def derive_trip_times(unified: DataFrame) -> DataFrame:
 def zone_keys(trips: DataFrame, dim_zones: DataFrame) -> DataFrame:
     """Add pu_zone_sk and do_zone_sk: the location id when it is a zone, else NULL."""
     ids = dim_zones.select("zone_sk").distinct()
-    out = joins.lookup_key(trips, ids, "pu_location_id", "zone_sk", "zone_sk", "pu_zone_sk")
-    return joins.lookup_key(out, ids, "do_location_id", "zone_sk", "zone_sk", "do_zone_sk")
+    out = joins.lookup_key(trips, ids, "pu_location_id", "zone_sk", "zone_sk", "pu_zone_sk", base=dim_zones)
+    return joins.lookup_key(out, ids, "do_location_id", "zone_sk", "zone_sk", "do_zone_sk", base=dim_zones)
 
 
 def fct_trips(unified: DataFrame, dim_zones: DataFrame) -> DataFrame:

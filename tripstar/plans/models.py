@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar import rules as R
+from tripstar.operators import joins
 from tripstar.plans import dimensions as D
 from tripstar.plans import facts, staging
 from tripstar.sources.tables import read_table
@@ -71,13 +72,17 @@ class TripModels:
     def stg_zones(self) -> DataFrame:
         return staging.stg_zones(self.raw_zones)
 
+    @cached_property
+    def zone_lookup(self) -> DataFrame:
+        return joins.zone_lookup(self.stg_zones)
+
     @cached_property
     def stg_yellow(self) -> DataFrame:
-        return staging.stg_yellow(self.raw_yellow, self.stg_zones)
+        return staging.stg_yellow(self.raw_yellow, self.stg_zones, self.zone_lookup)
 
     @cached_property
     def stg_green(self) -> DataFrame:
-        return staging.stg_green(self.raw_green, self.stg_zones)
+        return staging.stg_green(self.raw_green, self.stg_zones, self.zone_lookup)
 
     @cached_property
     def unified(self) -> DataFrame:

@@ -63,25 +63,27 @@ def typed_trips(kept: DataFrame, rules: R.ServiceRules) -> DataFrame:
     )
 
 
-def stage_service(raw: DataFrame, zones: DataFrame, rules: R.ServiceRules) -> DataFrame:
+def stage_service(raw: DataFrame, zones: DataFrame, rules: R.ServiceRules,
+                  lookup: DataFrame | None = None) -> DataFrame:
     """Clean, type, decode and enrich one service's raw trips into the 28 Silver columns.
 
-    ``zones`` is the stg_zones output. The rule predicate is applied to raw
-    values before any cast, so it reaches the Parquet scan.
+    ``zones`` is the stg_zones output (or pass its ``joins.zone_lookup`` as
+    ``lookup`` to share one lookup between services). The rule predicate is
+    applied to raw values before any cast, so it reaches the Parquet scan.
     """
     kept = filters.clean(raw, rules)
     typed = typed_trips(kept, rules)
-    lookup = joins.zone_lookup(zones)
+    lookup = joins.zone_lookup(zones) if lookup is None else lookup
     enriched = joins.attach_zone_names(typed, lookup, "pu_location_id", "do_location_id")
     return enriched.select(*schemas.SILVER_COLUMNS)
 
 
-def stg_yellow(raw_yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    return stage_service(raw_yellow, zones, R.YELLOW)
+def stg_yellow(raw_yellow: DataFrame, zones: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+    return stage_service(raw_yellow, zones, R.YELLOW, lookup)
 
 
-def stg_green(raw_green: DataFrame, zones: DataFrame) -> DataFrame:
-    return stage_service(raw_green, zones, R.GREEN)
+def stg_green(raw_green: DataFrame, zones: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+    return stage_service(raw_green, zones, R.GREEN, lookup)
 
 
 def unified_trips(yellow: DataFrame, green: DataFrame) -> DataFrame:
