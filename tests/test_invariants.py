@@ -96,3 +96,20 @@ def test_percentile_sketch_path_on_large_groups(spark):
     assert exact[2] <= got.p90_duration_seconds <= exact[3]
     durations = {r[0] for r in fact.select("trip_duration_seconds").distinct().collect()}
     assert got.p50_duration_seconds in durations and got.p90_duration_seconds in durations
+
+
+def test_clustered_write_splits_a_hot_key(spark):
+    """One (day, zone) holding most rows is spread over several files, none lost."""
+    rows = spark.range(4000).select(
+        F.when(F.col("id") < 3000, F.lit(20240101)).otherwise(F.lit(20240102) + F.col("id") % 20).cast("int")
+        .alias("pickup_date_sk"),
+        F.when(F.col("id") < 3000, F.lit(7)).otherwise(F.col("id") % 50).cast("int").alias("pu_zone_sk"),
+        F.lit(5).alias("trip_duration_seconds"),
+    )
+    path = work_dir(spark, "test-hot") + "/fact"
+    warehouse.write_clustered_fact(rows, path, partitions=8)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4000
+    hot_files = stored.filter("pickup_date_sk = 20240101 AND pu_zone_sk = 7").select(
+        F.input_file_name()).distinct().count()
+    assert hot_files > 1

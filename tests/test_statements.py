@@ -16,9 +16,9 @@ TABLES = ["yellow_trips", "green_trips", "taxi_zones", "landing_files"]
 # Jobs whose statement is compared on every run; the rest build and store whole warehouses.
 QUICK = sorted(n for n in duckdb_sql.statements() if n not in {
     "build_warehouse", "check_not_empty", "skip_failed_months", "load_audit", "resume_interrupted_load",
-    "cluster_fact", "stream_demand_by_weekday_hour",
+    "cluster_fact", "stream_demand_by_weekday_hour", "refresh_fact_months",
 })
-STORED = ["build_warehouse", "skip_failed_months", "resume_interrupted_load", "cluster_fact"]
+STORED = ["build_warehouse", "skip_failed_months", "resume_interrupted_load", "cluster_fact", "refresh_fact_months"]
 
 
 def _norm(v):

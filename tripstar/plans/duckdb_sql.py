@@ -557,6 +557,7 @@ def statements() -> dict[str, str]:
         "dim_service_type": DIM_SERVICE_TYPE,
         "fct_trips": FCT_TRIPS,
         "cluster_fact": FCT_TRIPS,
+        "refresh_fact_months": FCT_TRIPS,
         "lookup_date_keys": LOOKUP_DATE_KEYS,
         "lookup_time_keys": LOOKUP_TIME_KEYS,
         "lookup_zone_keys": LOOKUP_ZONE_KEYS,

@@ -70,19 +70,22 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
     """Write the fact partitioned by pickup month, each file sorted by date then zone.
 
     Rows are range partitioned on (pickup_date_sk, pu_zone_sk), so each write
-    task holds a contiguous key range: files cover narrow date ranges and a
-    hot zone-day never becomes a whole month in one task. ``partitions`` fixes
-    the number of ranges; by default it is the session's shuffle partition
-    count, which adaptive execution coalesces when ranges are small. With
-    ``dynamic`` only the pickup months present in ``fact`` are replaced.
+    task holds a contiguous key range and files cover narrow date ranges. A
+    row-position tiebreaker is the last range key: a hot zone-day, or a large
+    group of identical trips, is split over several tasks instead of landing
+    in one. ``partitions`` fixes the number of ranges; by default it is the
+    session's shuffle partition count, which adaptive execution coalesces when
+    ranges are small. With ``dynamic`` only the pickup months present in
+    ``fact`` are replaced.
     """
-    keyed = with_pickup_month(fact)
+    keyed = with_pickup_month(fact).withColumn("_pos", F.monotonically_increasing_id())
+    range_keys = [*CLUSTER_KEYS, "_pos"]
     ranged = (
-        keyed.repartitionByRange(partitions, *CLUSTER_KEYS)
+        keyed.repartitionByRange(partitions, *range_keys)
         if partitions
-        else keyed.repartitionByRange(*CLUSTER_KEYS)
+        else keyed.repartitionByRange(*range_keys)
     )
-    laid = ranged.sortWithinPartitions(MONTH_COLUMN, *CLUSTER_KEYS)
+    laid = ranged.sortWithinPartitions(MONTH_COLUMN, *CLUSTER_KEYS).drop("_pos")
     writer = laid.write.partitionBy(MONTH_COLUMN).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
