@@ -152,6 +152,11 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.late_arrival_report(models(spark, root).raw_by_service)
 
 
+def total_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose total differs from the sum of their charges, per service and file month."""
+    return reports.total_mismatch_report(models(spark, root).raw_by_service)
+
+
 def vendor_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return reports.vendor_label_conflicts(models(spark, root).unified)
 

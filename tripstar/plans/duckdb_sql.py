@@ -529,6 +529,27 @@ WITH c AS ({BUILD_WAREHOUSE}
 SELECT model, row_count, CASE WHEN row_count > 0 THEN 'pass' ELSE 'fail' END AS status FROM c"""
 
 
+def _dec(col: str) -> str:
+    return f"CASE WHEN CAST({col} AS VARCHAR) = 'nan' THEN NULL ELSE CAST({col} AS DECIMAL(18,2)) END"
+
+
+def _mismatch(table: str, service: str, charges: list[str]) -> str:
+    total = " + ".join(f"coalesce({_dec(c)}, 0)" for c in charges)
+    return f"SELECT '{service}' AS service, {_FILE_MONTH}, {_dec('total_amount')} AS t, {total} AS c FROM {table}"
+
+
+TOTAL_MISMATCH_REPORT = f"""
+WITH r AS (
+  {_mismatch('yellow_trips', 'yellow', ['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
+                                        'improvement_surcharge', 'congestion_surcharge', 'airport_fee'])}
+  UNION ALL
+  {_mismatch('green_trips', 'green', ['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
+                                      'improvement_surcharge', 'congestion_surcharge', 'ehail_fee'])})
+SELECT service, source_year, source_month, COUNT(*) AS total_rows, COUNT(t) AS checked_rows,
+  COUNT(*) FILTER (WHERE abs(t - c) > 0.01) AS mismatched_rows, max(abs(t - c)) AS max_gap
+FROM r GROUP BY 1, 2, 3"""
+
+
 def statements() -> dict[str, str]:
     """DuckDB SQL per job name, for the jobs whose result SQL can state."""
     return {
@@ -592,4 +613,5 @@ def statements() -> dict[str, str]:
         "resume_interrupted_load": RESUME_INTERRUPTED_LOAD,
         "build_warehouse": BUILD_WAREHOUSE,
         "check_not_empty": CHECK_NOT_EMPTY,
+        "total_mismatch_report": TOTAL_MISMATCH_REPORT,
     }

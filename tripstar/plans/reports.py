@@ -112,3 +112,48 @@ def decoded_codes(raw_by_service: dict[str, DataFrame], column: str, label, out:
             )
         return vals.select("service", key.alias(out), labelled.alias("_label"))
     return vals.select(key.alias(out), label(F.col("_v")).alias("_label"))
+
+
+# Charges that make up a trip's total, per service (missing columns count as 0).
+TOTAL_COMPONENTS = {
+    "yellow": ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+               "congestion_surcharge", "airport_fee"],
+    "green": ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+              "congestion_surcharge", "ehail_fee"],
+}
+
+
+def _cents(column: str) -> str:
+    """A money column as an exact decimal; NULL and NaN become NULL."""
+    return f"CASE WHEN isnan(`{column}`) THEN NULL ELSE try_cast(`{column}` AS DECIMAL(18,2)) END"
+
+
+def total_mismatch_report(raw_by_service: dict[str, DataFrame], tolerance: str = "0.01") -> DataFrame:
+    """Per service and file month: trips whose total_amount differs from the sum of
+    its charges by more than ``tolerance`` dollars.
+
+    Amounts are compared as exact decimals; a missing or NaN charge counts as
+    zero, and a trip without a total is not checked.
+    """
+    parts = []
+    for service, raw in raw_by_service.items():
+        present = [c for c in TOTAL_COMPONENTS[service] if c in raw.columns]
+        charges = " + ".join(f"coalesce({_cents(c)}, 0)" for c in present)
+        parts.append(
+            raw.select(
+                *_with_file_month(raw, service),
+                F.expr(_cents("total_amount")).alias("_total"),
+                F.expr(charges).alias("_charges"),
+            )
+        )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    gap = F.abs(F.col("_total") - F.col("_charges"))
+    off = gap > F.lit(tolerance).cast("decimal(18,2)")
+    return rows.groupBy("service", "source_year", "source_month").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count("_total").alias("checked_rows"),
+        F.count_if(off).cast("bigint").alias("mismatched_rows"),
+        F.max(gap).alias("max_gap"),
+    )
