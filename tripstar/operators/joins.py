@@ -9,26 +9,28 @@ join.
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is ever shipped to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Proofs are kept per DataFrame object, so a later DataFrame over grown data
-# is checked again.
-_bounded_cache: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
+# A proof holds for one plan over one exact set of input files. Spark writes
+# new data as new files, so grown or replaced tables get a new key and are
+# checked again.
+_proofs: dict[tuple, bool] = {}
+
+
+def _proof_key(df: DataFrame, max_rows: int) -> tuple:
+    return (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
 
 
 def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    known = _bounded_cache.get(df)
-    if known is None or known[0] != max_rows:
-        known = (max_rows, df.limit(max_rows + 1).count() <= max_rows)
-        _bounded_cache[df] = known
-    return known[1]
+    key = _proof_key(df, max_rows)
+    if key not in _proofs:
+        _proofs[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _proofs[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, base: DataFrame | None = None) -> DataFrame:
