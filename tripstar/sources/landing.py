@@ -8,6 +8,9 @@ temporary files, impossible months) are ignored.
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,7 +120,7 @@ def month_manifest(spark: SparkSession, services=("yellow", "green"), first: str
 
 
 def scan_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructType,
-                       prefix: str = LANDING_PREFIX) -> tuple[DataFrame | None, dict[str, str]]:
+                       prefix: str = LANDING_PREFIX, footer_threads: int = 16) -> tuple[DataFrame | None, dict[str, str]]:
     """Read monthly files, each under its own schema, cast to the declared raw schema.
 
     Files are grouped by their physical schema (a code column may be int in one
@@ -127,15 +130,23 @@ def scan_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructTy
     returned in the failures map, keyed by its listing path, instead of
     stopping the other months.
     """
-    groups: dict[str, list[str]] = {}
-    failures: dict[str, str] = {}
-    for path in paths:
+
+    def physical_schema(path: str):
         try:
-            physical = spark.read.parquet(path).schema
+            return path, spark.read.parquet(path).schema, None
         except Exception as exc:  # unreadable or missing file: report it and go on
-            failures[f"{prefix}/{path.rstrip('/').rsplit('/', 1)[-1]}"] = type(exc).__name__
-            continue
-        groups.setdefault(physical.json(), []).append(path)
+            return path, None, type(exc).__name__
+
+    groups: dict[str, list[str]] = {}
+    failures: dict[str, str] = {}
+    # Footer reads are independent metadata calls; a few run at once.
+    with ThreadPoolExecutor(max_workers=max(1, min(footer_threads, len(paths)))) as pool:
+        for path, physical, error in pool.map(physical_schema, paths):
+            if physical is None:
+                named = re.search(MONTHLY_NAME, path.rstrip("/"))
+                failures[f"{prefix}/{named.group(1)}" if named else path] = error
+            else:
+                groups.setdefault(physical.json(), []).append(path)
     parts = []
     for members in groups.values():
         df = spark.read.parquet(*members)
