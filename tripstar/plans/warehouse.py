@@ -11,6 +11,7 @@ no task ever holds a whole month.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripstar import rules as R
 from tripstar import schemas
-from tripstar.operators import quality
+from tripstar.operators import joins, quality
 from tripstar.plans import dimensions as D
 from tripstar.plans import facts, staging
 
@@ -92,12 +93,26 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
     writer.parquet(path)
 
 
+def _write_together(items: list[tuple[DataFrame, str]], threads: int) -> None:
+    """Write several independent models at once; Spark schedules their jobs side by side.
+
+    The plans are built by the caller; only the write actions run in the
+    pool. The first failure is raised after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(items)))) as pool:
+        futures = [pool.submit(write, df, path) for write, df, path in items]
+        for f in futures:
+            f.result()
+
+
 def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataFrame, raw_zones: DataFrame,
-                    root: str, run_checks: bool = True) -> Warehouse:
+                    root: str, run_checks: bool = True, threads: int = 4) -> Warehouse:
     """Build and store the thirteen models in dependency order under ``root``.
 
-    Zones and both services' Silver tables are written first; unified trips,
-    the dimensions and the fact are then built from the stored Silver. The
+    Zones are written first, then both services' Silver tables and the zone
+    dimension; unified trips are stacked from the stored Silver, and the other
+    dimensions and the fact are built from the stored unified trips. Models of
+    the same level are written concurrently (``threads`` jobs at a time). The
     declared quality checks run on the stored Silver models afterwards and
     their reports are stored beside the models.
     """
@@ -107,26 +122,42 @@ def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataF
 
     _write(staging.stg_zones(raw_zones), wh.paths["stg_zones"])
     zones = wh.table("stg_zones")
-    _write(staging.stg_yellow(raw_yellow, zones), wh.paths["stg_yellow"])
-    _write(staging.stg_green(raw_green, zones), wh.paths["stg_green"])
+    lookup = joins.zone_lookup(zones)
+    _write_together(
+        [
+            (_write, staging.stg_yellow(raw_yellow, zones, lookup), wh.paths["stg_yellow"]),
+            (_write, staging.stg_green(raw_green, zones, lookup), wh.paths["stg_green"]),
+            (_write, D.dim_zones(zones), wh.paths["dim_zones"]),
+        ],
+        threads,
+    )
     _write(staging.unified_trips(wh.table("stg_yellow"), wh.table("stg_green")), wh.paths["unified_trips"])
 
     unified = wh.table("unified_trips")
-    _write(D.dim_date(unified), wh.paths["dim_date"])
-    _write(D.dim_time(unified), wh.paths["dim_time"])
-    _write(D.dim_zones(zones), wh.paths["dim_zones"])
-    _write(D.dim_vendor(unified), wh.paths["dim_vendor"])
-    _write(D.dim_rate_code(unified), wh.paths["dim_rate_code"])
-    _write(D.dim_payment_type(unified), wh.paths["dim_payment_type"])
-    _write(D.dim_trip_type(unified), wh.paths["dim_trip_type"])
-    _write(D.dim_service_type(unified), wh.paths["dim_service_type"])
-    write_clustered_fact(facts.fct_trips(unified, wh.table("dim_zones")), wh.paths["fct_trips"])
+    builders = {
+        "dim_date": D.dim_date,
+        "dim_time": D.dim_time,
+        "dim_vendor": D.dim_vendor,
+        "dim_rate_code": D.dim_rate_code,
+        "dim_payment_type": D.dim_payment_type,
+        "dim_trip_type": D.dim_trip_type,
+        "dim_service_type": D.dim_service_type,
+    }
+    fact = facts.fct_trips(unified, wh.table("dim_zones"))
+    _write_together(
+        [(write_clustered_fact, fact, wh.paths["fct_trips"])]
+        + [(_write, build(unified), wh.paths[name]) for name, build in builders.items()],
+        threads,
+    )
 
     if run_checks:
+        reports = []
         for service in ("yellow", "green"):
             name = f"quality_report_{service}"
             wh.paths[name] = f"{root}/{name}"
-            _write(quality.quality_report(wh.table(f"stg_{service}"), R.declared_checks(service)), wh.paths[name])
+            report = quality.quality_report(wh.table(f"stg_{service}"), R.declared_checks(service))
+            reports.append((_write, report, wh.paths[name]))
+        _write_together(reports, threads)
     return wh
 
 
