@@ -34,6 +34,7 @@ def landing_folder(spark, scratch):
         "2019-03": _month_file(spark, scratch, "2019-03", 4),
     }
     corrupt = os.path.join(scratch, "landing", "trip-data", "yellow_tripdata_2019-04.parquet")
+    # Made up for the test: a monthly file whose bytes are not Parquet.
     with open(corrupt, "wb") as fh:
         fh.write(b"made-up bytes that are not parquet")
     paths["2019-04"] = corrupt

@@ -14,6 +14,7 @@ T0 = dt.datetime(2019, 5, 1, 8, 0, 0)
 
 
 def _valid(service: str, **changes) -> dict:
+    """A valid raw trip, made up for the test, with ``changes`` applied."""
     row = {f.name: None for f in schemas.RAW_SCHEMAS[service].fields}
     pickup, dropoff = (R.SERVICES[service].pickup, R.SERVICES[service].dropoff)
     row.update(

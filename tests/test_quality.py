@@ -11,6 +11,7 @@ from tripstar.rules import Check
 
 @pytest.fixture()
 def model(spark):
+    # Silver rows made up for the test.
     rows = [
         (1, 5, dt.datetime(2019, 1, 1, 10), dt.datetime(2019, 1, 1, 9)),  # dropoff before pickup
         (None, -1, dt.datetime(2019, 1, 1, 10), dt.datetime(2019, 1, 1, 10)),  # two failures, equal times pass

@@ -12,6 +12,7 @@ def test_total_mismatch_report(spark):
     cols = "fare_amount double, extra double, mta_tax double, tip_amount double, tolls_amount double, " \
            "improvement_surcharge double, congestion_surcharge double, airport_fee double, total_amount double, " \
            "source_file string"
+    # Trips made up for the test.
     rows = [
         (10.0, 0.5, 0.5, 2.0, 0.0, 0.3, 2.5, None, 15.8, FILE),   # adds up
         (10.0, 0.5, 0.5, 2.0, 0.0, 0.3, 2.5, 0.0, 15.82, FILE),   # two cents over

@@ -40,7 +40,8 @@ def test_date_attributes(spark):
 
 
 def _fact(spark, rows):
-    """Fact rows from (pickup_date_sk, time_sk, pu_zone, do_zone, distance, fare, tip, total, duration)."""
+    """Fact rows, made up for the test, from (pickup_date_sk, time_sk, pu_zone, do_zone, distance, fare,
+    tip, total, duration)."""
     full = []
     for d, h, pu, do, dist, fare, tip, total, dur in rows:
         full.append(
