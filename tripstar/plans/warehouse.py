@@ -43,18 +43,31 @@ MONTH_COLUMN = "pickup_month"
 CLUSTER_KEYS = ["pickup_date_sk", "pu_zone_sk"]
 
 
+# Silver models stored as the service partitions of the unified table.
+SERVICE_VIEWS = {"stg_yellow": "yellow", "stg_green": "green"}
+
+
 @dataclass
 class Warehouse:
-    """Where each stored model lives, and views over them."""
+    """Where each stored model lives, and views over them.
+
+    Silver is stored once, as ``unified_trips`` partitioned by service; the
+    per-service Silver models are views over one partition each.
+    """
 
     spark: SparkSession
     root: str
     paths: dict[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
+        if name in SERVICE_VIEWS:
+            unified = self.table("unified_trips")
+            return unified.filter(F.col("service_type") == SERVICE_VIEWS[name])
         df = self.spark.read.parquet(self.paths[name])
         if name == "fct_trips":
             return df.select(*schemas.FACT_COLUMNS)
+        if name == "unified_trips":
+            return df.select(*schemas.SILVER_COLUMNS)
         return df
 
 
@@ -62,6 +75,10 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_by_service(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").partitionBy("service_type").parquet(path)
+
+
 def with_pickup_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH_COLUMN, (F.col("pickup_date_sk") / 100).cast("int"))
 
@@ -109,29 +126,32 @@ def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataF
                     root: str, run_checks: bool = True, threads: int = 4) -> Warehouse:
     """Build and store the thirteen models in dependency order under ``root``.
 
-    Zones are written first, then both services' Silver tables and the zone
-    dimension; unified trips are stacked from the stored Silver, and the other
-    dimensions and the fact are built from the stored unified trips. Models of
-    the same level are written concurrently (``threads`` jobs at a time). The
-    declared quality checks run on the stored Silver models afterwards and
-    their reports are stored beside the models.
+    Zones are written first. Silver is written once: both services' cleaned
+    trips go into ``unified_trips``, partitioned by service, in one job whose
+    tasks read both raw tables side by side; ``stg_yellow`` and ``stg_green``
+    are named views over its partitions. The dimensions and the fact are
+    built from the stored Silver, models of the same level concurrently
+    (``threads`` jobs at a time). The declared quality checks run on the
+    stored Silver afterwards and their reports are stored beside the models.
     """
     wh = Warehouse(spark, root)
     for name in MODELS:
-        wh.paths[name] = f"{root}/{name}"
+        if name not in SERVICE_VIEWS:
+            wh.paths[name] = f"{root}/{name}"
 
     _write(staging.stg_zones(raw_zones), wh.paths["stg_zones"])
     zones = wh.table("stg_zones")
     lookup = joins.zone_lookup(zones)
+    silver = staging.unified_trips(
+        staging.stg_yellow(raw_yellow, zones, lookup), staging.stg_green(raw_green, zones, lookup)
+    )
     _write_together(
         [
-            (_write, staging.stg_yellow(raw_yellow, zones, lookup), wh.paths["stg_yellow"]),
-            (_write, staging.stg_green(raw_green, zones, lookup), wh.paths["stg_green"]),
+            (_write_by_service, silver, wh.paths["unified_trips"]),
             (_write, D.dim_zones(zones), wh.paths["dim_zones"]),
         ],
         threads,
     )
-    _write(staging.unified_trips(wh.table("stg_yellow"), wh.table("stg_green")), wh.paths["unified_trips"])
 
     unified = wh.table("unified_trips")
     builders = {
