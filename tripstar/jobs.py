@@ -20,7 +20,7 @@ from tripstar.operators import filters, quality
 from tripstar.plans import facts, questions, reports, staging, warehouse
 from tripstar.plans.models import TripModels
 from tripstar.sources import bronze, landing
-from tripstar.sources.tables import read_table, work_dir
+from tripstar.sources.tables import materialize, read_table, work_dir
 
 # Parameters of the date-and-zone access path used by the slice and pruning jobs.
 SLICE_FIRST_DATE_SK = 20190101
@@ -216,10 +216,24 @@ def lookup_zone_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_code_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Code keys through the five code dimensions.
+
+    The dimensions are derived from all trips, so each is stored once first:
+    its size check and its broadcast then read the stored rows instead of
+    recomputing the dimension from the trips.
+    """
     m = models(spark, root)
-    return facts.lookup_code_keys(
-        m.unified, m.dim_vendor, m.dim_rate_code, m.dim_payment_type, m.dim_trip_type, m.dim_service_type
-    )
+    dims = [
+        materialize(dim, f"lookup-{name}")
+        for name, dim in (
+            ("vendor", m.dim_vendor),
+            ("rate-code", m.dim_rate_code),
+            ("payment-type", m.dim_payment_type),
+            ("trip-type", m.dim_trip_type),
+            ("service-type", m.dim_service_type),
+        )
+    ]
+    return facts.lookup_code_keys(m.unified, *dims)
 
 
 def filter_positive_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not re.match(r"^[A-Za-z][\w+.-]*:", base) and not base.startswith("/"):
         base = os.path.abspath(base)
     return f"{base.rstrip('/')}/tripstar/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Store a (small, derived) table once under the shared work folder and read it back.
+
+    Later uses read the stored rows instead of recomputing the plan, and size
+    checks on the stored copy cost a read of the copy, not of its source.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
