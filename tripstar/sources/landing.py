@@ -102,14 +102,16 @@ def month_manifest(spark: SparkSession, services=("yellow", "green"), first: str
     """One row per service and expected month, with the path its file should have."""
     fy, fm = parse_month(first)
     ly, lm = parse_month(last)
-    months = spark.range(1).select(
-        F.explode(
-            F.sequence(F.make_date(F.lit(fy), F.lit(fm), F.lit(1)), F.make_date(F.lit(ly), F.lit(lm), F.lit(1)),
-                       F.expr("INTERVAL 1 MONTH"))
-        ).alias("m")
+    months = F.sequence(
+        F.make_date(F.lit(fy), F.lit(fm), F.lit(1)), F.make_date(F.lit(ly), F.lit(lm), F.lit(1)),
+        F.expr("INTERVAL 1 MONTH"),
     )
-    svc = spark.createDataFrame([(s,) for s in services], "service string")
-    return svc.crossJoin(months).select(
+    grid = (
+        spark.range(1)
+        .select(F.explode(F.array(*[F.lit(s) for s in services])).alias("service"))
+        .select("service", F.explode(months).alias("m"))
+    )
+    return grid.select(
         "service",
         F.year("m").alias("source_year"),
         F.month("m").alias("source_month"),
