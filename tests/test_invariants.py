@@ -113,3 +113,14 @@ def test_clustered_write_splits_a_hot_key(spark):
     hot_files = stored.filter("pickup_date_sk = 20240101 AND pu_zone_sk = 7").select(
         F.input_file_name()).distinct().count()
     assert hot_files > 1
+
+
+def test_slice_over_stored_fact_prunes_months(spark, built):
+    _, _, fact = built
+    path = work_dir(spark, "test-slice") + "/fact"
+    warehouse.write_clustered_fact(fact, path, partitions=4)
+    stored = spark.read.parquet(path)
+    sliced = questions.date_zone_slice(stored, 20190101, 20190331, [1, 2, 3])
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan
+    assert _bag(sliced) == _bag(questions.date_zone_slice(fact, 20190101, 20190331, [1, 2, 3]))

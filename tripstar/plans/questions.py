@@ -244,6 +244,9 @@ def date_zone_slice(fact: DataFrame, first_date_sk: int, last_date_sk: int, zone
     they prune partitions and row groups before any row is read.
     """
     zone_ids = [int(z) for z in zone_ids]
+    if "pickup_month" in fact.columns:
+        # Over the stored fact the month range also prunes whole partition folders.
+        fact = fact.filter(F.col("pickup_month").between(first_date_sk // 100, last_date_sk // 100))
     return (
         fact.filter(F.col("pickup_date_sk").between(first_date_sk, last_date_sk))
         .filter(F.col("pu_zone_sk").isin(zone_ids))

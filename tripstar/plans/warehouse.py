@@ -59,6 +59,11 @@ class Warehouse:
     root: str
     paths: dict[str, str] = field(default_factory=dict)
 
+    def stored_fact(self) -> DataFrame:
+        """The stored fact with its ``pickup_month`` partition column, for filters
+        that should skip whole months."""
+        return self.spark.read.parquet(self.paths["fct_trips"])
+
     def table(self, name: str) -> DataFrame:
         if name in SERVICE_VIEWS:
             unified = self.table("unified_trips")
