@@ -10,6 +10,8 @@ back, so the returned DataFrame does not recompute the load.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +59,7 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_files")
 
 
-def _ts(text: str):
-    import datetime as dt
-
+def _ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
 
 

@@ -322,7 +322,7 @@ def export_csv(df: DataFrame, path: str, header_upper: bool = True, decimals: di
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the single CSV file under ``path``, numbered from 1."""
-    lines = spark.read.option("wholetext", False).text(f"{path}/*.csv")
+    lines = spark.read.text(f"{path}/*.csv")
     return lines.select(
         F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("line_no"),
         F.col("value").alias("line"),
