@@ -97,20 +97,22 @@ def test_append_mode_duplicates_months(spark, landing_folder):
     assert got == {1: 6, 3: 4}
 
 
-def test_failed_write_leaves_no_partial_month(spark, landing_folder):
+def test_failed_month_leaves_no_partial_month_and_others_load(spark, landing_folder):
     scratch, paths, listing = landing_folder
     records, _ = landing.scan_monthly_files(spark, [paths["2019-01"], paths["2019-03"]], schemas.YELLOW_RAW)
     path = os.path.join(scratch, "bronze")
     bronze.ingest_months(spark, records, listing, "yellow", path, "2019-01", "2019-03", "r1", TS)
-    # A load that dies part-way: one record of March makes the write job fail.
+    # A load that dies part-way: one record of March makes any job reading it fail.
     broken = records.withColumn(
         "VendorID", F.when(F.col("VendorID") == 3, F.raise_error("simulated crash")).otherwise(F.col("VendorID"))
     )
-    with pytest.raises(Exception):
-        bronze.ingest_months(spark, broken, listing, "yellow", path, "2019-01", "2019-03", "r2", TS)
+    status = bronze.ingest_months(spark, broken, listing, "yellow", path, "2019-01", "2019-03", "r2", TS)
+    got = {(r.source_month, r.status, r.row_count) for r in status.collect()}
+    assert got == {(1, "loaded", 3), (2, "empty", 0), (3, "failed", 0)}
     stored = bronze.read_bronze(spark, path)
     assert stored.count() == 7
-    assert {r.run_id for r in stored.select("run_id").distinct().collect()} == {"r1"}
+    runs = {(r.source_month, r.run_id) for r in stored.select("source_month", "run_id").distinct().collect()}
+    assert runs == {(1, "r2"), (3, "r1")}  # March keeps all of its previous rows, none of the failed load
     bronze.ingest_months(spark, records, listing, "yellow", path, "2019-01", "2019-03", "r3", TS)
     assert {r.run_id for r in bronze.read_bronze(spark, path).select("run_id").distinct().collect()} == {"r3"}
 

@@ -128,12 +128,30 @@ def ingest_months(spark: SparkSession, records: DataFrame, listing: DataFrame, s
     status of each expected month.
 
     One run id covers the whole run. In ``replace`` mode only the loaded months
-    are overwritten; missing or empty months keep whatever Bronze held.
+    are overwritten; missing or empty months keep whatever Bronze held. The
+    range is written by one job; if that job fails, the months are loaded one
+    by one and those that still fail are reported as ``failed`` with their
+    previous rows untouched.
     """
     if run_id is None or ingest_ts is None:
         run_id, ingest_ts = new_run()
+    failures = dict(failures or {})
     rows = bronze_rows(records, listing, service, first, last, run_id, ingest_ts)
-    write_bronze(rows, bronze_path, mode)
+    try:
+        write_bronze(rows, bronze_path, mode)
+    except Exception:
+        if mode != "replace":
+            raise
+        # The one-job load failed and committed nothing. Load month by month so
+        # that every readable month still loads, each fully or not at all, and
+        # report the months that fail.
+        months = listed_files(listing, service, first, last).select("file_path", "source_year", "source_month")
+        for m in months.collect():
+            key = f"{m.source_year:04d}-{m.source_month:02d}"
+            try:
+                write_bronze(bronze_rows(records, listing, service, key, key, run_id, ingest_ts), bronze_path, mode)
+            except Exception as exc:  # a month that cannot be loaded is reported, the others go on
+                failures[m.file_path] = type(exc).__name__
     loaded = (
         read_bronze(spark, bronze_path)
         .filter(F.col("run_id") == run_id)
