@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.llm import exact, mixing, packing, quality
+from tripstar.llm import exact, jaccard, mixing, packing, passages, quality, substrings, urls
+from tripstar.llm import fingerprints as minhash
 from tripstar.sources.tables import read_table
 
 
@@ -27,3 +28,28 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data: str) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
     return packing.pack_documents(read_table(spark, data, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard.near_duplicates(read_table(spark, data, "documents"))
+
+
+def fingerprints(spark: SparkSession, data: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text, with how alike they are."""
+    return minhash.fingerprint(read_table(spark, data, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return urls.judge(read_table(spark, data, "pages"))
+
+
+def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
+    """How many words of each document repeat a long passage of an earlier one, and a digest of the rest."""
+    return passages.remove_repeats(read_table(spark, data, "documents")).drop("kept")
+
+
+def repeated_substrings(spark: SparkSession, data: str) -> DataFrame:
+    """How many bytes of each document lie in long strings that occur elsewhere, and a digest of the rest."""
+    return substrings.remove_repeats(read_table(spark, data, "documents")).drop("kept")

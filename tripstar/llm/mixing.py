@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 from pyspark.sql.window import Window
 
 from tripstar.llm import text as T
@@ -21,7 +22,7 @@ MOST_PASSES = 3
 BIN_ROWS = 20_000
 
 
-@F.arrow_udf("struct<size: bigint, weight: double>")
+@F.arrow_udf(StructType().add("size", LongType()).add("weight", DoubleType()))
 def measure(texts: pa.Array) -> pa.Array:
     """Number of words, and the share of letters among the bytes that are not white space (0.01 to 1)."""
     size, weight = [], []

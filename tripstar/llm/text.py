@@ -19,6 +19,7 @@ _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _STEP = 1 << 18
+SLICE_ROWS = 1 << 12
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
 
 
@@ -55,7 +56,7 @@ def runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def slices(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) for consecutive rows of about ``most`` bytes; null is empty text."""
+    """(first row, bytes, offsets) for consecutive rows of about ``most`` bytes, ``SLICE_ROWS`` at most; null is empty text."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     n = len(column)
     if not n:
@@ -65,6 +66,7 @@ def slices(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndar
     row = 0
     while row < n:
         end = max(row + 1, int(np.searchsorted(at, at[row] + most, "right")) - 1)
+        end = min(end, row + SLICE_ROWS)
         yield row, data[at[row] : at[end]], at[row : end + 1] - at[row]
         row = end
 
