@@ -28,6 +28,8 @@ free-bets-now.example/odds sports-betting.example/bets poker-win.example/free be
 adult-videos.example/watch adult-chat.example/live xxx-adult.example/pics porn-tube.example/free
 spam-links.example/seo link-farm.example/buy spam-blog.example/post content-farm.example/page
 cheap-pills-online.example/order cheap-meds.example/pills buy-pills.example/cheap viagra-cheap.example/shop
+www.casino-online.example/en/12 blog.free-bets.example/en/7 m.adult-dating.example/de/31 www.spam-offers.example/fr/5
+blog.pills-discount.example/en/90 m.ads-click.example/en/44 m.tracking-ads.example/es/8 www.bets-casino.example/de/60
 ads-server.example/click track-ads.example/pixel ad-tracker.example/track banner-ads.example/serve
 free-download-crack.example/keygen warez-free.example/crack phishing-login.example/verify malware-host.example/exe
 """.split()
@@ -39,6 +41,9 @@ docs.software.example/guide/install forum.cycling.example/t/991 travel.example/e
 blog.thethe.example/en/310 www.therin.example/de/27 m.inther.example/en/7001 tionand.example/fr/412
 music.example/albums/20 science.example/articles/91 www.school.example/calendar hospital.example/contact
 wiki.maps.example/en/9 radio.example/live parliament.example/acts/1998 farmhouse.example/rooms
+m.northern.example/en/25 blog.theatre.example/fr/9 www.weather.example/en/81 m.thinker.example/es/4
+m.tenor.example/de/17 blog.another.example/en/502 www.thistle.example/fr/33 m.ontario.example/en/6
+blog.history.example/es/71 m.thethan.example/en/340 www.inland.example/de/5 blog.onion.example/en/12
 chess.example/openings/e4 film.example/reviews/61 craft.example/patterns/8 language.example/lessons/2
 """.split()
 SLOTS = 1 << 16
