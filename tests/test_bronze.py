@@ -127,3 +127,31 @@ def test_coverage_matrix(spark):
     assert (y.first_month, y.last_month, y.months_present, y.months_expected) == ("2019-01", "2019-03", 2, 4)
     assert y.missing == ["2019-02", "2019-04"]
     assert got["green"].missing == ["2019-01", "2019-03", "2019-04"]
+
+
+def test_columns_match_whatever_their_letter_case(spark, scratch):
+    """One month spells the airport fee with a capital letter; both keep their values."""
+    paths = []
+    for month, name in (("2024-01", "airport_fee"), ("2024-02", "Airport_fee")):
+        path = os.path.join(scratch, "landing", "trip-data", f"yellow_tripdata_{month}.parquet")
+        spark.range(2).select(F.col("id").alias("VendorID"), F.lit(1.75).alias(name)).coalesce(1).write.parquet(path)
+        paths.append(path)
+    records, failures = landing.scan_monthly_files(spark, paths, schemas.YELLOW_RAW)
+    assert not failures
+    assert [r.airport_fee for r in records.collect()] == [1.75] * 4
+
+
+def test_first_load_without_rows_reports_every_month(spark, scratch, landing_folder):
+    _, _, listing = landing_folder
+    none = spark.createDataFrame([], schemas.YELLOW_RAW).withColumn("source_file", F.lit("x"))
+    status = bronze.ingest_months(spark, none, listing, "yellow", f"{scratch}/empty", "2019-01", "2019-05", "r", TS)
+    assert [r.status for r in status.orderBy("source_month").collect()] == ["empty"] * 4 + ["missing"]
+
+
+def test_reloading_a_month_filters_the_scan(spark, scratch, landing_folder):
+    _, _, listing = landing_folder
+    path = f"{scratch}/records"
+    spark.createDataFrame([], schemas.YELLOW_RAW).withColumn("source_file", F.lit("x")).write.parquet(path)
+    rows = bronze.bronze_rows(spark.read.parquet(path), listing, "yellow", "2019-03", "2019-03", "r", TS)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "yellow_tripdata_2019-03.parquet" in plan.split("PushedFilters")[1].split("]")[0]

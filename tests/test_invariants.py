@@ -1,5 +1,7 @@
 """Laws that hold between models, checked on the smallest shared tables."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,34 +70,35 @@ def test_clustering_changes_no_result(spark, built):
 
 
 def test_approx_percentiles_within_one_percent_of_rank(spark, built):
-    """Every approximate percentile lies between the exact ones at p - 0.01 and p + 0.01."""
+    """Every approximate percentile lies between the durations 1% of the ranks below and above, rounded outwards."""
     _, dim_zones, fact = built
     approx = {r.pu_zone_sk: r for r in questions.approx_duration_percentiles_by_zone(fact, dim_zones).collect()}
     pos = fact.filter("trip_duration_seconds > 0 AND pu_zone_sk IS NOT NULL")
-    bounds = pos.groupBy("pu_zone_sk").agg(
-        F.percentile("trip_duration_seconds", [0.49, 0.51, 0.89, 0.91]).alias("b")
-    ).collect()
-    assert len(bounds) == len(approx)
-    for r in bounds:
-        a = approx[r.pu_zone_sk]
-        assert r.b[0] - 1e-9 <= a.p50_duration_seconds <= r.b[1] + 1e-9
-        assert r.b[2] - 1e-9 <= a.p90_duration_seconds <= r.b[3] + 1e-9
-
-
-def test_percentile_sketch_path_on_large_groups(spark):
-    """Groups above the exact threshold go through the sketch and still meet the bound."""
-    n = questions.EXACT_PERCENTILE_BELOW * 3
-    fact = spark.range(n).select(
-        F.lit(20240101).alias("pickup_date_sk"), F.lit(1).alias("pu_zone_sk"),
-        F.lit(1).cast("decimal(18,3)").alias("trip_distance"), ((F.col("id") * 7919) % 5000 + 1).alias("trip_duration_seconds"),
-    )
+    zones = pos.groupBy("pu_zone_sk").agg(F.sort_array(F.collect_list("trip_duration_seconds")).alias("d")).collect()
+    assert len(zones) == len(approx)
+    for zone in zones:
+        last = len(zone.d) - 1
+        for p, name in ((0.5, "p50_duration_seconds"), (0.9, "p90_duration_seconds")):
+            low = zone.d[max(0, math.floor((p - 0.01) * last))]
+            high = zone.d[min(last, math.ceil((p + 0.01) * last))]
+            assert low <= approx[zone.pu_zone_sk][name] <= high
+
+
+@pytest.mark.parametrize("n", [2, 150, 5000])
+def test_percentiles_of_zones_of_any_size(spark, n):
+    """The exact question interpolates; the approximate one stays within 1% of the rank."""
+    durations = sorted((i * 7919) % 5000 + 1 for i in range(n))
+    fact = spark.createDataFrame([(20240101, 1, 1.0, d) for d in durations],
+                                 "pickup_date_sk int, pu_zone_sk int, trip_distance double, trip_duration_seconds long")
     zones = spark.createDataFrame([(1, "B", "Z")], "zone_sk int, borough string, zone_id string")
+    exact = questions.duration_percentiles_by_zone(fact, zones).first()
     got = questions.approx_duration_percentiles_by_zone(fact, zones).first()
-    exact = fact.agg(F.percentile("trip_duration_seconds", [0.49, 0.51, 0.89, 0.91])).first()[0]
-    assert exact[0] <= got.p50_duration_seconds <= exact[1]
-    assert exact[2] <= got.p90_duration_seconds <= exact[3]
-    durations = {r[0] for r in fact.select("trip_duration_seconds").distinct().collect()}
-    assert got.p50_duration_seconds in durations and got.p90_duration_seconds in durations
+    for p, name in ((0.5, "p50_duration_seconds"), (0.9, "p90_duration_seconds")):
+        at = p * (n - 1)
+        low, high = durations[math.floor(at)], durations[math.ceil(at)]
+        assert exact[name] == pytest.approx(low + (high - low) * (at - math.floor(at)))
+        assert durations[max(0, math.floor((p - 0.01) * (n - 1)))] <= got[name]
+        assert got[name] <= durations[min(n - 1, math.ceil((p + 0.01) * (n - 1)))]
 
 
 def test_clustered_write_splits_a_hot_key(spark):

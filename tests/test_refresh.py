@@ -43,3 +43,26 @@ def test_refresh_after_a_changed_delivery_equals_rebuild(spark, small_dir):
     unified = staging.unified_trips(staging.stg_yellow(stored["yellow"], sz), staging.stg_green(stored["green"], sz))
     rebuilt = facts.fct_trips(unified, wh.table("dim_zones"))
     assert _bag(wh.table("fct_trips")) == _bag(rebuilt)
+
+
+def test_refresh_after_a_month_is_emptied_and_a_code_appears(spark, small_dir):
+    """Every trip of March 2019 moves to April, with a rate code never seen before."""
+    base = work_dir(spark, "test-emptied")
+    zones = jobs.raw_zones(spark, small_dir)
+    yellow, green = jobs.raw_yellow(spark, small_dir), jobs.raw_green(spark, small_dir)
+    rare = F.col("RatecodeID") == 6
+    wh = warehouse.build_warehouse(spark, yellow.where(~rare), green.where(~rare), zones, f"{base}/wh", run_checks=False)
+    pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+    march = F.col(pickup).between("2019-03-01", "2019-03-31 23:59:59.999999")
+    later = {c: F.when(march, F.col(c) + F.expr("interval 31 days")).otherwise(F.col(c)) for c in (pickup, dropoff)}
+    moved = yellow.where(~rare).withColumns({"RatecodeID": F.when(march, 6).otherwise(F.col("RatecodeID")), **later})
+    gone = ~F.col("lpep_pickup_datetime").between("2019-03-01", "2019-03-31 23:59:59.999999")
+    fewer = green.where(~rare).where(gone)
+    new = warehouse.refresh_fact_months(spark, wh, moved, fewer, [201903, 201904, 201905], f"{base}/wh2")
+    full = warehouse.build_warehouse(spark, moved, fewer, zones, f"{base}/full", run_checks=False)
+    assert isinstance(full, warehouse.Warehouse)
+    assert _bag(new.table("fct_trips")) == _bag(full.table("fct_trips"))
+    assert new.table("fct_trips").where("pickup_date_sk between 20190301 and 20190331").isEmpty()
+    assert _bag(new.table("dim_rate_code")) == _bag(full.table("dim_rate_code"))
+    assert {r[0] for r in full.table("dim_date").select("date_sk").collect()} <= {
+        r[0] for r in new.table("dim_date").select("date_sk").collect()}

@@ -34,3 +34,13 @@ def test_duplicate_report_treats_nan_and_null_as_equal(spark):
     rows = [(1, math.nan, FILE), (1, math.nan, FILE), (None, 1.0, FILE), (None, 1.0, FILE), (2, 1.0, FILE)]
     got = reports.duplicate_trip_report({"yellow": spark.createDataFrame(rows, cols)}).first()
     assert (got.row_count, got.distinct_rows, got.extra_copies) == (5, 3, 2)
+
+
+def test_total_with_fractions_of_a_cent_matches(spark):
+    """10.005 + 3 x 0.505 is 11.52 exactly; rounding each charge first would show a gap."""
+    row = spark.createDataFrame(
+        [("landing/trip-data/yellow_tripdata_2019-01.parquet", 10.005, 0.505, 0.505, 0.505, 11.52)],
+        "source_file string, fare_amount double, extra double, mta_tax double, tip_amount double, total_amount double",
+    )
+    found = reports.total_mismatch_report({"yellow": row}).first()
+    assert (found.checked_rows, found.mismatched_rows) == (1, 0)

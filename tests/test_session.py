@@ -1,11 +1,9 @@
 from tripstar import session
 
 
-def test_shuffle_partitions_follow_input_volume():
-    assert session.recommended_conf(cores=8)["spark.sql.shuffle.partitions"] == "16"
-    tb = 100 * 1024 ** 4
-    conf = session.recommended_conf(input_bytes=tb, cores=8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == tb // session.PARTITION_BYTES
+def test_shuffle_partitions_follow_cores():
+    conf = session.recommended_conf(cores=8000)
+    assert conf["spark.sql.shuffle.partitions"] == "32000"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert "spark.sql.shuffle.partitions" not in session.recommended_conf()
 

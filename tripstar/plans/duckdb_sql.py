@@ -530,7 +530,7 @@ SELECT model, row_count, CASE WHEN row_count > 0 THEN 'pass' ELSE 'fail' END AS
 
 
 def _dec(col: str) -> str:
-    return f"CASE WHEN CAST({col} AS VARCHAR) = 'nan' THEN NULL ELSE CAST({col} AS DECIMAL(18,2)) END"
+    return f"CASE WHEN CAST({col} AS VARCHAR) = 'nan' THEN NULL ELSE CAST({col} AS DECIMAL(18,4)) END"
 
 
 def _mismatch(table: str, service: str, charges: list[str]) -> str:

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tripstar.functions import timekeys as tk
 from tripstar.operators import filters, joins
 
-# Groups below this many trips get exact percentiles in the approximate
-# question: for them no sketch answer can fall within 1% of the target rank.
-EXACT_PERCENTILE_BELOW = 1000
 # Relative rank accuracy of the percentile sketch (1 / accuracy).
 PERCENTILE_ACCURACY = 10_000
 
@@ -169,13 +166,13 @@ def _positive_durations(fact: DataFrame, dim_zones: DataFrame) -> DataFrame:
 def duration_percentiles_by_zone(fact: DataFrame, dim_zones: DataFrame) -> DataFrame:
     """Exact, linearly interpolated p50 and p90 of positive durations per pickup zone.
 
-    ``percentile`` keeps a value-to-count map per group that partial
-    aggregation merges; durations are whole seconds, so the map is bounded by
-    the number of distinct durations, not by trips.
+    Trips are counted per zone and duration first, so that what is sorted and
+    merged depends on the number of distinct durations, not on trips.
     """
     trips = _positive_durations(fact, dim_zones)
-    per_zone = trips.groupBy("pu_zone_sk").agg(
-        F.percentile(F.col("trip_duration_seconds"), [0.5, 0.9]).alias("p")
+    counts = trips.groupBy("pu_zone_sk", "trip_duration_seconds").agg(F.count(F.lit(1)).alias("trips"))
+    per_zone = counts.groupBy("pu_zone_sk").agg(
+        F.percentile("trip_duration_seconds", [0.5, 0.9], F.col("trips")).alias("p")
     )
     per_zone = per_zone.select(
         "pu_zone_sk",
@@ -188,24 +185,17 @@ def duration_percentiles_by_zone(fact: DataFrame, dim_zones: DataFrame) -> DataF
 def approx_duration_percentiles_by_zone(fact: DataFrame, dim_zones: DataFrame) -> DataFrame:
     """p50 and p90 of positive durations per zone from a fixed-size quantile sketch.
 
-    Large zones use ``percentile_approx`` (memory independent of trip count,
-    rank error under 1 / PERCENTILE_ACCURACY). Zones with fewer than
-    EXACT_PERCENTILE_BELOW trips get the exact value, which is cheap for them.
+    Memory doesn't depend on the number of trips, the rank error is under
+    1 / PERCENTILE_ACCURACY, and every value is one of the zone's durations.
     """
     trips = _positive_durations(fact, dim_zones)
-    sizes = trips.groupBy(F.col("pu_zone_sk").alias("_z")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per zone: bounded by the zone lookup.
-    trips = trips.join(F.broadcast(sizes), F.col("pu_zone_sk") == F.col("_z"), "inner")
-    small = F.col("_n") < EXACT_PERCENTILE_BELOW
-    d = F.col("trip_duration_seconds")
     per_zone = trips.groupBy("pu_zone_sk").agg(
-        F.percentile(F.when(small, d), [0.5, 0.9]).alias("exact"),
-        F.percentile_approx(F.when(~small, d), [0.5, 0.9], PERCENTILE_ACCURACY).alias("approx"),
+        F.percentile_approx("trip_duration_seconds", [0.5, 0.9], PERCENTILE_ACCURACY).alias("p")
     )
     per_zone = per_zone.select(
         "pu_zone_sk",
-        F.coalesce(F.col("approx")[0].cast("double"), F.col("exact")[0]).alias("p50_duration_seconds"),
-        F.coalesce(F.col("approx")[1].cast("double"), F.col("exact")[1]).alias("p90_duration_seconds"),
+        F.col("p")[0].cast("double").alias("p50_duration_seconds"),
+        F.col("p")[1].cast("double").alias("p90_duration_seconds"),
     )
     return _with_zone_names(per_zone, dim_zones).orderBy(F.desc("p90_duration_seconds"), "pu_zone_sk")
 

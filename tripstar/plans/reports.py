@@ -125,14 +125,14 @@ TOTAL_COMPONENTS = {
 
 def _cents(column: str) -> str:
     """A money column as an exact decimal; NULL and NaN become NULL."""
-    return f"CASE WHEN isnan(`{column}`) THEN NULL ELSE try_cast(`{column}` AS DECIMAL(18,2)) END"
+    return f"CASE WHEN isnan(`{column}`) THEN NULL ELSE try_cast(`{column}` AS DECIMAL(18,4)) END"
 
 
 def total_mismatch_report(raw_by_service: dict[str, DataFrame], tolerance: str = "0.01") -> DataFrame:
     """Per service and file month: trips whose total_amount differs from the sum of
     its charges by more than ``tolerance`` dollars.
 
-    Amounts are compared as exact decimals; a missing or NaN charge counts as
+    Amounts are compared as exact decimals, fractions of a cent included; a missing or NaN charge counts as
     zero, and a trip without a total is not checked.
     """
     parts = []
@@ -150,7 +150,7 @@ def total_mismatch_report(raw_by_service: dict[str, DataFrame], tolerance: str =
     for p in parts[1:]:
         rows = rows.unionByName(p)
     gap = F.abs(F.col("_total") - F.col("_charges"))
-    off = gap > F.lit(tolerance).cast("decimal(18,2)")
+    off = gap > F.lit(tolerance).cast("decimal(18,4)")
     return rows.groupBy("service", "source_year", "source_month").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count("_total").alias("checked_rows"),

@@ -39,6 +39,9 @@ MODELS = [
     "fct_trips",
 ]
 
+#: Dimensions whose members are those that trips show.
+OBSERVED = ["dim_date", "dim_time", "dim_vendor", "dim_rate_code", "dim_payment_type", "dim_trip_type", "dim_service_type"]
+
 MONTH_COLUMN = "pickup_month"
 CLUSTER_KEYS = ["pickup_date_sk", "pu_zone_sk"]
 
@@ -58,19 +61,22 @@ class Warehouse:
     spark: SparkSession
     root: str
     paths: dict[str, str] = field(default_factory=dict)
+    #: Pickup months (yyyymm) that a refresh found without trips; their stored rows are out of date.
+    emptied: list[int] = field(default_factory=list)
 
     def stored_fact(self) -> DataFrame:
         """The stored fact with its ``pickup_month`` partition column, for filters
         that should skip whole months."""
-        return self.spark.read.parquet(self.paths["fct_trips"])
+        fact = self.spark.read.parquet(self.paths["fct_trips"])
+        return fact.filter(~F.coalesce(F.col(MONTH_COLUMN).isin(self.emptied), F.lit(False))) if self.emptied else fact
 
     def table(self, name: str) -> DataFrame:
         if name in SERVICE_VIEWS:
             unified = self.table("unified_trips")
             return unified.filter(F.col("service_type") == SERVICE_VIEWS[name])
-        df = self.spark.read.parquet(self.paths[name])
         if name == "fct_trips":
-            return df.select(*schemas.FACT_COLUMNS)
+            return self.stored_fact().select(*schemas.FACT_COLUMNS)
+        df = self.spark.read.parquet(self.paths[name])
         if name == "unified_trips":
             return df.select(*schemas.SILVER_COLUMNS)
         return df
@@ -272,9 +278,9 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, raw_yellow: DataFram
     before and after the reload (see ``pickup_months``); the raw tables are the
     new Bronze. Silver is rebuilt only for trips picked up in those months
     (late rows from any file included), and their fact partitions are replaced
-    with dynamic overwrite; every other partition is left as it is. The day and
-    hour dimensions become the union of their old members and any new ones, so
-    existing keys never change.
+    with dynamic overwrite; every other partition is left as it is. Months that no
+    trip is picked up in any more are left out when the fact is read. Every observed
+    dimension gains its new members; existing members never change.
     """
     zones = wh.table("stg_zones")
     p = F.col("pickup_datetime_utc")
@@ -282,12 +288,17 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, raw_yellow: DataFram
     touched = unified.filter((F.year(p) * 100 + F.month(p)).isin([int(m) for m in months]))
     fresh = facts.fct_trips(touched, wh.table("dim_zones"))
     write_clustered_fact(fresh, wh.paths["fct_trips"], dynamic=True)
-
-    out = Warehouse(spark, new_root, dict(wh.paths))
-    for name, build in (("dim_date", D.dim_date), ("dim_time", D.dim_time)):
-        merged = wh.table(name).unionByName(build(touched)).distinct()
+    filled = {r.m for r in touched.select((F.year(p) * 100 + F.month(p)).alias("m")).distinct().collect()}
+
+    emptied = sorted((set(wh.emptied) | set(months)) - filled)
+    out = Warehouse(spark, new_root, dict(wh.paths), emptied)
+    for name in OBSERVED:
+        old = wh.table(name)
+        key = old.columns[0]
+        found = getattr(D, name)(touched).alias("found")
+        new = found.join(old.alias("old"), F.col(f"found.{key}").eqNullSafe(F.col(f"old.{key}")), "left_anti")
         out.paths[name] = f"{new_root}/{name}"
-        _write(merged, out.paths[name])
+        _write(old.unionByName(new), out.paths[name])
     return out
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def recommended_conf(input_bytes: int | None = None, cores: int | None = None) -> dict[str, str]:
+def recommended_conf(cores: int | None = None) -> dict[str, str]:
     """Settings sized for the data: adaptive execution coalesces small shuffle
     partitions and splits skewed join partitions, input splits are 256 MB, and
-    the shuffle partition count follows the input volume (at least two per core)
-    so no partition outgrows executor memory."""
+    shuffles start from four partitions per core: the questions shuffle a few rows
+    per task, whatever the input's volume."""
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,18 +22,16 @@ def recommended_conf(input_bytes: int | None = None, cores: int | None = None) -
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
-    if input_bytes is not None or cores is not None:
-        by_volume = -(-(input_bytes or 0) // PARTITION_BYTES)
-        conf["spark.sql.shuffle.partitions"] = str(max(by_volume, 2 * (cores or 1), 1))
+    if cores is not None:
+        conf["spark.sql.shuffle.partitions"] = str(max(4 * cores, 1))
     return conf
 
 
-def builder(app: str = "tripstar", master: str | None = None, input_bytes: int | None = None,
-            cores: int | None = None) -> SparkSession.Builder:
+def builder(app: str = "tripstar", master: str | None = None, cores: int | None = None) -> SparkSession.Builder:
     """A session builder carrying ``recommended_conf``."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
-    for key, value in recommended_conf(input_bytes, cores).items():
+    for key, value in recommended_conf(cores).items():
         b = b.config(key, value)
     return b

@@ -4,19 +4,21 @@ Bronze is Parquet partitioned by ``source_year``/``source_month`` (the month in
 the file name, never the pickup time). Loads use dynamic partition overwrite,
 so a load replaces exactly the months it writes, a rerun never duplicates a
 month, and a failed job leaves the previous version of every month visible:
-the new files only replace a month when the whole job commits.
+the new files only replace a month when the whole job commits. A crash during
+the commit itself can leave a month out until the load is run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripstar.operators.joins import bounded_broadcast
-from tripstar.schemas import RAW_SCHEMAS
+from tripstar.schemas import LINEAGE, RAW_SCHEMAS
 from tripstar.sources import landing
 from tripstar.sources.tables import conform_columns
 
@@ -50,8 +52,10 @@ def bronze_rows(records: DataFrame, listing: DataFrame, service: str, first: str
         "source_year",
         "source_month",
     )
-    # One row per monthly file: a dozen a year per service.
-    rows = records.join(bounded_broadcast(files), F.col("source_file") == F.col("_fp"), "inner")
+    # One row per monthly file, a dozen a year. The paths reach the scan as a filter,
+    # so loading a month doesn't read the others.
+    paths = [r._fp for r in files.select("_fp").collect()]
+    rows = records.filter(F.col("source_file").isin(paths)).join(F.broadcast(files), F.col("source_file") == F.col("_fp"), "inner")
     return rows.select(
         *conform_columns(rows, RAW_SCHEMAS[service], nan_to_null=True),
         F.col("source_year").cast("int").alias("source_year"),
@@ -79,13 +83,12 @@ def write_bronze(rows: DataFrame, path: str, mode: str = "replace") -> None:
         raise ValueError(f"unknown write mode: {mode}")
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def file_row_counts(records: DataFrame) -> DataFrame:
-    """Rows per delivered file; a partial aggregation, so one row per file and task is shuffled."""
-    return records.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+def read_bronze(spark: SparkSession, path: str, service: str | None = None) -> DataFrame:
+    """Stored Bronze rows. With ``service`` its declared schema is used, so a
+    table whose only load found no rows can be read too."""
+    if service is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(T.StructType([*RAW_SCHEMAS[service].fields, *LINEAGE.fields])).parquet(path)
 
 
 def month_status(spark: SparkSession, listing: DataFrame, counts: DataFrame, services=("yellow", "green"),
@@ -153,7 +156,7 @@ def ingest_months(spark: SparkSession, records: DataFrame, listing: DataFrame, s
             except Exception as exc:  # a month that cannot be loaded is reported, the others go on
                 failures[m.file_path] = type(exc).__name__
     loaded = (
-        read_bronze(spark, bronze_path)
+        read_bronze(spark, bronze_path, service)
         .filter(F.col("run_id") == run_id)
         .groupBy(F.col("source_uri").alias("source_file"))
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -163,12 +166,13 @@ def ingest_months(spark: SparkSession, records: DataFrame, listing: DataFrame, s
 
 def append_months(spark: SparkSession, records: DataFrame, listing: DataFrame, service: str, bronze_path: str,
                   months: list[str], run_id: str | None = None, ingest_ts=None) -> None:
-    """Load the listed months in order in append mode; a month listed k times lands k times."""
+    """Load the listed months in append mode by one job; a month listed k times lands k times."""
+    if not months:
+        return
     if run_id is None or ingest_ts is None:
         run_id, ingest_ts = new_run()
-    for month in months:
-        rows = bronze_rows(records, listing, service, month, month, run_id, ingest_ts)
-        write_bronze(rows, bronze_path, "append")
+    loads = [bronze_rows(records, listing, service, m, m, run_id, ingest_ts) for m in months]
+    write_bronze(reduce(DataFrame.unionByName, loads), bronze_path, "append")
 
 
 def reload_month(spark: SparkSession, records: DataFrame, listing: DataFrame, service: str, year: int,

@@ -24,15 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def conform_columns(df: DataFrame, schema: T.StructType, nan_to_null: bool = False) -> list[Column]:
     """Columns of ``df`` cast to ``schema``; absent columns become typed NULLs.
 
+    Names match regardless of letter case, which monthly files don't keep.
+
     With ``nan_to_null`` a floating NaN becomes NULL, so later ``>= 0`` rules
     cannot mistake it for a large number.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
+    found = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        if f.name in types:
-            c = F.col(f.name)
-            if types[f.name] != f.dataType:
+        own = found.get(f.name.lower())
+        if own:
+            c = F.col(own.name)
+            if own.dataType != f.dataType:
                 c = c.try_cast(f.dataType)
         else:
             c = F.lit(None).cast(f.dataType)
@@ -42,10 +45,6 @@ def conform_columns(df: DataFrame, schema: T.StructType, nan_to_null: bool = Fal
     return cols
 
 
-def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = (), nan_to_null: bool = False) -> DataFrame:
-    return df.select(*conform_columns(df, schema, nan_to_null), *keep)
-
-
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's stored tables, under the session's shared
     checkpoint folder (``spark.checkpoint.dir``).
