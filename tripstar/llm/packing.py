@@ -10,14 +10,15 @@ executors: they learn their place by a join on length and rank.
 
 from __future__ import annotations
 
+import base64
 import bisect
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,46 +28,21 @@ from tripstar.sources.tables import materialize
 CAPACITY = 1024
 END_OF_TEXT = 2
 RANK_BINS = 64
-_CACHED_WORDS = 400_000
-#: A space with white space before it, and white space or the end after it.
-_ENTANGLED = re.compile(r" (?=\s|\Z)(?<=\s )")
-_encoders: dict[str, Encoder] = {}
+#: How texts are split before byte pairs are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_encoders: dict[str, tiktoken.Encoding] = {}
 
 
-class Encoder:
-    """Token ids of texts as little-endian unsigned 32-bit bytes.
+def encoder(ranks: str) -> tiktoken.Encoding:
+    """The tokenizer of a file of base64 tokens and their ids, kept for the life of the process.
 
-    The tokenizer's split never joins a word to what follows the next single
-    space, so texts are encoded word by word and frequent words are remembered.
-    Texts in which white space meets such a space on both sides go in whole.
+    Strings that look like special tokens are encoded as ordinary text.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(texts), 256):
-            split = [[t] if _ENTANGLED.search(t) else _words(t) for t in texts[i : i + 256]]
-            new = list({w for words in split for w in words} - self.known.keys())
-            if len(self.known) + len(new) > _CACHED_WORDS:
-                self.known.clear()
-                new = list({w for words in split for w in words})
-            self.known.update(zip(new, self.ids(new), strict=True))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
-
-
-def _words(text: str) -> list[str]:
-    """The text cut before every space."""
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+    if ranks not in _encoders:
+        with open(ranks, "rb") as lines:
+            ids = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+        _encoders[ranks] = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+    return _encoders[ranks]
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -77,19 +53,16 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = Encoder(tokenizer)
-        encoder = _encoders[tokenizer]
+        encode = encoder(tokenizer).encode_to_numpy
         for b in batches:
             for k in range(0, b.num_rows, 1024):
                 part = b.slice(k, 1024)
                 rows = []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    ids += END_OF_TEXT.to_bytes(4, "little")
-                    n = len(ids) // 4
+                for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    ids = np.append(encode(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                    n = len(ids)
                     bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                    rows += [(doc, i, s, e - s, zlib.crc32(ids[4 * s : 4 * e])) for i, (s, e) in enumerate(zip(bounds, bounds[1:], strict=False))]
+                    rows += [(doc, i, s, e - s, zlib.crc32(ids[s:e])) for i, (s, e) in enumerate(zip(bounds, bounds[1:], strict=False))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -157,8 +130,8 @@ def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise and pack whole documents; an empty table gives an empty result.
 
-    ``tokenizer`` is a tokenizer's JSON file; without one, ``byte_bpe_50k.json``
+    ``tokenizer`` is a file of ranked tokens; without one, ``byte_bpe_50k.tiktoken``
     in the folder that the environment variable TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(materialize(pieces(docs, path, capacity), "pieces"), capacity)
