@@ -53,7 +53,7 @@ def argument_faults(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     given = parsed.select("tool", "arguments", F.explode("values").alias("parameter", "value"))
     given = given.select("tool", "arguments", "parameter", F.schema_of_variant("value").alias("found"))
     tools = schemas.select("tool").distinct()
-    wanted = used.join(schemas, "tool").select("tool", "arguments", "parameter", "type", "required")
+    wanted = parsed.where("values is not null").join(schemas, "tool").select("tool", "arguments", "parameter", "type", "required")
     kind: Column = F.lit(".*")
     for name, pattern in _PARSED_AS.items():
         kind = F.when(F.col("type") == name, pattern).otherwise(kind)

@@ -18,6 +18,7 @@ from tripstar.llm import text as T
 #: At most so many labelled documents are read for training.
 SAMPLE_ROWS = 20_000
 KEEP_FROM = 0.3
+STATISTICS = 15
 
 _KIND = np.full(256, 7, np.uint8)  # other symbols
 for _k, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\n\r\v\f", b".,;:'\"()-?", b"!#$%&*|")):
@@ -27,7 +28,7 @@ _KIND[128:] = 8
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row of numbers per text: its length, shares of kinds of bytes, and how words are sized and repeated."""
-    rows = [np.empty((0, 15))]
+    rows = [np.empty((0, STATISTICS))]
     for _, data, offsets in T.slices(texts):
         n = np.diff(offsets)
         doc = np.repeat(np.arange(len(n)), n)
@@ -117,7 +118,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) -> Trees:
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", "text")
     found = rows.mapInArrow(measured, "quality int, x array<double>").toArrow()
-    x = np.array(found["x"].to_pylist()).reshape(len(found), -1)
+    x = np.array(found["x"].to_pylist()).reshape(-1, STATISTICS)
     y = found["quality"].to_numpy().astype(float)
     order = np.lexsort((*x.T, y))  # the same trees whatever order the rows came in
     return train(x[order], y[order])
