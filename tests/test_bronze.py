@@ -155,3 +155,15 @@ def test_reloading_a_month_filters_the_scan(spark, scratch, landing_folder):
     rows = bronze.bronze_rows(spark.read.parquet(path), listing, "yellow", "2019-03", "2019-03", "r", TS)
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "yellow_tripdata_2019-03.parquet" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_expected_files_of_overlapping_and_cancelled_agreements(spark):
+    day = dt.date
+    agreed = [("green", day(2019, 11, 30), day(2020, 1, 1)), ("green", day(2020, 1, 1), day(2020, 2, 1)),
+              ("yellow", day(2020, 5, 1), day(2020, 4, 1)), (None, day(2020, 1, 1), day(2020, 1, 1)),
+              ("yellow", None, day(2020, 1, 1))]
+    rows = landing.expected_files(spark.createDataFrame(agreed, "service string, first_month date, last_month date"))
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("green", y, m, f"landing/trip-data/green_tripdata_{y}-{m:02d}.parquet")
+        for y, m in ((2019, 11), (2019, 12), (2020, 1), (2020, 2))
+    ]

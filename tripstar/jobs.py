@@ -508,3 +508,11 @@ def refresh_fact_months(spark: SparkSession, root: str) -> DataFrame:
         spark, wh, stored["yellow"], stored["green"], sorted(set(before) | set(after)), f"{base}/warehouse-2"
     )
     return wh.table("fct_trips")
+
+
+def month_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every service month for which a delivery is agreed on; fails if there is none."""
+    manifest = landing.expected_files(read_table(spark, root, "expected_deliveries"))
+    if manifest.isEmpty():
+        raise ValueError("no monthly file is expected")
+    return manifest

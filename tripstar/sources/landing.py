@@ -163,3 +163,21 @@ def scan_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructTy
     for p in parts[1:]:
         out = out.unionByName(p)
     return out, failures
+
+
+def expected_files(deliveries: DataFrame) -> DataFrame:
+    """One row per service month that some agreement in ``deliveries`` expects, with its file's path.
+
+    Agreements may overlap; one whose last month comes before its first, or that
+    lacks its service or a month, expects nothing.
+    """
+    first, last = F.trunc("first_month", "MM"), F.trunc("last_month", "MM")
+    months = deliveries.where(F.col("service").isNotNull() & (first <= last)).select(
+        "service", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
+    )
+    return months.distinct().select(
+        "service",
+        F.year("month").alias("source_year"),
+        F.month("month").alias("source_month"),
+        F.concat(F.lit("landing/trip-data/"), "service", F.lit("_tripdata_"), F.date_format("month", "yyyy-MM"), F.lit(".parquet")).alias("file_path"),
+    )
