@@ -19,7 +19,7 @@ from tripstar import rules as R
 from tripstar import schemas
 from tripstar.functions import codes
 from tripstar.operators import filters, quality
-from tripstar.plans import facts, questions, reports, staging, warehouse
+from tripstar.plans import dimensions, facts, questions, reports, staging, warehouse
 from tripstar.plans.models import TripModels
 from tripstar.sources import bronze, landing
 from tripstar.sources.tables import materialize, read_table, work_dir
@@ -202,12 +202,14 @@ def fct_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_date_keys(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return facts.lookup_date_keys(m.unified, m.dim_date)
+    hours = materialize(dimensions.observed_hours(m.unified), "hours")
+    return facts.lookup_date_keys(m.unified, dimensions.dim_date(hours))
 
 
 def lookup_time_keys(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return facts.lookup_time_keys(m.unified, m.dim_time)
+    hours = materialize(dimensions.observed_hours(m.unified), "hours")
+    return facts.lookup_time_keys(m.unified, dimensions.dim_time(hours))
 
 
 def lookup_zone_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -216,24 +218,12 @@ def lookup_zone_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_code_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Code keys through the five code dimensions.
-
-    The dimensions are derived from all trips, so each is stored once first:
-    its size check and its broadcast then read the stored rows instead of
-    recomputing the dimension from the trips.
-    """
+    """Code keys through the five code dimensions, which share one stored pass over the trips."""
     m = models(spark, root)
-    dims = [
-        materialize(dim, f"lookup-{name}")
-        for name, dim in (
-            ("vendor", m.dim_vendor),
-            ("rate-code", m.dim_rate_code),
-            ("payment-type", m.dim_payment_type),
-            ("trip-type", m.dim_trip_type),
-            ("service-type", m.dim_service_type),
-        )
-    ]
-    return facts.lookup_code_keys(m.unified, *dims)
+    codes = materialize(dimensions.observed_codes(m.unified), "codes")
+    build = (dimensions.dim_vendor, dimensions.dim_rate_code, dimensions.dim_payment_type, dimensions.dim_trip_type,
+             dimensions.dim_service_type)
+    return facts.lookup_code_keys(m.unified, *(dim(codes) for dim in build))
 
 
 def filter_positive_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -398,14 +388,16 @@ def _ingest(spark: SparkSession, root: str, service: str, path: str, run_id: str
 
 
 def ingest_yellow_months(spark: SparkSession, root: str) -> DataFrame:
-    path = work_dir(spark, "bronze") + "/yellow"
-    _ingest(spark, root, "yellow", path)
+    base = work_dir(spark, "bronze")
+    path = f"{base}/yellow"
+    _ingest(spark, root, "yellow", path).write.parquet(f"{base}/status")
     return bronze.read_bronze(spark, path).select(*_bronze_columns("yellow"))
 
 
 def ingest_green_months(spark: SparkSession, root: str) -> DataFrame:
-    path = work_dir(spark, "bronze") + "/green"
-    _ingest(spark, root, "green", path)
+    base = work_dir(spark, "bronze")
+    path = f"{base}/green"
+    _ingest(spark, root, "green", path).write.parquet(f"{base}/status")
     return bronze.read_bronze(spark, path).select(*_bronze_columns("green"))
 
 
@@ -504,10 +496,10 @@ def refresh_fact_months(spark: SparkSession, root: str) -> DataFrame:
     ).collect()
     stored = {s: bronze.read_bronze(spark, p) for s, p in paths.items()}
     after = warehouse.pickup_months(stored[RELOAD_SERVICE], RELOAD_SERVICE, months)
-    warehouse.refresh_fact_months(
+    refreshed = warehouse.refresh_fact_months(
         spark, wh, stored["yellow"], stored["green"], sorted(set(before) | set(after)), f"{base}/warehouse-2"
     )
-    return wh.table("fct_trips")
+    return refreshed.table("fct_trips")
 
 
 def month_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Lookup joins from trips to small tables.
 
-A lookup side is broadcast only when its size is known to be bounded: either by
-construction (at most 24 hours, at most one row per day of the trip window) or
-by a cheap ``limit(n + 1).count()`` on the lookup itself. Beyond the bound the
-join is left to Catalyst and adaptive execution, which fall back to a shuffle
-join.
+Only sides that can't grow with the data are hinted for broadcast (24 hours, one
+row per day of the trip window). For all others Spark decides by their size, from
+file statistics at first and again at run time.
 """
 
 from __future__ import annotations
@@ -12,36 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever shipped to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-# A proof holds for one plan over one exact set of input files. Spark writes
-# new data as new files, so grown or replaced tables get a new key and are
-# checked again.
-_proofs: dict[tuple, bool] = {}
-
-
-def _proof_key(df: DataFrame, max_rows: int) -> tuple:
-    return (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-
-
-def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    key = _proof_key(df, max_rows)
-    if key not in _proofs:
-        _proofs[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _proofs[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, base: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast when the lookup is proven small; else leave the choice to Spark.
-
-    ``base`` is a table ``df`` was projected or deduplicated from (so it has
-    no more rows than ``base``); the proof is then made once on ``base`` and
-    shared by every lookup derived from it.
-    """
-    return F.broadcast(df) if is_bounded(df if base is None else base, max_rows) else df
-
 
 def zone_lookup(stg_zones: DataFrame) -> DataFrame:
     """One row per zone id: (taxi_zone_id, borough, zone_id).
@@ -62,13 +30,12 @@ def attach_zone_names(trips: DataFrame, lookup: DataFrame, pu_col: str, do_col:
 
     Unknown or NULL ids get NULL names and the trip stays.
     """
-    side = bounded_broadcast(lookup)
-    pu = side.select(
+    pu = lookup.select(
         F.col("taxi_zone_id").alias("_pu_id"),
         F.col("borough").alias("pickup_borough"),
         F.col("zone_id").alias("pickup_zone"),
     )
-    do = side.select(
+    do = lookup.select(
         F.col("taxi_zone_id").alias("_do_id"),
         F.col("borough").alias("dropoff_borough"),
         F.col("zone_id").alias("dropoff_zone"),
@@ -81,16 +48,14 @@ def attach_zone_names(trips: DataFrame, lookup: DataFrame, pu_col: str, do_col:
 
 
 def lookup_key(trips: DataFrame, dim: DataFrame, trip_col: str, dim_col: str, key_col: str, out: str,
-               broadcast: bool | None = None, base: DataFrame | None = None) -> DataFrame:
+               broadcast: bool = False) -> DataFrame:
     """Left-join ``dim`` on ``trip_col == dim_col`` and bring back ``key_col`` as ``out``.
 
     ``dim`` is reduced to distinct (match, key) pairs first, so a dimension with
-    several labels per code can never multiply a trip. ``broadcast=True`` states
-    that the dimension is bounded by construction; ``None`` checks its size.
+    several labels per code can never multiply a trip. ``broadcast`` states
+    that the dimension is bounded by construction.
     """
     side = dim.select(F.col(dim_col).alias("_m"), F.col(key_col).alias(out)).dropDuplicates(["_m"])
-    if broadcast is None:
-        side = bounded_broadcast(side, base=dim if base is None else base)
-    elif broadcast:
+    if broadcast:
         side = F.broadcast(side)
     return trips.join(side, F.col(trip_col) == F.col("_m"), "left").drop("_m")

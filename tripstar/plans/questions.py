@@ -24,13 +24,10 @@ def _pickup_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def _zones(dim_zones: DataFrame, prefix: str) -> DataFrame:
-    return joins.bounded_broadcast(
-        dim_zones.select(
-            F.col("zone_sk").alias(f"{prefix}_sk"),
-            F.col("borough").alias(f"{prefix}_borough"),
-            F.col("zone_id").alias(f"{prefix}_zone"),
-        ),
-        base=dim_zones,
+    return dim_zones.select(
+        F.col("zone_sk").alias(f"{prefix}_sk"),
+        F.col("borough").alias(f"{prefix}_borough"),
+        F.col("zone_id").alias(f"{prefix}_zone"),
     )
 
 
@@ -101,7 +98,7 @@ def top_zones_by_month(fact: DataFrame, dim_date: DataFrame, dim_zones: DataFram
         dim_zones.select(F.col("zone_sk").alias("taxi_zone_id"), "borough", "zone_id")
     ).select(F.col("taxi_zone_id").alias("_z"), F.col("zone_id").alias("zone"))
     return (
-        ranked.join(joins.bounded_broadcast(names, base=dim_zones), F.col("zone_sk") == F.col("_z"), "inner")
+        ranked.join(names, F.col("zone_sk") == F.col("_z"), "inner")
         .select("type", "year_month_key", "zone_sk", "zone", "total_trips", "rank")
         .orderBy("year_month_key", "type", "rank", "zone_sk")
     )
@@ -159,7 +156,7 @@ def _positive_durations(fact: DataFrame, dim_zones: DataFrame) -> DataFrame:
     trips = filters.positive_measures(
         fact.select("pu_zone_sk", "trip_distance", "trip_duration_seconds"), require_distance=False
     )
-    ids = joins.bounded_broadcast(dim_zones.select(F.col("zone_sk").alias("_z")).distinct(), base=dim_zones)
+    ids = dim_zones.select(F.col("zone_sk").alias("_z"))
     return trips.join(ids, F.col("pu_zone_sk") == F.col("_z"), "left_semi")
 
 

@@ -64,6 +64,16 @@ class Warehouse:
     #: Pickup months (yyyymm) that a refresh found without trips; their stored rows are out of date.
     emptied: list[int] = field(default_factory=list)
 
+    def save(self) -> None:
+        """Note under ``root`` where every model lives, for ``open_warehouse``."""
+        rows = [(name, path, self.emptied) for name, path in self.paths.items()]
+        _write(self.spark.createDataFrame(rows, "model string, path string, emptied array<int>").coalesce(1), f"{self.root}/catalog")
+
+    def register(self) -> None:
+        """Make every model a view of the session under its own name, for SQL."""
+        for name in MODELS:
+            self.table(name).createOrReplaceTempView(name)
+
     def stored_fact(self) -> DataFrame:
         """The stored fact with its ``pickup_month`` partition column, for filters
         that should skip whole months."""
@@ -82,12 +92,24 @@ class Warehouse:
         return df
 
 
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse stored earlier under ``root``, its models registered by name.
+
+    A build or refresh that did not finish has no catalog and can't be opened.
+    """
+    rows = spark.read.parquet(f"{root}/catalog").collect()  # one row per model
+    wh = Warehouse(spark, root, {r.model: r.path for r in rows}, list(rows[0].emptied))
+    wh.register()
+    return wh
+
+
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Store a model in a new folder; one that exists is an error, never replaced."""
+    df.write.parquet(path)
 
 
 def _write_by_service(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy("service_type").parquet(path)
+    df.write.partitionBy("service_type").parquet(path)
 
 
 def with_pickup_month(fact: DataFrame) -> DataFrame:
@@ -104,8 +126,8 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
     group of identical trips, is split over several tasks instead of landing
     in one. ``partitions`` fixes the number of ranges; by default it is the
     session's shuffle partition count, which adaptive execution coalesces when
-    ranges are small. With ``dynamic`` only the pickup months present in
-    ``fact`` are replaced.
+    ranges are small. ``path`` must be new, unless ``dynamic`` replaces the pickup
+    months present in ``fact`` and leaves the others.
     """
     keyed = with_pickup_month(fact).withColumn("_pos", F.monotonically_increasing_id())
     range_keys = [*CLUSTER_KEYS, "_pos"]
@@ -115,9 +137,9 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
         else keyed.repartitionByRange(*range_keys)
     )
     laid = ranged.sortWithinPartitions(MONTH_COLUMN, *CLUSTER_KEYS).drop("_pos")
-    writer = laid.write.partitionBy(MONTH_COLUMN).mode("overwrite")
+    writer = laid.write.partitionBy(MONTH_COLUMN)
     if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -144,6 +166,7 @@ def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataF
     built from the stored Silver, models of the same level concurrently
     (``threads`` jobs at a time). The declared quality checks run on the
     stored Silver afterwards and their reports are stored beside the models.
+    ``root`` must not hold a warehouse yet; ``open_warehouse`` opens this one later.
     """
     wh = Warehouse(spark, root)
     for name in MODELS:
@@ -175,9 +198,16 @@ def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataF
         "dim_service_type": D.dim_service_type,
     }
     fact = facts.fct_trips(unified, wh.table("dim_zones"))
+    # Two small tables hold all that the observed dimensions need; one pass over the trips each.
+    small = {"codes": D.observed_codes(unified), "hours": D.observed_hours(unified)}
     _write_together(
         [(write_clustered_fact, fact, wh.paths["fct_trips"])]
-        + [(_write, build(unified), wh.paths[name]) for name, build in builders.items()],
+        + [(_write, df, f"{root}/observed_{name}") for name, df in small.items()],
+        threads,
+    )
+    codes, hours = (spark.read.parquet(f"{root}/observed_{name}") for name in small)
+    _write_together(
+        [(_write, build(hours if name in ("dim_date", "dim_time") else codes), wh.paths[name]) for name, build in builders.items()],
         threads,
     )
 
@@ -189,6 +219,8 @@ def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataF
             report = quality.quality_report(wh.table(f"stg_{service}"), R.declared_checks(service))
             reports.append((_write, report, wh.paths[name]))
         _write_together(reports, threads)
+    wh.save()
+    wh.register()
     return wh
 
 
@@ -229,19 +261,17 @@ def files_scanned(stored: DataFrame, first_date_sk: int, last_date_sk: int, zone
     )
 
 
-def pruning_report(fact: DataFrame, root: str, first_date_sk: int, last_date_sk: int, zone_ids,
-                   partitions: int = 8) -> DataFrame:
+def pruning_report(fact: DataFrame, root: str, first_date_sk: int, last_date_sk: int, zone_ids) -> DataFrame:
     """Files and rows a date-and-zone filter must scan, unclustered against clustered.
 
-    Both layouts are written with the same number of write tasks; the
-    unclustered one keeps the fact's arrival order.
+    The unclustered layout keeps the fact's arrival order and partitions.
     """
     spark = fact.sparkSession
     plain = f"{root}/fact_unclustered"
     clustered = f"{root}/fact_clustered"
-    fact.repartition(partitions).write.mode("overwrite").parquet(plain)
+    _write(fact, plain)
     # The clustered copy is laid out from the stored one; the fact is computed once.
-    write_clustered_fact(spark.read.parquet(plain), clustered, partitions)
+    write_clustered_fact(spark.read.parquet(plain), clustered)
     rows = []
     for layout, path in (("unclustered", plain), ("clustered", clustered)):
         stats = files_scanned(spark.read.parquet(path), first_date_sk, last_date_sk, zone_ids)
@@ -299,6 +329,7 @@ def refresh_fact_months(spark: SparkSession, wh: Warehouse, raw_yellow: DataFram
         new = found.join(old.alias("old"), F.col(f"found.{key}").eqNullSafe(F.col(f"old.{key}")), "left_anti")
         out.paths[name] = f"{new_root}/{name}"
         _write(old.unionByName(new), out.paths[name])
+    out.save()
     return out
 
 
@@ -318,8 +349,7 @@ def export_csv(df: DataFrame, path: str, header_upper: bool = True, decimals: di
     (
         df.select(*cols)
         .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")

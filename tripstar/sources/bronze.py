@@ -164,6 +164,26 @@ def ingest_months(spark: SparkSession, records: DataFrame, listing: DataFrame, s
     return month_status(spark, listing, loaded, (service,), first, last, failures)
 
 
+def load_folder(spark: SparkSession, folder: str, service: str, bronze_path: str, status_path: str,
+                first: str = "2015-01", last: str = "2025-08") -> DataFrame:
+    """Load a service's monthly files from a landing folder into Bronze; returns this run's status rows.
+
+    Lists the folder, reads each file of the range under its own schema, replaces
+    the delivered months and appends one status row per expected month, with the
+    run's id and time, to ``status_path``. Empty files (of no bytes) are not read.
+    """
+    run_id, ingest_ts = new_run()
+    listing = landing.list_folder(spark, folder)
+    wanted = listed_files(listing, service, first, last).where("size_bytes > 0").select(landing.file_name("file_path").alias("name"))
+    paths = [f"{folder.rstrip('/')}/{r.name}" for r in wanted.collect()]  # one per month
+    records, failures = landing.scan_monthly_files(spark, paths, RAW_SCHEMAS[service])
+    if records is None:
+        records = spark.createDataFrame([], RAW_SCHEMAS[service]).withColumn("source_file", F.lit(""))
+    status = ingest_months(spark, records, listing, service, bronze_path, first, last, run_id, ingest_ts, failures=failures)
+    status.select("*", F.lit(run_id).alias("run_id"), F.lit(ingest_ts).alias("ingest_ts")).write.mode("append").parquet(status_path)
+    return spark.read.parquet(status_path).where(F.col("run_id") == run_id)
+
+
 def append_months(spark: SparkSession, records: DataFrame, listing: DataFrame, service: str, bronze_path: str,
                   months: list[str], run_id: str | None = None, ingest_ts=None) -> None:
     """Load the listed months in append mode by one job; a month listed k times lands k times."""

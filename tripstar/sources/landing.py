@@ -8,6 +8,7 @@ temporary files, impossible months) are ignored.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -121,6 +122,21 @@ def month_manifest(spark: SparkSession, services=("yellow", "green"), first: str
     )
 
 
+def list_folder(spark: SparkSession, folder: str, prefix: str = LANDING_PREFIX) -> DataFrame:
+    """The listing of a landing folder on any file system Spark can reach, empty files included.
+
+    ``file_path`` is the name under ``prefix``, as listings have it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    rows = [
+        (f"{prefix}/{f.getPath().getName()}", files.getContentSummary(f.getPath()).getLength(),
+         dt.datetime.fromtimestamp(f.getModificationTime() / 1000, dt.timezone.utc))
+        for f in files.listStatus(path)
+    ]
+    return spark.createDataFrame(rows, "file_path string, size_bytes bigint, landed_at timestamp")
+
+
 def scan_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructType,
                        prefix: str = LANDING_PREFIX, footer_threads: int = 16) -> tuple[DataFrame | None, dict[str, str]]:
     """Read monthly files, each under its own schema, cast to the declared raw schema.
