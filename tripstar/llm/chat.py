@@ -41,32 +41,33 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return levels
 
 
-def argument_faults(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """``tool``, ``arguments`` and ``faults`` of the distinct calls that break their tool's schema.
+def with_faults(calls: DataFrame, schemas: DataFrame) -> DataFrame:
+    """``calls`` with ``faults``: what breaks the schema of the call's tool, or null.
 
     Schemas have a row per tool and parameter, with its ``type`` and whether it is
     ``required``. Faults are sorted: ``not an object``, ``unknown tool``, or names of
     parameters with ``missing``, ``unknown`` or ``not <type>``.
     """
-    used = calls.select("tool", "arguments").distinct()
-    parsed = used.withColumn("values", F.expr("from_json(arguments, 'map<string, variant>')"))
-    given = parsed.select("tool", "arguments", F.explode("values").alias("parameter", "value"))
-    given = given.select("tool", "arguments", "parameter", F.schema_of_variant("value").alias("found"))
-    tools = schemas.select("tool").distinct()
-    wanted = parsed.where("values is not null").join(schemas, "tool").select("tool", "arguments", "parameter", "type", "required")
-    kind: Column = F.lit(".*")
-    for name, pattern in _PARSED_AS.items():
-        kind = F.when(F.col("type") == name, pattern).otherwise(kind)
-    both = wanted.join(given, ["tool", "arguments", "parameter"], "full").join(tools.withColumn("known", F.lit(True)), "tool", "left")
-    fault = (
-        F.when(F.col("type").isNull() & F.col("known"), F.concat("parameter", F.lit(" unknown")))
-        .when(F.col("found").isNull() & F.col("required"), F.concat("parameter", F.lit(" missing")))
-        .when(F.col("found").isNotNull() & ~F.regexp_like("found", F.concat(F.lit("^"), kind, F.lit("$"))), F.concat("parameter", F.lit(" not "), "type"))
-    )
-    broken = both.select("tool", "arguments", fault.alias("fault")).where("fault is not null")
-    plain = parsed.where("values is null").select("tool", "arguments", F.lit("not an object").alias("fault"))
-    strange = used.join(tools, "tool", "left_anti").select("tool", "arguments", F.lit("unknown tool").alias("fault"))
-    return broken.union(plain).union(strange).groupBy("tool", "arguments").agg(F.array_sort(F.collect_set("fault")).alias("faults"))
+    wanted = schemas.groupBy(F.col("tool").alias("_tool")).agg(F.collect_set(F.struct("parameter", "type", "required")).alias("_wanted"))
+    # Stored, so that Spark knows its size and need not shuffle the calls by tool.
+    wanted = materialize(wanted.where("_tool is not null"), "schemas")
+    given = F.expr("transform_values(from_json(arguments, 'map<string, variant>'), (k, v) -> schema_of_variant(v))")
+
+    def fault(p: Column) -> Column:
+        kind: Column = F.lit(".*")
+        for name, pattern in _PARSED_AS.items():
+            kind = F.when(p["type"] == name, pattern).otherwise(kind)
+        found = F.try_element_at("_given", p["parameter"])
+        return F.when(found.isNull() & p["required"], F.concat(p["parameter"], F.lit(" missing"))).when(
+            found.isNotNull() & ~F.regexp_like(found, F.concat(F.lit("^"), kind, F.lit("$"))), F.concat(p["parameter"], F.lit(" not "), p["type"])
+        )
+
+    strange = F.array_except(F.map_keys("_given"), F.col("_wanted.parameter"))
+    plain = F.array(F.when(F.col("_wanted").isNull(), "unknown tool"), F.when(F.col("_given").isNull(), "not an object"))
+    broken = F.concat(F.transform("_wanted", fault), F.transform(strange, lambda k: F.concat(k, F.lit(" unknown"))))
+    faults = F.array_sort(F.array_distinct(F.array_compact(F.coalesce(broken, plain))))
+    joined = calls.join(wanted, F.col("tool") == F.col("_tool"), "left").withColumn("_given", given)
+    return joined.select(*calls.columns, F.when(F.size(faults) > 0, faults).alias("faults"))
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -84,13 +85,12 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     nothing. Other columns are ignored.
     """
     key = ["conv_id", "call_id"]
+    levels = call_levels(calls)
     calls = calls.select(*key, "turn", "tool", "arguments", "needs").distinct()
     results = results.select(*key, "content", F.lit(True).alias("answered")).distinct()
     many = calls.select(*key).unionAll(results.select(*key)).groupBy(*key).agg(F.count("*").alias("n"))
-    faults = argument_faults(calls, schemas).withColumnsRenamed({"tool": "_tool", "arguments": "_arguments"})
-    linked = calls.withColumn("called", F.lit(True)).join(results, key, "full")
-    linked = linked.join(call_levels(calls), key, "left").join(many.where("n > 2").withColumn("repeated", F.lit(True)).drop("n"), key, "left")
-    linked = linked.join(faults, F.col("tool").eqNullSafe(F.col("_tool")) & F.col("arguments").eqNullSafe(F.col("_arguments")), "left")
+    linked = with_faults(calls, schemas).withColumn("called", F.lit(True)).join(results, key, "full")
+    linked = linked.join(levels, key, "left").join(many.where("n > 2").withColumn("repeated", F.lit(True)).drop("n"), key, "left")
     status = (
         F.when(F.col("called").isNull(), "no call")
         .when(F.col("repeated"), "repeated id")
@@ -101,4 +101,4 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     )
     text = F.when(F.try_parse_json("arguments").isNull(), F.col("arguments"))
     body = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), text.alias("arguments_text"), F.col("call_id").alias("id"), F.col("content").alias("result"), "tool"))
-    return linked.select(*key, "level", "turn", "tool", status.alias("status"), F.when(F.col("called"), F.col("faults")).alias("faults"), body.alias("json"))
+    return linked.select(*key, "level", "turn", "tool", status.alias("status"), "faults", body.alias("json"))
