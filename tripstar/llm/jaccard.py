@@ -27,6 +27,8 @@ WORDS = 5
 #: Similarity in per cent from which two documents are linked.
 ALIKE = 75
 BLOCK = 500
+#: Most rows of the digest of ids that every task gets, with 64 bits each.
+DIGEST_ROWS = 1 << 18
 _DOC_BITS = 12
 
 
@@ -132,6 +134,19 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield count(*rest)
 
 
+def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of all documents whose id is in ``ids``, and of few others.
+
+    Every id sets one bit of a digest with ``DIGEST_ROWS`` rows at most, so it can be
+    broadcast whatever the number of ids, and texts are sorted out where they are
+    read. The more ids, the more others pass; an exact join has to follow.
+    """
+    row = F.pmod(F.xxhash64("doc_id"), F.lit(DIGEST_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
+    digest = ids.groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_bits"))
+    return docs.select("doc_id", "text").join(F.broadcast(digest), (row == F.col("_row")) & (F.col("_bits").bitwiseAND(bit) != 0)).select("doc_id", "text")
+
+
 def whole_sets(docs: DataFrame, words: int) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -260,7 +275,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, alike: int = ALIKE) ->
     probed = F.least("n", F.floor(may_lack * 1.5) + 1)
     # A set that shares too few of its lowest shingles with all others together is like none of them.
     candidates = sets.where(F.col("sure") + F.coalesce("hits", F.lit(0)) >= probed - may_lack).select(F.col("id").alias("doc_id"))
-    whole = materialize(whole_sets(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), words), "shingles")
+    whole = whole_sets(likely(docs, candidates), words)
+    whole = materialize(whole.join(candidates.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "shingles")
     groups = components(_linked(whole, alike))
     named = sets.join(groups, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return profile.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
