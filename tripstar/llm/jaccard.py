@@ -218,9 +218,11 @@ def _linked(sets: DataFrame, alike: int) -> DataFrame:
     may_lack: Column = F.col("n") - F.ceil(F.col("n") * alike / 100)
     shingles = sets.select("id", "n", F.explode("shingles").alias("shingle"))
     known = shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    ordered = shingles.join(known, "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("path"))
+    # Rarest first, by powers of two: one number holds a shingle's 52 bits and, above them, how often it occurs.
+    ranked = F.shiftleft(F.floor(F.log2("df")), 52) + F.col("shingle")
+    ordered = shingles.join(known.select("shingle", ranked.alias("ranked")), "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list("ranked")).alias("path"))
     # Shingles of one set only come first in the order; they can't be shared, so paths start after them.
-    paths = ordered.select("id", "n", F.col("path.shingle").alias("path")).where(F.size("path") >= F.col("n") - may_lack)
+    paths = ordered.where(F.size("path") >= F.col("n") - may_lack)
     paths = materialize(paths, "paths")
     alone = F.col("n") - F.size("path")
     starts = paths.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("path", F.lit(1), (may_lack - alone + 1).cast("int"))).alias("at", "shingle"))
