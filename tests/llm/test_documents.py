@@ -128,6 +128,28 @@ def test_repeated_substrings(docs, texts):
         assert tuple(found[d]) == (d, len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept)
 
 
+def test_substrings_of_a_common_passage_meet_in_small_groups(spark, monkeypatch):
+    draw = random.Random(8)
+    noise = lambda: "".join(draw.choices(string.ascii_lowercase, k=300))
+    passage = noise()
+    # Made-up texts: one passage, each time with new surroundings.
+    rows = [(i, noise() + passage + noise()) for i in range(200)]
+    largest = []
+    deal = type(spark.range(0)).repartition
+
+    def watched(df, *by):
+        largest.append(df.groupBy(*by).count().agg({"count": "max"}).first()[0])
+        return deal(df, *by)
+
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    monkeypatch.setattr(type(table), "repartition", watched)
+    found = by_doc(substrings.remove_repeats(table))
+    seen = Counter(t[i : i + 200] for _, t in rows for i in range(len(t) - 199))
+    for d, t in rows:
+        assert found[d].n_removed == sum(covered(len(t), [i for i in range(len(t) - 199) if seen[t[i : i + 200]] > 1], 200)) >= 300
+    assert largest and max(largest) <= 20
+
+
 def test_mix_meets_targets(docs, texts):
     found = by_doc(mixing.mix(docs))
     assert {d: r["size"] for d, r in found.items()} == {d: len((t or "").encode().split()) for d, t in texts.items()}
