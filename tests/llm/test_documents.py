@@ -239,6 +239,19 @@ def test_fingerprint_bands_find_near_copies(docs, texts):
     assert all(exact_groups[d].component_id == exact_groups[g].component_id for d, g in near.items())
 
 
+def test_fingerprint_bands_find_near_copies_behind_other_documents(spark):
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    # Made-up texts: each shares a long part with the two near copies, but too little to be one.
+    for i in range(300):
+        lost = draw.sample(range(12), 3)
+        rows.append((i, " ".join(f"own{i}x{k}" if k // 25 in lost else w for k, w in enumerate(base))))
+    rows += [(1000, " ".join(base)), (1001, " ".join([*base[:150], "edited", *base[151:]]))]
+    near = {r.doc_id: r.group_id for r in fingerprints.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert near.get(1000) == near.get(1001) == 1000
+
+
 @pytest.mark.parametrize(
     ("url", "host", "path", "rule", "verdict"),
     [

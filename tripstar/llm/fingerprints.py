@@ -124,8 +124,9 @@ def near_duplicates(docs: DataFrame, alike: int = jaccard.ALIKE) -> DataFrame:
 
     Fingerprints that agree in a whole band meet; in each band the smallest
     ``doc_id`` is compared with the others by exact Jaccard similarity, so a group of
-    copies costs one comparison for each of its members and band. Pairs that agree
-    in no band are missed, as are those that only a third document would link.
+    copies costs one comparison for each of its members and band. Where that leaves
+    documents that met in different groups, all that met there go through the exact
+    join. Only pairs that agree in no band can be missed.
     """
 
     @F.arrow_udf("array<binary>")
@@ -139,5 +140,12 @@ def near_duplicates(docs: DataFrame, alike: int = jaccard.ALIKE) -> DataFrame:
     pairs = materialize(keys.join(leads, ["band", "key"]).where("a != b").select("a", "b").distinct(), "pairs")
     met = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = jaccard.whole_sets(lowered.join(met, "doc_id", "left_semi"), WORDS).withColumnRenamed("shingles", "path")
-    links = jaccard.compare(pairs, materialize(sets, "sets"), alike)
+    links = materialize(jaccard.compare(pairs, materialize(sets, "sets"), alike).select("a", "b"), "links")
+    group = F.coalesce("component", "b")
+    member = keys.join(leads, ["band", "key"]).join(jaccard.components(links), F.col("b") == F.col("node"), "left").select("band", "key", "b", group.alias("group"))
+    member = materialize(member, "members")
+    apart = member.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    unsettled = member.join(apart, ["band", "key"], "left_semi").select(F.col("b").alias("doc_id")).distinct()
+    exact = jaccard.near_duplicates(lowered.join(unsettled, "doc_id", "left_semi"), WORDS, alike).where("component_id != doc_id")
+    links = links.union(exact.select("component_id", "doc_id"))
     return jaccard.components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group_id"))
