@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripstar.llm import exact, jaccard, mixing, packing, passages, quality, substrings, urls
+from tripstar.llm import divergence, exact, jaccard, mixing, nearest, packing, passages, quality, substrings, urls, vector_codes
 from tripstar.llm import fingerprints as minhash
-from tripstar.sources.tables import read_table
+from tripstar.sources.tables import materialize, read_table
 
 
 def exact_duplicates(spark: SparkSession, data: str) -> DataFrame:
@@ -53,3 +56,26 @@ def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data: str) -> DataFrame:
     """How many bytes of each document lie in long strings that occur elsewhere, and a digest of the rest."""
     return substrings.remove_repeats(read_table(spark, data, "documents")).drop("kept")
+
+
+def source_divergence(spark: SparkSession, data: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that stand out in each."""
+    return divergence.audit(read_table(spark, data, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """Each vector's code with its error, the errors of its label together, and a digest of the codebooks."""
+    vectors = read_table(spark, data, "embeddings")
+    codebooks = vector_codes.fit(vectors)
+    coded = materialize(vector_codes.encode(vectors, codebooks), "codes")
+    # Stored, so that Spark knows its size and can split a label with many vectors.
+    labels = materialize(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The five vectors most like every fiftieth one, by inner product."""
+    return nearest.search(read_table(spark, data, "embeddings"), F.col("vec_id") % 50 == 0)
