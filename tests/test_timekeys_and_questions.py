@@ -70,7 +70,8 @@ def test_percentiles_interpolate(spark):
     assert got[0].p50_duration_seconds == 25.0
     assert abs(got[0].p90_duration_seconds - 79.0) < 1e-9
     approx = questions.approx_duration_percentiles_by_zone(fact, zones).collect()
-    assert approx[0].p50_duration_seconds == 25.0
+    assert 20.0 <= approx[0].p50_duration_seconds <= 30.0
+    assert 30.0 <= approx[0].p90_duration_seconds <= 100.0
 
 
 def test_tip_percentage_is_null_when_fares_sum_to_zero(spark):

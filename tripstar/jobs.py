@@ -478,28 +478,70 @@ def resume_interrupted_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_fact_months(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse from Bronze, reload a month, and rebuild only its pickup months."""
+    """Build the warehouse from Bronze, reload a month, and rebuild only the fact's months that it touches."""
     base = work_dir(spark, "refresh")
     paths = {s: f"{base}/bronze/{s}" for s in ("yellow", "green")}
     for s in paths:
         _ingest(spark, root, s, paths[s])
-    stored = {s: bronze.read_bronze(spark, p) for s, p in paths.items()}
-    wh = warehouse.build_warehouse(
-        spark, stored["yellow"], stored["green"], raw_zones(spark, root), f"{base}/warehouse", run_checks=False
-    )
-    months = [(RELOAD_YEAR, RELOAD_MONTH)]
-    before = warehouse.pickup_months(stored[RELOAD_SERVICE], RELOAD_SERVICE, months)
+    stored = {s: bronze.read_bronze(spark, p, s) for s, p in paths.items()}
+    wh = warehouse.build_warehouse(spark, stored["yellow"], stored["green"], raw_zones(spark, root), f"{base}/warehouse", run_checks=False)
     records = read_table(spark, root, f"{RELOAD_SERVICE}_trips")
     bronze.reload_month(
         spark, records, listing(spark, root), RELOAD_SERVICE, RELOAD_YEAR, RELOAD_MONTH, paths[RELOAD_SERVICE],
         RERUN_ID, _ts(REINGEST_TS)
     ).collect()
-    stored = {s: bronze.read_bronze(spark, p) for s, p in paths.items()}
-    after = warehouse.pickup_months(stored[RELOAD_SERVICE], RELOAD_SERVICE, months)
-    refreshed = warehouse.refresh_fact_months(
-        spark, wh, stored["yellow"], stored["green"], sorted(set(before) | set(after)), f"{base}/warehouse-2"
-    )
-    return refreshed.table("fct_trips")
+    stored = {s: bronze.read_bronze(spark, p, s) for s, p in paths.items()}
+    return warehouse.refresh_warehouse(wh, stored, {RELOAD_SERVICE: [RELOAD_YEAR * 100 + RELOAD_MONTH]}).table("fct_trips")
+
+
+def _yellow_issues(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The original yellow files, and those issued again in two schemas."""
+    again = [read_table(spark, root, f"yellow_reissued_{kind}") for kind in ("int", "double")]
+    return [raw_yellow(spark, root), landing.stacked(again, schemas.YELLOW_RAW)]
+
+
+def load_landing_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze after loading all yellow monthly files, of each month its latest issue."""
+    base = work_dir(spark, "bronze")
+    bronze.load_issues(spark, _yellow_issues(spark, root), "yellow", f"{base}/yellow", f"{base}/status")
+    return bronze.read_bronze(spark, f"{base}/yellow", "yellow").select(*[c for c in _bronze_columns("yellow") if c != "source_bytes"])
+
+
+def reissue_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, what the yellow files that were issued again change against the original ones."""
+    return reports.reissue_changes(raw_yellow(spark, root), [read_table(spark, root, f"yellow_reissued_{kind}") for kind in ("int", "double")])
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, take in the yellow files that were issued again, and report what changed in each model."""
+    base = work_dir(spark, "refresh")
+    old = warehouse.build_warehouse(spark, raw_yellow(spark, root), raw_green(spark, root), raw_zones(spark, root), f"{base}/warehouse")
+    issues = _yellow_issues(spark, root)
+    bronze.load_issues(spark, issues, "yellow", f"{base}/yellow", f"{base}/status")
+    changed = [r.m for r in issues[1].select(warehouse.file_month(issues[1]).alias("m")).distinct().collect() if r.m]  # one row a month
+    stored = {"yellow": bronze.read_bronze(spark, f"{base}/yellow", "yellow"), "green": raw_green(spark, root)}
+    return warehouse.version_changes(old, warehouse.refresh_warehouse(old, stored, {"yellow": changed}))
+
+
+def quarantine_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table of raw trips that cleaning rejects, each with every rule that it breaks."""
+    return materialize(reports.quarantine(models(spark, root).raw_by_service), "quarantine")
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each of the fact's keys finds its dimension member, with the trips for which it does not."""
+    m = models(spark, root)
+    codes = materialize(dimensions.observed_codes(m.unified), "codes")
+    hours = materialize(dimensions.observed_hours(m.unified), "hours")
+    found = {n: getattr(dimensions, n)(hours if n in ("dim_date", "dim_time") else codes) for n in warehouse.OBSERVED}
+    return quality.check_relationships(m.unified, facts.references(), found | {"dim_zones": m.dim_zones})
+
+
+def answer_from_stored_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every question answered from a warehouse that was stored and opened anew, as row counts and control totals."""
+    wh = warehouse.open_warehouse(spark, _build(spark, root).root)
+    answers = questions.all_answers(*(wh.table(n) for n in ("fct_trips", "dim_date", "dim_time", "dim_zones")))
+    return questions.control_totals(answers)
 
 
 def month_manifest(spark: SparkSession, root: str) -> DataFrame:

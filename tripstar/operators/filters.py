@@ -133,6 +133,18 @@ def first_failed_rule(raw: DataFrame, rules: ServiceRules) -> Column:
     return F.expr(f"CASE {cases} ELSE 'kept' END")
 
 
+def broken_rules(raw: DataFrame, rules: ServiceRules) -> Column:
+    """Every rule that a row breaks, as ``column:rule`` in character order; NULL breaks all rules of its column."""
+    floating = floating_columns(raw)
+    window = lambda c: time_window_sql(c, c, rules.window_start, rules.window_end, rules.window_start_inclusive)
+    tests = {f"{c}:required": required_sql([c]) for c in rules.required}
+    tests |= {f"{c}:non_negative": non_negative_sql([c], floating) for c in rules.non_negative}
+    tests |= {f"{c}:upper_bound": upper_bound_sql([(c, cap)], floating) for c, cap in rules.upper_bounds}
+    tests |= {f"{c}:time_window": window(c) for c in (rules.pickup, rules.dropoff)}
+    broken = ", ".join(f"CASE WHEN NOT coalesce({tests[name]}, false) THEN '{name}' END" for name in sorted(tests))
+    return F.expr(f"array_compact(array({broken}))")
+
+
 def positive_measures(fact: DataFrame, require_distance: bool = True) -> DataFrame:
     """Fact rows with positive duration (and positive distance unless told otherwise)."""
     pred = F.col("trip_duration_seconds") > 0

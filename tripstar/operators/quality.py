@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tripstar.rules import Check
 
+#: A key of the trips: its name, the Silver value that it stands for, and its dimension's name and key column.
+Reference = tuple[str, Column, str, str]
+
 
 def parse_bound(value: str) -> Column:
     """A wall-clock bound as a ``timestamp_ntz`` literal. A malformed bound raises,
@@ -103,6 +106,27 @@ def quality_report(df: DataFrame, checks: list[Check]) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
+def failure_counts(df: DataFrame, checks: list[Check], *by: str) -> DataFrame:
+    """Failures of each declared check for each value of ``by``, to be added up by ``merged_report``.
+
+    All are counted in one pass. Checks on a column that the model lacks are left out.
+    """
+    live = present(df, checks)
+    counts = df.groupBy(*by).agg(*[F.count_if(violation(ch)).alias(f"_c{i}") for i, ch in enumerate(live)])
+    entries = [F.struct(F.lit(ch.kind).alias("check"), F.lit(ch.column).alias("column_name"), F.col(f"_c{i}").alias("failures")) for i, ch in enumerate(live)]
+    return counts.select(*by, F.inline(F.array(*entries)))
+
+
+def merged_report(counts: DataFrame, checks: list[Check]) -> DataFrame:
+    """``quality_report`` of a model whose failures were counted in parts."""
+    declared = [(i, ch.kind, ch.column, ch.severity) for i, ch in enumerate(checks)]
+    declared = counts.sparkSession.createDataFrame(declared, "at int, check string, column_name string, severity string")
+    sums = counts.groupBy("check", "column_name").agg(F.sum("failures").alias("failures"))
+    rows = declared.join(sums, ["check", "column_name"], "left").withColumn("failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
+    status = F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "error", "fail").otherwise("warn")
+    return rows.orderBy("at").select("check", "column_name", "severity", "failures", status.alias("status"))
+
+
 def check_not_empty(counts: DataFrame) -> DataFrame:
     """Given (model, row_count), add status 'pass' when the model has a row, else 'fail'."""
     return counts.select(
@@ -138,3 +162,25 @@ def check_unique(df: DataFrame, key: str) -> DataFrame:
         .filter(F.col("row_count") > 1)
         .select(key, "row_count", (F.col("_versions") == 1).alias("identical"))
     )
+
+
+def check_relationships(trips: DataFrame, references: list[Reference], dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Per fact key: trips whose value is in the dimension, is NULL, or is an orphan that the dimension lacks.
+
+    NULL matches nothing, even where the dimension has a NULL member. All keys are checked in one
+    pass: trips are counted by key and value first, and only those counts meet the dimensions.
+    """
+    text = "string"
+    values = F.inline(F.array(*[F.struct(F.lit(key).alias("fact_key"), value.cast(text).alias("value")) for key, value, _, _ in references]))
+    counts = trips.select(values).groupBy("fact_key", "value").agg(F.count("*").alias("n"))
+    members = None
+    for key, _, dimension, column in references:
+        found = dimensions[dimension].select(F.lit(key).alias("fact_key"), F.col(column).cast(text).alias("value"))
+        members = found if members is None else members.unionByName(found)
+    members = members.where("value IS NOT NULL").distinct().withColumn("known", F.lit(True))
+    names = trips.sparkSession.createDataFrame([(key, dimension) for key, _, dimension, _ in references], "fact_key string, dimension string")
+    kind = F.when(F.col("value").isNull(), "null").when(F.col("known"), "matched").otherwise("orphan")
+    judged = counts.join(members, ["fact_key", "value"], "left").select("fact_key", "n", kind.alias("kind"))
+    total = lambda k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(f"{k}_trips")
+    sums = names.join(judged, "fact_key", "left").groupBy("fact_key", "dimension").agg(total("matched"), total("null"), total("orphan"))
+    return sums.withColumn("status", F.when(F.col("orphan_trips") > 0, "fail").otherwise("pass"))

@@ -95,15 +95,18 @@ def dim_service_type(unified: DataFrame) -> DataFrame:
     return unified.select(F.col("service_type").alias("service_type_sk")).distinct()
 
 
-def observed_codes(unified: DataFrame) -> DataFrame:
-    """The distinct combinations of codes and labels: all that the code dimensions need of the trips."""
+def observed_codes(unified: DataFrame, *by: str) -> DataFrame:
+    """The distinct combinations of codes and labels: all that the code dimensions need of the trips.
+
+    With ``by``, those of each value of other columns.
+    """
     return unified.select(
         "vendor_id", "vendor_description", "rate_code_id", "rate_code_description", "payment_type_id",
-        "payment_type_description", "trip_type", "trip_type_description", "service_type",
+        "payment_type_description", "trip_type", "trip_type_description", "service_type", *by,
     ).distinct()
 
 
-def observed_hours(unified: DataFrame) -> DataFrame:
+def observed_hours(unified: DataFrame, *by: str) -> DataFrame:
     """The distinct full hours in which trips start and end: all that dim_date and dim_time need of the trips."""
     hour = lambda c: F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0)).alias(c)
-    return unified.select(hour("pickup_datetime_utc"), hour("dropoff_datetime_utc")).distinct()
+    return unified.select(hour("pickup_datetime_utc"), hour("dropoff_datetime_utc"), *by).distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripstar import schemas
 from tripstar.functions import timekeys as tk
-from tripstar.operators import joins
+from tripstar.operators import joins, quality
 
 
 def _pickup():
@@ -76,6 +76,24 @@ def fct_trips(unified: DataFrame, dim_zones: DataFrame) -> DataFrame:
     return zone_keys(keyed, dim_zones).select(*schemas.FACT_COLUMNS)
 
 
+def references() -> list[quality.Reference]:
+    """What each of the fact's keys stands for in a Silver trip, and where the dimensions hold it."""
+    day = lambda ts: tk.date_sk(tk.calendar_day(ts))
+    return [
+        ("pickup_date_sk", day(_pickup()), "dim_date", "date_sk"),
+        ("dropoff_date_sk", day(_dropoff()), "dim_date", "date_sk"),
+        ("pickup_time_sk", tk.hour_of_day(_pickup()), "dim_time", "time_sk"),
+        ("dropoff_time_sk", tk.hour_of_day(_dropoff()), "dim_time", "time_sk"),
+        ("pu_zone_sk", F.col("pu_location_id"), "dim_zones", "zone_sk"),
+        ("do_zone_sk", F.col("do_location_id"), "dim_zones", "zone_sk"),
+        ("vendor_sk", F.col("vendor_id"), "dim_vendor", "vendor_sk"),
+        ("rate_code_sk", F.col("rate_code_id"), "dim_rate_code", "rate_code_sk"),
+        ("payment_type_sk", F.col("payment_type_id"), "dim_payment_type", "payment_type_sk"),
+        ("trip_type_sk", F.col("trip_type"), "dim_trip_type", "trip_type_sk"),
+        ("service_type_sk", F.col("service_type"), "dim_service_type", "service_type_sk"),
+    ]
+
+
 def lookup_date_keys(unified: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Date keys through dim_date, joined on the calendar day of each end.
 

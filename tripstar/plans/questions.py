@@ -8,6 +8,8 @@ hot pickup zone costs one row per task in the shuffle, not one per trip.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -241,3 +243,26 @@ def date_zone_slice(fact: DataFrame, first_date_sk: int, last_date_sk: int, zone
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
         .orderBy("pickup_date_sk", "pu_zone_sk")
     )
+
+
+def all_answers(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_zones: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    """Every question's answer by name, with the column that its control total adds up."""
+    demand = demand_by_weekday_hour(fact, dim_date, dim_time)
+    return {
+        "top_routes_by_month": (top_routes_by_month(fact, dim_date, dim_zones), "total_trips"),
+        "top_zones_by_month": (top_zones_by_month(fact, dim_date, dim_zones), "total_trips"),
+        "revenue_by_borough_month": (revenue_by_borough_month(fact, dim_date, dim_zones), "total_revenue"),
+        "speed_by_borough_hour": (speed_by_borough_hour(fact, dim_zones, dim_time), "avg_mph"),
+        "duration_percentiles_by_zone": (duration_percentiles_by_zone(fact, dim_zones), "p90_duration_seconds"),
+        "demand_by_weekday_hour": (demand, "total_trips"),
+        "peak_hours": (peak_hours(demand), "total_trips"),
+    }
+
+
+def control_totals(answers: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per question: the number of rows of its answer and the sum of its control column."""
+    parts = [
+        df.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias("control_total")).select(F.lit(name).alias("question"), "*")
+        for name, (df, column) in answers.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

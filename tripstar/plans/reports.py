@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar import rules as R
 from tripstar.operators import filters
@@ -157,3 +160,62 @@ def total_mismatch_report(raw_by_service: dict[str, DataFrame], tolerance: str =
         F.count_if(off).cast("bigint").alias("mismatched_rows"),
         F.max(gap).alias("max_gap"),
     )
+
+
+def quarantine(raw_by_service: dict[str, DataFrame]) -> DataFrame:
+    """Every raw trip that cleaning rejects, with all the rules that it breaks."""
+    parts = []
+    for service, raw in raw_by_service.items():
+        rules = R.SERVICES[service]
+        rows = raw.select(
+            F.lit(service).alias("service"), "source_file", "VendorID", F.col(rules.pickup).alias("pickup_datetime"), F.col(rules.dropoff).alias("dropoff_datetime"),
+            "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "total_amount", filters.broken_rules(raw, rules).alias("failed_rules"),
+        )
+        parts.append(rows.where(F.size("failed_rules") > 0))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _comparable(df: DataFrame, columns: list[str], numbers: set[str]) -> list:
+    """``columns`` in lower case, so that equal values are equal: numbers as doubles where types differ, NaN as NULL."""
+    found = {f.name.lower(): f for f in df.schema.fields}
+    out = []
+    for c in columns:
+        value = F.col(found[c].name)
+        if c in numbers:
+            value = value.cast("double")
+        if c in numbers or isinstance(found[c].dataType, (T.DoubleType, T.FloatType)):
+            value = F.nanvl(value, F.lit(None).cast("double"))
+        out.append(value.alias(c))
+    return out
+
+
+def reissue_changes(original: DataFrame, reissued: list[DataFrame]) -> DataFrame:
+    """Per month that was issued again: records kept, withdrawn and added, and the change of revenue.
+
+    Each table of ``reissued`` is compared with ``original`` in the columns that both have, whatever
+    their letter case. Numbers compare by value; NULL and NaN are one value. A record that
+    occurs a times before and b times after is kept min(a, b) times. Records are grouped as a whole,
+    which spreads a month with many of them.
+    """
+    parts = []
+    for again in reissued:
+        kinds = [{f.name.lower(): f.dataType for f in df.schema.fields} for df in (original, again)]
+        columns = [c for c in kinds[0] if c in kinds[1] and c != "source_file"]
+        numbers = {c for c in columns if kinds[0][c] != kinds[1][c]}
+        _, *month = landing.file_month("source_file")
+        months = [tuple(r) for r in again.select(*month).distinct().collect() if r[0]]  # one row a month
+        wanted = F.coalesce(month[0] * 100 + month[1], F.lit(0)).isin([y * 100 + m for y, m in months])
+        total = F.coalesce(F.nanvl("total_amount", F.lit(None)).cast("decimal(18,2)"), F.lit(0)).alias("_total")
+        side = lambda df, sign: df.where(wanted).select(*month, *_comparable(df, columns, numbers), total, F.lit(sign).alias("_sign"))
+        rows = side(original, -1).unionByName(side(again, 1))
+        before, after = (F.count_if(F.col("_sign") == sign) for sign in (-1, 1))
+        parts.append(
+            rows.groupBy("source_year", "source_month", *columns).agg(
+                F.least(before, after).alias("unchanged_rows"),
+                F.greatest(before - after, F.lit(0)).alias("withdrawn_rows"),
+                F.greatest(after - before, F.lit(0)).alias("added_rows"),
+                F.sum(F.col("_total") * F.col("_sign")).alias("revenue_change"),
+            ).select("source_year", "source_month", "unchanged_rows", "withdrawn_rows", "added_rows", "revenue_change")
+        )
+    counts = [F.sum(c).cast("bigint").alias(c) for c in ("unchanged_rows", "withdrawn_rows", "added_rows")]
+    return reduce(DataFrame.unionByName, parts).groupBy("source_year", "source_month").agg(*counts, F.sum("revenue_change").cast("decimal(28,2)").alias("revenue_change"))

@@ -20,7 +20,7 @@ def stg_zones(raw_zones: DataFrame) -> DataFrame:
     )
 
 
-def typed_trips(kept: DataFrame, rules: R.ServiceRules) -> DataFrame:
+def typed_trips(kept: DataFrame, rules: R.ServiceRules, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw columns cast and renamed to Silver names, with their labels.
 
     Amounts use ``try_cast`` so that one absurd value becomes NULL instead of
@@ -60,22 +60,24 @@ def typed_trips(kept: DataFrame, rules: R.ServiceRules) -> DataFrame:
         f"try_cast(congestion_surcharge AS {money}) AS congestion_surcharge",
         "try_cast(PULocationID AS INT) AS pu_location_id",
         "try_cast(DOLocationID AS INT) AS do_location_id",
+        *keep,
     )
 
 
 def stage_service(raw: DataFrame, zones: DataFrame, rules: R.ServiceRules,
-                  lookup: DataFrame | None = None) -> DataFrame:
+                  lookup: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean, type, decode and enrich one service's raw trips into the 28 Silver columns.
 
     ``zones`` is the stg_zones output (or pass its ``joins.zone_lookup`` as
     ``lookup`` to share one lookup between services). The rule predicate is
     applied to raw values before any cast, so it reaches the Parquet scan.
+    ``keep`` names raw columns to carry along.
     """
     kept = filters.clean(raw, rules)
-    typed = typed_trips(kept, rules)
+    typed = typed_trips(kept, rules, keep)
     lookup = joins.zone_lookup(zones) if lookup is None else lookup
     enriched = joins.attach_zone_names(typed, lookup, "pu_location_id", "do_location_id")
-    return enriched.select(*schemas.SILVER_COLUMNS)
+    return enriched.select(*schemas.SILVER_COLUMNS, *keep)
 
 
 def stg_yellow(raw_yellow: DataFrame, zones: DataFrame, lookup: DataFrame | None = None) -> DataFrame:

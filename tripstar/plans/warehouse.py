@@ -1,8 +1,13 @@
-"""Storing the models: the full Bronze-to-Gold build, the clustered fact,
-pruning measurements, partial fact refreshes and CSV export.
+"""Storing the models in versions: the full Bronze-to-Gold build, refreshes of what
+changed, the clustered fact, pruning measurements and CSV export.
+
+A build or refresh writes new folders only. The catalog, written last as one file, says for each
+version which folders hold a model and which of their rows still count. A reader therefore sees
+one version whole, and earlier versions stay readable.
 
 Silver is written once and every Gold model reads it back, so the cleaning
-plan never runs twice. The fact is partitioned by pickup month and range
+plan never runs twice. It is stored by service and file month, the grain at which files are
+issued again. The fact is partitioned by pickup month and range
 partitioned on (pickup_date_sk, pu_zone_sk) before the write: every task
 writes a narrow, sorted slice of one month, which gives tight min/max
 statistics per file and row group for date-and-zone filters to skip on, and
@@ -11,17 +16,22 @@ no task ever holds a whole month.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar import rules as R
 from tripstar import schemas
 from tripstar.operators import joins, quality
 from tripstar.plans import dimensions as D
 from tripstar.plans import facts, staging
+from tripstar.sources import landing
 
 MODELS = [
     "stg_zones",
@@ -49,56 +59,80 @@ CLUSTER_KEYS = ["pickup_date_sk", "pu_zone_sk"]
 # Silver models stored as the service partitions of the unified table.
 SERVICE_VIEWS = {"stg_yellow": "yellow", "stg_green": "green"}
 
+#: Schemas of partitioned tables, which have no file to tell it while they have no rows.
+STORED = {
+    "unified_trips": T.StructType([*schemas.SILVER.fields, T.StructField("file_month", T.IntegerType())]),
+    "fct_trips": T.StructType([*schemas.FACT.fields, T.StructField(MONTH_COLUMN, T.IntegerType())]),
+}
+
+
+class Part(NamedTuple):
+    """A stored folder, and the SQL condition for those of its rows that count."""
+
+    path: str
+    rows: str = "true"
+
 
 @dataclass
 class Warehouse:
-    """Where each stored model lives, and views over them.
+    """One version of the stored models, and views over them.
 
-    Silver is stored once, as ``unified_trips`` partitioned by service; the
-    per-service Silver models are views over one partition each.
+    Silver is stored once, as ``unified_trips`` partitioned by service and file month; the
+    per-service Silver models are views over one service each.
     """
 
     spark: SparkSession
     root: str
-    paths: dict[str, str] = field(default_factory=dict)
-    #: Pickup months (yyyymm) that a refresh found without trips; their stored rows are out of date.
-    emptied: list[int] = field(default_factory=list)
+    version: int = 0
+    parts: dict[str, list[Part]] = field(default_factory=dict)
+    #: Tables read so far; each costs a listing of all its folders.
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def save(self) -> None:
-        """Note under ``root`` where every model lives, for ``open_warehouse``."""
-        rows = [(name, path, self.emptied) for name, path in self.paths.items()]
-        _write(self.spark.createDataFrame(rows, "model string, path string, emptied array<int>").coalesce(1), f"{self.root}/catalog")
+        """Publish this version: one file added to the catalog, so it is there whole or not at all."""
+        rows = [(self.version, name, n, *part) for name, parts in self.parts.items() for n, part in enumerate(parts)]
+        table = self.spark.createDataFrame(rows, "version int, model string, part int, path string, rows string")
+        table.coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
     def register(self) -> None:
         """Make every model a view of the session under its own name, for SQL."""
         for name in MODELS:
             self.table(name).createOrReplaceTempView(name)
 
+    def stored(self, name: str) -> DataFrame:
+        """A stored table with its partition columns, for filters that should skip whole folders."""
+        for part in self.parts[name]:
+            if part.path not in self._read:
+                reader = self.spark.read.schema(STORED[name]) if name in STORED else self.spark.read
+                self._read[part.path] = reader.parquet(part.path)
+        return reduce(DataFrame.unionByName, [self._read[p.path].where(p.rows) for p in self.parts[name]])
+
     def stored_fact(self) -> DataFrame:
-        """The stored fact with its ``pickup_month`` partition column, for filters
-        that should skip whole months."""
-        fact = self.spark.read.parquet(self.paths["fct_trips"])
-        return fact.filter(~F.coalesce(F.col(MONTH_COLUMN).isin(self.emptied), F.lit(False))) if self.emptied else fact
+        """The stored fact with its ``pickup_month`` partition column."""
+        return self.stored("fct_trips")
 
     def table(self, name: str) -> DataFrame:
         if name in SERVICE_VIEWS:
-            unified = self.table("unified_trips")
-            return unified.filter(F.col("service_type") == SERVICE_VIEWS[name])
-        if name == "fct_trips":
-            return self.stored_fact().select(*schemas.FACT_COLUMNS)
-        df = self.spark.read.parquet(self.paths[name])
-        if name == "unified_trips":
-            return df.select(*schemas.SILVER_COLUMNS)
-        return df
+            return self.table("unified_trips").filter(F.col("service_type") == SERVICE_VIEWS[name])
+        df = self.stored(name)
+        return df.select(*STORED[name].names[:-1]) if name in STORED else df
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, root: str, version: int | None = None) -> Warehouse:
     """A warehouse stored earlier under ``root``, its models registered by name.
 
-    A build or refresh that did not finish has no catalog and can't be opened.
+    Opens the latest version unless told otherwise. A build or refresh that did not finish is in
+    no catalog and can't be opened.
     """
-    rows = spark.read.parquet(f"{root}/catalog").collect()  # one row per model
-    wh = Warehouse(spark, root, {r.model: r.path for r in rows}, list(rows[0].emptied))
+    catalog = spark.read.parquet(f"{root}/catalog")
+    if version is None:
+        version = catalog.agg(F.max("version")).first()[0]
+    parts: dict[str, list[Part]] = {}
+    for r in catalog.where(F.col("version") == version).orderBy("part").collect():  # a few rows for each model
+        parts.setdefault(r.model, []).append(Part(r.path, r.rows))
+    if not parts:
+        raise ValueError(f"no version {version} under {root}")
+    wh = Warehouse(spark, root, version, parts)
     wh.register()
     return wh
 
@@ -108,16 +142,15 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.parquet(path)
 
 
-def _write_by_service(df: DataFrame, path: str) -> None:
-    df.write.partitionBy("service_type").parquet(path)
+def _write_silver(df: DataFrame, path: str) -> None:
+    df.write.partitionBy("service_type", "file_month").parquet(path)
 
 
 def with_pickup_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH_COLUMN, (F.col("pickup_date_sk") / 100).cast("int"))
 
 
-def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = None,
-                         dynamic: bool = False) -> None:
+def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write the fact partitioned by pickup month, each file sorted by date then zone.
 
     Rows are range partitioned on (pickup_date_sk, pu_zone_sk), so each write
@@ -126,8 +159,7 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
     group of identical trips, is split over several tasks instead of landing
     in one. ``partitions`` fixes the number of ranges; by default it is the
     session's shuffle partition count, which adaptive execution coalesces when
-    ranges are small. ``path`` must be new, unless ``dynamic`` replaces the pickup
-    months present in ``fact`` and leaves the others.
+    ranges are small. ``path`` must be new.
     """
     keyed = with_pickup_month(fact).withColumn("_pos", F.monotonically_increasing_id())
     range_keys = [*CLUSTER_KEYS, "_pos"]
@@ -137,10 +169,7 @@ def write_clustered_fact(fact: DataFrame, path: str, partitions: int | None = No
         else keyed.repartitionByRange(*range_keys)
     )
     laid = ranged.sortWithinPartitions(MONTH_COLUMN, *CLUSTER_KEYS).drop("_pos")
-    writer = laid.write.partitionBy(MONTH_COLUMN)
-    if dynamic:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    laid.write.partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def _write_together(items: list[tuple[DataFrame, str]], threads: int) -> None:
@@ -155,75 +184,167 @@ def _write_together(items: list[tuple[DataFrame, str]], threads: int) -> None:
             f.result()
 
 
+def file_month(raw: DataFrame) -> Column:
+    """The month (yyyymm) of the file that a raw row came in; 0 where none is named."""
+    if "source_year" in raw.columns:
+        year, month = F.col("source_year"), F.col("source_month")
+    elif "source_file" in raw.columns:
+        _, year, month = landing.file_month("source_file")
+    else:
+        return F.lit(0)
+    return F.coalesce(year * 100 + month, F.lit(0)).cast("int")
+
+
+def of_months(raw: DataFrame, months: Iterable[int]) -> DataFrame:
+    """Raw rows of some file months; on Bronze, only their folders are read."""
+    months = sorted(months)
+    if "source_year" not in raw.columns:
+        return raw.where(file_month(raw).isin(months))
+    wanted = [(F.col("source_year") == m // 100) & (F.col("source_month") == m % 100) for m in months]
+    return raw.where(reduce(Column.__or__, wanted, F.lit(False)))
+
+
+def _silver(raw: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Both services' Silver rows with the month of their file."""
+    lookup = joins.zone_lookup(zones)
+    parts = [staging.stage_service(df.withColumn("file_month", file_month(df)), zones, R.SERVICES[s], lookup, keep=("file_month",)) for s, df in raw.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _store(wh: Warehouse, silver: DataFrame, fact_trips: DataFrame | None, run_checks: bool, threads: int) -> None:
+    """Add what Gold needs of new Silver rows to ``wh``, and derive the dimensions and reports anew.
+
+    ``fact_trips`` are the trips of the new fact folder. The observed dimensions come from small
+    tables that hold, for each file month, the codes and hours that its trips show. Quality checks are
+    counted by file month too, so that a report is a sum.
+    """
+    at = f"{wh.root}/v{wh.version}"
+    small = {"observed_codes": D.observed_codes(silver, "file_month"), "observed_hours": D.observed_hours(silver, "service_type", "file_month")}
+    if run_checks:
+        for s in R.SERVICES:
+            mine = silver.where(F.col("service_type") == s)
+            small[f"quality_counts_{s}"] = quality.failure_counts(mine, R.declared_checks(s), "service_type", "file_month")
+    writes = [(_write, df, f"{at}/{name}") for name, df in small.items()]
+    if fact_trips is not None:
+        writes.insert(0, (write_clustered_fact, facts.fct_trips(fact_trips, wh.table("dim_zones")), f"{at}/fct_trips"))
+    _write_together(writes, threads)
+    for _, _, path in writes:
+        wh.parts.setdefault(path.rsplit("/", 1)[1], []).append(Part(path))
+
+    derived = {n: getattr(D, n)(wh.stored("observed_hours" if n in ("dim_date", "dim_time") else "observed_codes")) for n in OBSERVED}
+    if run_checks:
+        derived |= {f"quality_report_{s}": quality.merged_report(wh.stored(f"quality_counts_{s}"), R.declared_checks(s)) for s in R.SERVICES}
+    _write_together([(_write, df, f"{at}/{name}") for name, df in derived.items()], threads)
+    wh.parts |= {name: [Part(f"{at}/{name}")] for name in derived}
+
+
 def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataFrame, raw_zones: DataFrame,
                     root: str, run_checks: bool = True, threads: int = 4) -> Warehouse:
     """Build and store the thirteen models in dependency order under ``root``.
 
     Zones are written first. Silver is written once: both services' cleaned
-    trips go into ``unified_trips``, partitioned by service, in one job whose
-    tasks read both raw tables side by side; ``stg_yellow`` and ``stg_green``
-    are named views over its partitions. The dimensions and the fact are
-    built from the stored Silver, models of the same level concurrently
+    trips go into ``unified_trips``, in one job whose tasks read both raw tables side by side;
+    ``stg_yellow`` and ``stg_green`` are named views over its partitions. The dimensions and the
+    fact are built from the stored Silver, models of the same level concurrently
     (``threads`` jobs at a time). The declared quality checks run on the
-    stored Silver afterwards and their reports are stored beside the models.
+    stored Silver and their reports are stored beside the models.
     ``root`` must not hold a warehouse yet; ``open_warehouse`` opens this one later.
     """
     wh = Warehouse(spark, root)
-    for name in MODELS:
-        if name not in SERVICE_VIEWS:
-            wh.paths[name] = f"{root}/{name}"
-
-    _write(staging.stg_zones(raw_zones), wh.paths["stg_zones"])
+    at = f"{root}/v0"
+    _write(staging.stg_zones(raw_zones), f"{at}/stg_zones")
+    wh.parts["stg_zones"] = [Part(f"{at}/stg_zones")]
     zones = wh.table("stg_zones")
-    lookup = joins.zone_lookup(zones)
-    silver = staging.unified_trips(
-        staging.stg_yellow(raw_yellow, zones, lookup), staging.stg_green(raw_green, zones, lookup)
-    )
-    _write_together(
-        [
-            (_write_by_service, silver, wh.paths["unified_trips"]),
-            (_write, D.dim_zones(zones), wh.paths["dim_zones"]),
-        ],
-        threads,
-    )
-
-    unified = wh.table("unified_trips")
-    builders = {
-        "dim_date": D.dim_date,
-        "dim_time": D.dim_time,
-        "dim_vendor": D.dim_vendor,
-        "dim_rate_code": D.dim_rate_code,
-        "dim_payment_type": D.dim_payment_type,
-        "dim_trip_type": D.dim_trip_type,
-        "dim_service_type": D.dim_service_type,
-    }
-    fact = facts.fct_trips(unified, wh.table("dim_zones"))
-    # Two small tables hold all that the observed dimensions need; one pass over the trips each.
-    small = {"codes": D.observed_codes(unified), "hours": D.observed_hours(unified)}
-    _write_together(
-        [(write_clustered_fact, fact, wh.paths["fct_trips"])]
-        + [(_write, df, f"{root}/observed_{name}") for name, df in small.items()],
-        threads,
-    )
-    codes, hours = (spark.read.parquet(f"{root}/observed_{name}") for name in small)
-    _write_together(
-        [(_write, build(hours if name in ("dim_date", "dim_time") else codes), wh.paths[name]) for name, build in builders.items()],
-        threads,
-    )
-
-    if run_checks:
-        reports = []
-        for service in ("yellow", "green"):
-            name = f"quality_report_{service}"
-            wh.paths[name] = f"{root}/{name}"
-            report = quality.quality_report(wh.table(f"stg_{service}"), R.declared_checks(service))
-            reports.append((_write, report, wh.paths[name]))
-        _write_together(reports, threads)
+    silver = _silver({"yellow": raw_yellow, "green": raw_green}, zones)
+    _write_together([(_write_silver, silver, f"{at}/unified_trips"), (_write, D.dim_zones(zones), f"{at}/dim_zones")], threads)
+    wh.parts |= {name: [Part(f"{at}/{name}")] for name in ("unified_trips", "dim_zones")}
+    _store(wh, wh.stored("unified_trips"), wh.table("unified_trips"), run_checks, threads)
     wh.save()
     wh.register()
     return wh
 
 
+def _pickup_months(trips: DataFrame) -> set[int]:
+    """Months (yyyymm) in which trips start; at most one value for each calendar month."""
+    p = F.col("pickup_datetime_utc")
+    return {r.m for r in trips.select((F.year(p) * 100 + F.month(p)).alias("m")).distinct().collect()}
+
+
+def _picked_up_in(months: set[int]) -> str:
+    """Trips that start in some months, as ranges of time that file statistics can tell."""
+    index = sorted(m // 100 * 12 + m % 100 - 1 for m in months)
+    starts = [i for i in index if i - 1 not in index]
+    ends = [i + 1 for i in index if i + 1 not in index]
+    day = lambda i: f"TIMESTAMP_NTZ '{i // 12:04d}-{i % 12 + 1:02d}-01 00:00:00'"
+    return " OR ".join(f"(pickup_datetime_utc >= {day(a)} AND pickup_datetime_utc < {day(b)})" for a, b in zip(starts, ends)) or "false"
+
+
+def refresh_warehouse(wh: Warehouse, bronze: dict[str, DataFrame], changed: dict[str, Iterable[int]], threads: int = 4) -> Warehouse:
+    """A new version of a stored warehouse after the records of some files changed.
+
+    ``bronze`` has the new Bronze of each service and ``changed`` the months (yyyymm) of the files
+    that were loaded again, added or withdrawn. Only their records are cleaned again. The fact is
+    rebuilt for the pickup months in which a trip of those files starts, before or after, from the
+    stored Silver; all other months stay as they are stored. Dimensions and quality reports are put
+    together from what is known of each file month. Every model then equals one built anew.
+
+    Nothing that is stored is touched: ``wh`` and all earlier versions can still be read. One refresh
+    of a warehouse runs at a time.
+    """
+    changed = {s: sorted({int(m) for m in months}) for s, months in changed.items()}
+    changed = {s: months for s, months in changed.items() if months}
+    if not changed:
+        return wh
+    # Folders never change once they are written, so what was read of them still holds.
+    new = Warehouse(wh.spark, wh.root, wh.version + 1, {name: list(parts) for name, parts in wh.parts.items()}, wh._read)
+    old_rows = " OR ".join(f"(service_type = '{s}' AND file_month IN ({', '.join(map(str, months))}))" for s, months in changed.items())
+    checked = "quality_counts_yellow" in wh.parts
+    for name in ("unified_trips", "observed_codes", "observed_hours", *(f"quality_counts_{s}" for s in R.SERVICES if checked)):
+        new.parts[name] = [Part(p.path, f"{p.rows} AND NOT ({old_rows})") for p in wh.parts[name]]
+
+    path = f"{new.root}/v{new.version}/unified_trips"
+    _write_silver(_silver({s: of_months(bronze[s], months) for s, months in changed.items()}, wh.table("stg_zones")), path)
+    new.parts["unified_trips"].append(Part(path))
+    fresh = Warehouse(wh.spark, wh.root, parts={"unified_trips": [Part(path)]}, _read=wh._read).stored("unified_trips")
+    touched = _pickup_months(fresh.unionByName(wh.stored("unified_trips").where(old_rows)))
+    months = ", ".join(map(str, sorted(touched)))
+    if touched:
+        new.parts["fct_trips"] = [Part(p.path, f"{p.rows} AND {MONTH_COLUMN} NOT IN ({months})") for p in wh.parts["fct_trips"]]
+    _store(new, fresh, new.table("unified_trips").where(_picked_up_in(touched)) if touched else None, checked, threads)
+    new.save()
+    new.register()
+    return new
+
+
+def version_changes(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Per model: ``rows_before``, ``rows_after``, ``rows_removed`` and ``rows_added`` between two versions.
+
+    A row that occurs a times before and b times after counts max(a - b, 0) times as removed and
+    max(b - a, 0) times as added. Rows that both versions read from the same folder are not compared.
+    """
+    out = []
+    for name in MODELS:
+        source = "unified_trips" if name in SERVICE_VIEWS else name
+        old, new = dict(before.parts[source]), dict(after.parts[source])
+        gone = {p: f"({rows}) AND NOT ({new.get(p, 'false')})" for p, rows in old.items() if new.get(p) != rows}
+        come = {p: f"({rows}) AND NOT ({old.get(p, 'false')})" for p, rows in new.items() if old.get(p) != rows}
+        sides = []
+        for sign, parts in ((-1, gone), (1, come)):
+            if parts:
+                side = Warehouse(before.spark, before.root, parts={source: [Part(*p) for p in parts.items()]}, _read=after._read)
+                sides.append(side.table(name).withColumn("_n", F.lit(sign)))
+        for wh, column in ((before, "rows_before"), (after, "rows_after")):
+            out.append(wh.table(name).agg(F.count("*").alias(column)).withColumn("model", F.lit(name)))
+        if sides:
+            moved = reduce(DataFrame.unionByName, sides)
+            moved = moved.groupBy(*moved.columns[:-1]).agg(F.sum("_n").alias("_n"))
+            changes = {"rows_removed": F.greatest(F.lit(0), -F.col("_n")), "rows_added": F.greatest(F.lit(0), F.col("_n"))}
+            out.append(moved.agg(*(F.sum(x).alias(c) for c, x in changes.items())).withColumn("model", F.lit(name)))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), out)
+    columns = ("rows_before", "rows_after", "rows_removed", "rows_added")
+    return rows.groupBy("model").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns))
+
+
 def model_row_counts(wh: Warehouse, names=None) -> DataFrame:
     names = names or MODELS
     return quality.row_counts({n: wh.table(n) for n in names})
@@ -282,57 +403,6 @@ def pruning_report(fact: DataFrame, root: str, first_date_sk: int, last_date_sk:
     )
 
 
-def pickup_months(raw: DataFrame, service: str, source_months) -> list[int]:
-    """Pickup months (yyyymm) of the raw rows of some source months.
-
-    Collected to the driver: at most one value per calendar month.
-    """
-    p = F.col(R.SERVICES[service].pickup)
-    wanted = F.lit(False)
-    for year, month in source_months:
-        wanted = wanted | ((F.col("source_year") == year) & (F.col("source_month") == month))
-    rows = (
-        raw.filter(wanted & p.isNotNull())
-        .select((F.year(p) * 100 + F.month(p)).cast("int").alias("m"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r.m for r in rows)
-
-
-def refresh_fact_months(spark: SparkSession, wh: Warehouse, raw_yellow: DataFrame, raw_green: DataFrame,
-                        months: list[int], new_root: str) -> Warehouse:
-    """Rebuild only the fact's pickup months touched by reloaded source months.
-
-    ``months`` are the pickup months (yyyymm) of the reloaded files' rows,
-    before and after the reload (see ``pickup_months``); the raw tables are the
-    new Bronze. Silver is rebuilt only for trips picked up in those months
-    (late rows from any file included), and their fact partitions are replaced
-    with dynamic overwrite; every other partition is left as it is. Months that no
-    trip is picked up in any more are left out when the fact is read. Every observed
-    dimension gains its new members; existing members never change.
-    """
-    zones = wh.table("stg_zones")
-    p = F.col("pickup_datetime_utc")
-    unified = staging.unified_trips(staging.stg_yellow(raw_yellow, zones), staging.stg_green(raw_green, zones))
-    touched = unified.filter((F.year(p) * 100 + F.month(p)).isin([int(m) for m in months]))
-    fresh = facts.fct_trips(touched, wh.table("dim_zones"))
-    write_clustered_fact(fresh, wh.paths["fct_trips"], dynamic=True)
-    filled = {r.m for r in touched.select((F.year(p) * 100 + F.month(p)).alias("m")).distinct().collect()}
-
-    emptied = sorted((set(wh.emptied) | set(months)) - filled)
-    out = Warehouse(spark, new_root, dict(wh.paths), emptied)
-    for name in OBSERVED:
-        old = wh.table(name)
-        key = old.columns[0]
-        found = getattr(D, name)(touched).alias("found")
-        new = found.join(old.alias("old"), F.col(f"found.{key}").eqNullSafe(F.col(f"old.{key}")), "left_anti")
-        out.paths[name] = f"{new_root}/{name}"
-        _write(old.unionByName(new), out.paths[name])
-    out.save()
-    return out
-
-
 def export_csv(df: DataFrame, path: str, header_upper: bool = True, decimals: dict[str, int] | None = None) -> None:
     """Save a (small, ordered) result as one CSV file with a header row.
 

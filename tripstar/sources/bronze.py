@@ -164,18 +164,69 @@ def ingest_months(spark: SparkSession, records: DataFrame, listing: DataFrame, s
     return month_status(spark, listing, loaded, (service,), first, last, failures)
 
 
-def load_folder(spark: SparkSession, folder: str, service: str, bronze_path: str, status_path: str,
+def load_issues(spark: SparkSession, issues: list[DataFrame], service: str, bronze_path: str, status_path: str) -> DataFrame:
+    """Load monthly files that were issued more than once into Bronze; returns this run's status rows.
+
+    Each of ``issues``, from the first to the latest, holds the records of some monthly files, named
+    by ``source_file``. A month is loaded from its latest issue alone. Columns are found whatever
+    their letter case or number type; missing ones, and NaN, become NULL. Records of files whose name
+    tells no month are left out.
+
+    All months are written by one job. If it fails, they are written one by one: each loads whole
+    or not at all, and those that fail keep their earlier rows. ``status_path`` gets a row for each
+    month: run id, ingest time, year, month, row count, and 'loaded' or 'failed'. Loading again
+    replaces the months, so that each is there once.
+    """
+    run_id, ingest_ts = new_run()
+    stamp = [F.lit(run_id).alias("run_id"), F.lit(ingest_ts).cast("timestamp").alias("ingest_ts")]
+    rows, latest = [], {}
+    for at, records in enumerate(issues):
+        _, *month = landing.file_month("source_file")
+        found = records.select(*conform_columns(records, RAW_SCHEMAS[service], nan_to_null=True), *month, F.col("source_file").alias("source_uri"), *stamp)
+        rows.append(found.where("source_year IS NOT NULL"))
+        latest |= {tuple(r): at for r in rows[at].select(*PARTITIONS).distinct().collect()}  # one row a month
+
+    def store(months: list[tuple[int, int]]) -> None:
+        number = F.col("source_year") * 100 + F.col("source_month")
+        parts = [df.where(number.isin([y * 100 + m for y, m in months if latest[y, m] == at])) for at, df in enumerate(rows)]
+        write_bronze(reduce(DataFrame.unionByName, parts), bronze_path)
+
+    failed = set()
+    if latest:
+        try:
+            store(sorted(latest))
+        except Exception:
+            for month in sorted(latest):
+                try:
+                    store([month])
+                except Exception:  # reported in the status, while the other months go on
+                    failed.add(month)
+    stored = read_bronze(spark, bronze_path, service).where(F.col("run_id") == run_id) if len(failed) < len(latest) else rows[0].limit(0)
+    counts = stored.groupBy(*PARTITIONS).agg(F.count("*").alias("row_count"))
+    months = spark.createDataFrame([(*m, "failed" if m in failed else "loaded") for m in sorted(latest)], "source_year int, source_month int, status string")
+    status = months.join(counts, PARTITIONS, "left").select(*stamp, *PARTITIONS, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"), "status")
+    status.coalesce(1).write.mode("append").parquet(status_path)
+    return spark.read.parquet(status_path).where(F.col("run_id") == run_id)
+
+
+def load_folder(spark: SparkSession, folder: str | list[str], service: str, bronze_path: str, status_path: str,
                 first: str = "2015-01", last: str = "2025-08") -> DataFrame:
     """Load a service's monthly files from a landing folder into Bronze; returns this run's status rows.
 
+    With several folders, a file is read from the last one that has it, so that files
+    issued again replace the original ones.
+
     Lists the folder, reads each file of the range under its own schema, replaces
     the delivered months and appends one status row per expected month, with the
     run's id and time, to ``status_path``. Empty files (of no bytes) are not read.
     """
     run_id, ingest_ts = new_run()
-    listing = landing.list_folder(spark, folder)
-    wanted = listed_files(listing, service, first, last).where("size_bytes > 0").select(landing.file_name("file_path").alias("name"))
-    paths = [f"{folder.rstrip('/')}/{r.name}" for r in wanted.collect()]  # one per month
+    folders = [folder] if isinstance(folder, str) else folder
+    listings = [landing.list_folder(spark, f).withColumn("issue", F.lit(i)) for i, f in enumerate(folders)]
+    last_issue = {c: F.max_by(c, "issue").alias(c) for c in ("size_bytes", "landed_at")}
+    listing = reduce(DataFrame.unionByName, listings).groupBy("file_path").agg(*last_issue.values(), F.max("issue").alias("issue"))
+    wanted = listed_files(listing, service, first, last).where("size_bytes > 0").select("file_path").join(listing, "file_path")
+    paths = [f"{folders[r.issue].rstrip('/')}/{r.name}" for r in wanted.select("issue", landing.file_name("file_path").alias("name")).collect()]  # one per month
     records, failures = landing.scan_monthly_files(spark, paths, RAW_SCHEMAS[service])
     if records is None:
         records = spark.createDataFrame([], RAW_SCHEMAS[service]).withColumn("source_file", F.lit(""))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,13 +92,6 @@ def latest_listing(listing: DataFrame, services=("yellow", "green"), first: str
     )
 
 
-def in_range(first: str, last: str, year: str = "source_year", month: str = "source_month") -> F.Column:
-    fy, fm = parse_month(first)
-    ly, lm = parse_month(last)
-    idx = F.col(year) * 12 + F.col(month)
-    return idx.between(fy * 12 + fm, ly * 12 + lm)
-
-
 def month_manifest(spark: SparkSession, services=("yellow", "green"), first: str = "2015-01",
                    last: str = "2025-08", prefix: str = LANDING_PREFIX) -> DataFrame:
     """One row per service and expected month, with the path its file should have."""
@@ -137,6 +131,12 @@ def list_folder(spark: SparkSession, folder: str, prefix: str = LANDING_PREFIX)
     return spark.createDataFrame(rows, "file_path string, size_bytes bigint, landed_at timestamp")
 
 
+def stacked(tables: list[DataFrame], schema: T.StructType) -> DataFrame:
+    """Records of files with different schemas in one table, cast to ``schema``, with their ``source_file``."""
+    parts = [df.select(*conform_columns(df, schema), "source_file") for df in tables]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def scan_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructType,
                        prefix: str = LANDING_PREFIX, footer_threads: int = 16) -> tuple[DataFrame | None, dict[str, str]]:
     """Read monthly files, each under its own schema, cast to the declared raw schema.
