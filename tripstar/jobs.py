@@ -19,7 +19,7 @@ from tripstar import rules as R
 from tripstar import schemas
 from tripstar.functions import codes
 from tripstar.operators import filters, quality
-from tripstar.plans import dimensions, facts, questions, reports, staging, warehouse
+from tripstar.plans import backfill, dimensions, facts, fleet, questions, reports, staging, warehouse
 from tripstar.plans.models import TripModels
 from tripstar.sources import bronze, landing
 from tripstar.sources.tables import materialize, read_table, work_dir
@@ -550,3 +550,33 @@ def month_manifest(spark: SparkSession, root: str) -> DataFrame:
     if manifest.isEmpty():
         raise ValueError("no monthly file is expected")
     return manifest
+
+
+def backfill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load and build the whole history, and account for every expected month's records in each layer."""
+    deliveries = read_table(spark, root, "expected_deliveries")
+    return backfill.backfill(deliveries, listing(spark, root), models(spark, root).raw_by_service, raw_zones(spark, root), work_dir(spark, "backfill"))
+
+
+def profile_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of every stored model with its type, gaps, distinct values and range."""
+    wh = _build(spark, root)
+    return reports.profile({name: wh.table(name) for name in warehouse.MODELS})
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and day, how many trips were under way at once at the busiest moment."""
+    return fleet.peak_trips_under_way(models(spark, root).unified)
+
+
+# Trips from this day on are estimated, from what earlier ones took.
+ESTIMATED_FROM = 20240901
+
+
+def estimate_trip_duration(spark: SparkSession, root: str) -> DataFrame:
+    """How long each trip of the latest twelve months should take, learned from earlier ones."""
+    trips = filters.positive_measures(models(spark, root).fact)
+    paces = fleet.learn_paces(trips.where(F.col("pickup_date_sk") < ESTIMATED_FROM))
+    later = trips.where(F.col("pickup_date_sk") >= ESTIMATED_FROM)
+    columns = ("pickup_date_sk", "pickup_time_sk", "pu_zone_sk", "do_zone_sk", "service_type_sk", "trip_distance", "trip_duration_seconds")
+    return fleet.estimate_durations(later.select(*columns), paces)

@@ -219,3 +219,30 @@ def reissue_changes(original: DataFrame, reissued: list[DataFrame]) -> DataFrame
         )
     counts = [F.sum(c).cast("bigint").alias(c) for c in ("unchanged_rows", "withdrawn_rows", "added_rows")]
     return reduce(DataFrame.unionByName, parts).groupBy("source_year", "source_month").agg(*counts, F.sum("revenue_change").cast("decimal(28,2)").alias("revenue_change"))
+
+
+#: Binary logarithm of a distinct-count sketch's size: errors of about 2%, and next to none for small counts.
+SKETCH_SIZE = 12
+
+
+def profile(models: dict[str, DataFrame]) -> DataFrame:
+    """Every column of every model: type, rows, NULLs, approximate number of distinct values, least and greatest value.
+
+    Each model is read once. Values are shown as text; text compares by character code.
+    """
+    parts = []
+    for name, df in models.items():
+        measures = [F.count("*").alias("_rows")]
+        for i, c in enumerate(df.columns):
+            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), F.lit(SKETCH_SIZE)))
+            measures += [F.count(c).alias(f"_n{i}"), distinct.alias(f"_d{i}"), F.min(c).alias(f"_a{i}"), F.max(c).alias(f"_z{i}")]
+        columns = [
+            F.struct(
+                F.lit(name).alias("model"), F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"), F.col("_rows").alias("row_count"),
+                (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"), F.col(f"_d{i}").alias("distinct_count"),
+                F.col(f"_a{i}").cast("string").alias("min_value"), F.col(f"_z{i}").cast("string").alias("max_value"),
+            )
+            for i, (c, kind) in enumerate(df.dtypes)
+        ]
+        parts.append(df.agg(*measures).select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, parts)
