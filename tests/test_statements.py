@@ -18,7 +18,7 @@ QUICK = sorted(n for n in duckdb_sql.statements() if n not in {
     "build_warehouse", "check_not_empty", "skip_failed_months", "load_audit", "resume_interrupted_load",
     "cluster_fact", "stream_demand_by_weekday_hour", "refresh_fact_months",
 })
-STORED = ["build_warehouse", "skip_failed_months", "resume_interrupted_load", "cluster_fact", "refresh_fact_months"]
+STORED = ["build_warehouse", "check_not_empty", "load_audit", "skip_failed_months", "resume_interrupted_load", "cluster_fact", "refresh_fact_months"]
 
 
 def _norm(v):

@@ -59,7 +59,3 @@ def time_slot(hour: Column) -> Column:
 def day_night_band(hour: Column) -> Column:
     first, last = rules.DAY_BAND_HOURS
     return F.when(hour.between(first, last), rules.DAY_BAND).otherwise(rules.NIGHT_BAND)
-
-
-def month_start(year: Column, month: Column) -> Column:
-    return F.make_date(year, month, F.lit(1))

@@ -72,15 +72,6 @@ LINEAGE = T.StructType(
     ]
 )
 
-ZONES_RAW = T.StructType(
-    [
-        T.StructField("LocationID", T.LongType()),
-        T.StructField("Borough", T.StringType()),
-        T.StructField("Zone", T.StringType()),
-        T.StructField("service_zone", T.StringType()),
-    ]
-)
-
 LISTING = T.StructType(
     [
         T.StructField("file_path", T.StringType()),

@@ -59,7 +59,8 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="tripstar-")
         spark.sparkContext.setCheckpointDir(base)
-    if not re.match(r"^[A-Za-z][\w+.-]*:", base) and not base.startswith("/"):
+    # A relative folder is one of this machine in local mode only; elsewhere Hadoop's default file system has it.
+    if spark.sparkContext.master.startswith("local") and not re.match(r"^[A-Za-z][\w+.-]*:", base) and not base.startswith("/"):
         base = os.path.abspath(base)
     return f"{base.rstrip('/')}/tripstar/{purpose}-{uuid.uuid4().hex[:12]}"
 
