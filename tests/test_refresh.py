@@ -109,5 +109,14 @@ def test_a_warehouse_without_trips(spark, small_dir):
     assert wh.table("fct_trips").isEmpty() and wh.table("quality_report_yellow").count() == 34
     new = warehouse.refresh_warehouse(wh, raw, {"yellow": [201903]})
     assert new.table("fct_trips").count() == new.table("unified_trips").count() > 0
+    # Refreshed once more from the first version, after a refresh that broke off.
+    broken = raw["yellow"].withColumn("VendorID", F.raise_error(F.lit("made-up damage")).cast("long"))
+    with pytest.raises(Exception, match="made-up damage"):
+        warehouse.refresh_warehouse(wh, raw | {"yellow": broken}, {"yellow": [201904]})
+    other = warehouse.refresh_warehouse(wh, raw, {"yellow": [201904]})
+    assert (new.version, other.version) == (1, 2)
+    months = lambda w: {r.file_month for r in w.stored("unified_trips").select("file_month").distinct().collect()}
+    assert months(warehouse.open_warehouse(spark, f"{base}/wh", version=1)) == {201903}
+    assert months(warehouse.open_warehouse(spark, f"{base}/wh")) == {201904}
     with pytest.raises(ValueError):
         warehouse.open_warehouse(spark, f"{base}/wh", version=7)

@@ -16,6 +16,7 @@ no task ever holds a whole month.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -118,15 +119,18 @@ class Warehouse:
         return df.select(*STORED[name].names[:-1]) if name in STORED else df
 
 
+def latest_version(spark: SparkSession, root: str) -> int:
+    return spark.read.parquet(f"{root}/catalog").agg(F.max("version")).first()[0]
+
+
 def open_warehouse(spark: SparkSession, root: str, version: int | None = None) -> Warehouse:
     """A warehouse stored earlier under ``root``, its models registered by name.
 
     Opens the latest version unless told otherwise. A build or refresh that did not finish is in
     no catalog and can't be opened.
     """
+    version = latest_version(spark, root) if version is None else version
     catalog = spark.read.parquet(f"{root}/catalog")
-    if version is None:
-        version = catalog.agg(F.max("version")).first()[0]
     parts: dict[str, list[Part]] = {}
     for r in catalog.where(F.col("version") == version).orderBy("part").collect():  # a few rows for each model
         parts.setdefault(r.model, []).append(Part(r.path, r.rows))
@@ -211,14 +215,13 @@ def _silver(raw: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _store(wh: Warehouse, silver: DataFrame, fact_trips: DataFrame | None, run_checks: bool, threads: int) -> None:
-    """Add what Gold needs of new Silver rows to ``wh``, and derive the dimensions and reports anew.
+def _store(wh: Warehouse, at: str, silver: DataFrame, fact_trips: DataFrame | None, run_checks: bool, threads: int) -> None:
+    """Add what Gold needs of new Silver rows to ``wh``, stored in the folder ``at``, and derive the dimensions and reports anew.
 
     ``fact_trips`` are the trips of the new fact folder. The observed dimensions come from small
     tables that hold, for each file month, the codes and hours that its trips show. Quality checks are
     counted by file month too, so that a report is a sum.
     """
-    at = f"{wh.root}/v{wh.version}"
     small = {"observed_codes": D.observed_codes(silver, "file_month"), "observed_hours": D.observed_hours(silver, "service_type", "file_month")}
     if run_checks:
         for s in R.SERVICES:
@@ -258,7 +261,7 @@ def build_warehouse(spark: SparkSession, raw_yellow: DataFrame, raw_green: DataF
     silver = _silver({"yellow": raw_yellow, "green": raw_green}, zones)
     _write_together([(_write_silver, silver, f"{at}/unified_trips"), (_write, D.dim_zones(zones), f"{at}/dim_zones")], threads)
     wh.parts |= {name: [Part(f"{at}/{name}")] for name in ("unified_trips", "dim_zones")}
-    _store(wh, wh.stored("unified_trips"), wh.table("unified_trips"), run_checks, threads)
+    _store(wh, at, wh.stored("unified_trips"), wh.table("unified_trips"), run_checks, threads)
     wh.save()
     wh.register()
     return wh
@@ -288,21 +291,24 @@ def refresh_warehouse(wh: Warehouse, bronze: dict[str, DataFrame], changed: dict
     stored Silver; all other months stay as they are stored. Dimensions and quality reports are put
     together from what is known of each file month. Every model then equals one built anew.
 
-    Nothing that is stored is touched: ``wh`` and all earlier versions can still be read. One refresh
-    of a warehouse runs at a time.
+    Nothing that is stored is touched: ``wh`` and all earlier versions can still be read. A refresh that
+    did not finish leaves files that no version has, and can be run again. One refresh of a warehouse
+    runs at a time.
     """
     changed = {s: sorted({int(m) for m in months}) for s, months in changed.items()}
     changed = {s: months for s, months in changed.items() if months}
     if not changed:
         return wh
     # Folders never change once they are written, so what was read of them still holds.
-    new = Warehouse(wh.spark, wh.root, wh.version + 1, {name: list(parts) for name, parts in wh.parts.items()}, wh._read)
+    version = latest_version(wh.spark, wh.root) + 1
+    at = f"{wh.root}/v{version}-{uuid.uuid4().hex[:8]}"
+    new = Warehouse(wh.spark, wh.root, version, {name: list(parts) for name, parts in wh.parts.items()}, wh._read)
     old_rows = " OR ".join(f"(service_type = '{s}' AND file_month IN ({', '.join(map(str, months))}))" for s, months in changed.items())
     checked = "quality_counts_yellow" in wh.parts
     for name in ("unified_trips", "observed_codes", "observed_hours", *(f"quality_counts_{s}" for s in R.SERVICES if checked)):
         new.parts[name] = [Part(p.path, f"{p.rows} AND NOT ({old_rows})") for p in wh.parts[name]]
 
-    path = f"{new.root}/v{new.version}/unified_trips"
+    path = f"{at}/unified_trips"
     _write_silver(_silver({s: of_months(bronze[s], months) for s, months in changed.items()}, wh.table("stg_zones")), path)
     new.parts["unified_trips"].append(Part(path))
     fresh = Warehouse(wh.spark, wh.root, parts={"unified_trips": [Part(path)]}, _read=wh._read).stored("unified_trips")
@@ -310,7 +316,7 @@ def refresh_warehouse(wh: Warehouse, bronze: dict[str, DataFrame], changed: dict
     months = ", ".join(map(str, sorted(touched)))
     if touched:
         new.parts["fct_trips"] = [Part(p.path, f"{p.rows} AND {MONTH_COLUMN} NOT IN ({months})") for p in wh.parts["fct_trips"]]
-    _store(new, fresh, new.table("unified_trips").where(_picked_up_in(touched)) if touched else None, checked, threads)
+    _store(new, at, fresh, new.table("unified_trips").where(_picked_up_in(touched)) if touched else None, checked, threads)
     new.save()
     new.register()
     return new
