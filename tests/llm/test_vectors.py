@@ -1,13 +1,15 @@
 """Vector compression and exact search against plain restatements, on small made-up vectors."""
 
+import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripstar.llm import nearest, vector_codes, vectors
+from tripstar.llm import jobs, nearest, vector_codes, vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, cell string, distance string, codes long"
 
@@ -72,6 +74,21 @@ def test_codes_and_codebooks(table, whole):
     assert [got[i][1] for i in ids] == error.round().astype(int).tolist()
 
 
+def test_errors_of_a_label_are_added_up(spark, table, scratch):
+    table.write.parquet(f"{scratch}/embeddings.parquet")
+    rows = jobs.compressed_vectors(spark, scratch).collect()
+    books = vector_codes.fit(table)
+    coded = {r.vec_id: r for r in vector_codes.encode(table, books).collect()}
+    by_label = Counter()
+    for r in coded.values():
+        by_label[r.label] += r.error
+    digest = hashlib.sha256(",".join(str(x) for part in books for entry in part for x in entry).encode()).hexdigest()
+    assert None in by_label and len(rows) == len(coded)
+    for r in rows:
+        mine = coded[r.vec_id]
+        assert tuple(r) == (r.vec_id, bytes(mine.codes).hex(), mine.error, by_label[mine.label], digest)
+
+
 @pytest.mark.parametrize("held", [nearest._HELD, 32 * 20])
 def test_search_finds_the_best(table, whole, monkeypatch, held):
     """The same results with cells in one block and in many."""
