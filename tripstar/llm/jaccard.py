@@ -6,18 +6,20 @@ shingles. One set of a bucket is its pivot: the others form a prefix tree, whose
 walk computes the overlaps with the pivot and keeps those of a shared path. As
 Jaccard distance obeys the triangle inequality, two sets whose distances to the
 pivot differ too much can't be alike; only the few pairs that this leaves between
-different components are compared in a second walk. No link between components is
-lost, and the pairs within a group of copies are never listed.
+different components are compared in a second walk. Where many are left, the sets are
+dealt to new buckets by what tells them from the pivot, with a pivot each. No link
+between components is lost, and the pairs within a group of copies are never listed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripstar.llm import text as T
 from tripstar.llm.graph import components
@@ -27,6 +29,11 @@ WORDS = 5
 #: Similarity in per cent from which two documents are linked.
 ALIKE = 75
 BLOCK = 500
+#: Members outside a bucket's largest group up to which its pairs are listed.
+CROWD = 8
+#: How often crowded buckets are dealt anew before their pairs are listed after all.
+LEVELS = 5
+SLACK = 1e-6
 #: Most rows of the digest of ids that every task gets, with 64 bits each.
 DIGEST_ROWS = 1 << 18
 _DOC_BITS = 12
@@ -183,8 +190,8 @@ def walk(query: np.ndarray, paths: list[np.ndarray], least: list[int]) -> list[i
     return out
 
 
-def compare(pairs: DataFrame, paths: DataFrame, alike: int) -> DataFrame:
-    """``a``, ``b`` and ``distance`` of the pairs (a, b), or of those that are alike if ``alike`` is over 0.
+def _beside(pairs: DataFrame, paths: DataFrame, judge: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``judge`` applied to the path of each a and the paths of its partners in the pairs (a, b).
 
     Pairs are grouped by a, in blocks of about ``BLOCK``, so a set with any
     number of partners is spread over tasks.
@@ -193,68 +200,143 @@ def compare(pairs: DataFrame, paths: DataFrame, alike: int) -> DataFrame:
     keyed = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks"))).drop("blocks")
     leaves = keyed.join(paths.withColumnRenamed("id", "b"), "b")
     roots = blocks.join(paths.withColumnRenamed("id", "a"), "a").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    named = lambda df, *cols: df.select(*(F.col(c).alias(f"{c}_") for c in cols))  # both sides come from the same tables
+    out = named(roots, "a", "block", "n", "path").groupBy("a_", "block_").cogroup(leaves.select("a", "block", "b", "n", "path").groupBy("a", "block"))
+    return out.applyInArrow(judge, schema)
+
+
+def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
+    lists = column.combine_chunks()
+    at, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
+    return [flat[s:e] for s, e in zip(at, at[1:], strict=False)]
+
+
+def compare(pairs: DataFrame, paths: DataFrame, alike: int) -> DataFrame:
+    """``a``, ``b`` and ``distance`` of the pairs (a, b), or of those that are alike if ``alike`` is over 0."""
 
     def overlaps(root: pa.Table, others: pa.Table) -> pa.Table:
         if not root.num_rows or not others.num_rows:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "distance": pa.array([], pa.float64())})
         n, m = root["n_"][0].as_py(), others["n"].to_numpy()
         least = -(-(n + m) * alike // (100 + alike))
-        column = others["path"].combine_chunks()
-        at, flat = column.offsets.to_numpy(), column.values.to_numpy()
-        found = np.array(walk(np.sort(root["path_"][0].values.to_numpy()), [flat[s:e] for s, e in zip(at, at[1:], strict=False)], least.tolist()))
+        found = np.array(walk(np.sort(root["path_"][0].values.to_numpy()), _arrays(others["path"]), least.tolist()))
         kept = found >= 0
         b, both = others["b"].to_numpy()[kept], found[kept]
         return pa.table({"a": pa.array(np.full(len(b), root["a_"][0].as_py()), pa.int64()), "b": pa.array(b, pa.int64()), "distance": 1 - both / (n + m[kept] - both)})
 
-    named = lambda df, *cols: df.select(*(F.col(c).alias(f"{c}_") for c in cols))  # both sides come from the same tables
-    out = named(roots, "a", "block", "n", "path").groupBy("a_", "block_").cogroup(leaves.select("a", "block", "b", "n", "path").groupBy("a", "block"))
-    return out.applyInArrow(overlaps, "a long, b long, distance double")
+    return _beside(pairs, paths, overlaps, "a long, b long, distance double")
+
+
+def _differences(pairs: DataFrame, paths: DataFrame, alike: int) -> DataFrame:
+    """Bucket rows of the sets b by what tells them from their pivot a, for pairs (a, b).
+
+    With d(x) for the shingles that only one of x and the pivot has, x and y differ
+    in |d(x)| + |d(y)| - 2 |d(x) and d(y)| shingles. Sets that are alike, but not both
+    like the pivot, must therefore share some of these, and meet in a bucket
+    by the first one shared when each set sorts its own by how many sets have them.
+    """
+
+    def differ(root: pa.Table, others: pa.Table) -> pa.Table:
+        ids = sizes = own = pivot_only = np.empty(0, np.int64)
+        lists: list[np.ndarray] = []
+        if root.num_rows and others.num_rows:
+            pivot = root["path_"][0].values.to_numpy()
+            found = _arrays(others["path"])
+            lists = [np.setxor1d(pivot, path, assume_unique=True) for path in found]
+            ids, sizes = others["b"].to_numpy(), others["n"].to_numpy()
+            own = sizes - np.array([len(path) for path in found])
+            pivot_only = np.full(len(ids), root["n_"][0].as_py() - len(pivot))
+        a = np.full(len(ids), root["a_"][0].as_py() if len(ids) else 0, np.int64)
+        flat = _lists(np.concatenate([np.empty(0, np.int64), *lists]), np.array([len(x) for x in lists], np.int64))
+        return pa.table({"a": a, "id": ids, "n": sizes, "own": own, "pivot_only": pivot_only, "differs": flat})
+
+    found = _beside(pairs, paths, differ, "a long, id long, n long, own long, pivot_only long, differs array<long>")
+    found = materialize(found.withColumn("size", F.col("own") + F.size("differs") + F.col("pivot_only")), "differences")
+    # Shingles that no set but the pivot has are lacking in all others: one element, sorted last, stands for them.
+    last = F.lit(-1).cast("long")
+    elements = F.when(F.col("pivot_only") > 0, F.array_append("differs", last)).otherwise(F.col("differs"))
+    rows = found.select("a", "id", "n", "own", "size", F.explode(elements).alias("element"))
+    often = rows.groupBy("a", "element").agg(F.count("*").alias("df")).where("df > 1")
+    place = Window.partitionBy("a", "id").orderBy("df", "element")
+    order = F.when(F.col("element") == last, F.lit(2**62)).otherwise(F.col("df"))
+    counted = rows.join(often, ["a", "element"]).withColumn("df", order)
+    # Elements of one set only come first; they can't be shared, so they have no rows, but count in the place of the others.
+    shared = counted.groupBy("a", "id").agg(F.sum(F.when(F.col("element") != last, 1).otherwise(0)).alias("shared"))
+    alone = found.select("a", "id", (F.col("own") + F.size("differs")).alias("all")).join(shared, ["a", "id"]).select("a", "id", (F.col("all") - F.col("shared")).alias("alone"))
+    placed = counted.withColumn("at", F.row_number().over(place) - 1).join(alone, ["a", "id"]).withColumn("at", F.col("at") + F.col("alone"))
+    return placed.where(F.col("at") <= F.col("n") * (100 - alike) / alike + SLACK).select(F.xxhash64("a", "element").alias("bucket"), "id", "n", "size", "at")
 
 
 def _linked(sets: DataFrame, alike: int) -> DataFrame:
-    """Links (a, b) that join every two alike sets of (id, n, shingles), directly or through others."""
-    slack = 1e-9
+    """Links (a, b) that join every two alike sets of (id, n, shingles), directly or through others.
+
+    Every bucket's members are compared with one of them, its pivot. What is then left
+    between different components of a bucket is listed as pairs if these are few for
+    each member. Members of more crowded buckets are dealt anew, by what tells them
+    from the pivot, until no bucket is crowded or ``LEVELS`` is reached.
+    """
     far = 1 - alike / 100
+    differ = (100 - alike) / (100 + alike)  # alike sets of n and m shingles differ in this part of n + m at most
     may_lack: Column = F.col("n") - F.ceil(F.col("n") * alike / 100)
     shingles = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    known = shingles.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    known = shingles.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
     # Rarest first, by powers of two: one number holds a shingle's 52 bits and, above them, how often it occurs.
     ranked = F.shiftleft(F.floor(F.log2("df")), 52) + F.col("shingle")
-    ordered = shingles.join(known.select("shingle", ranked.alias("ranked")), "shingle").groupBy("id", "n").agg(F.sort_array(F.collect_list("ranked")).alias("path"))
+    ordered = known.select("id", "n", ranked.alias("ranked")).groupBy("id", "n").agg(F.sort_array(F.collect_list("ranked")).alias("path"))
     # Shingles of one set only come first in the order; they can't be shared, so paths start after them.
     paths = ordered.where(F.size("path") >= F.col("n") - may_lack)
     paths = materialize(paths, "paths")
     alone = F.col("n") - F.size("path")
-    starts = paths.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("path", F.lit(1), (may_lack - alone + 1).cast("int"))).alias("at", "shingle"))
-    starts = materialize(starts.select("id", "n", "shingle", (F.col("alone") + F.col("at")).alias("at")), "starts")
-
-    pivots = starts.groupBy("shingle").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1").drop("members")
-    met = starts.join(pivots, "shingle")
-    near = materialize(compare(met.where("a != id").select("a", F.col("id").alias("b")).distinct(), paths, 0), "pivots")
-    links = near.where(F.col("distance") <= far + slack).select("a", "b")
-    groups = components(links)
-
-    known = near.select("a", F.col("b").alias("id"), "distance")
-    member = (
-        met.join(known, ["a", "id"], "left")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("shingle", "id", "n", "at", F.coalesce("component", "id").alias("group"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
-    )
-    member = materialize(member, "members")
-    open_ = member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    member = member.join(open_, "shingle")
+    starts = paths.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("path", F.lit(1), (may_lack - alone + 1).cast("int"))).alias("at", "bucket"))
+    rows = starts.select("bucket", "id", "n", F.col("n").alias("size"), (F.col("alone") + F.col("at")).alias("at"))
+
+    links = near = rest = None
+    for level in range(1, LEVELS + 1):
+        # Two sets can be alike only if the places of what they share first leave room for it, for both together.
+        room = F.col("n") * differ - F.col("at")
+        rows = materialize(rows, "buckets")
+        pivots = rows.groupBy("bucket").agg(F.min("id").alias("a"), F.max(room).alias("most"), F.count("*").alias("members")).where("members > 1").drop("members")
+        met = materialize(rows.join(pivots, "bucket").where(room + F.col("most") >= -SLACK).drop("most"), "met")
+        fresh = met.where("a != id").select("a", F.col("id").alias("b")).distinct()
+        if near is not None:
+            fresh = fresh.join(near, ["a", "b"], "left_anti")
+        compared = materialize(compare(fresh, paths, 0), "pivots")
+        near = compared if near is None else near.union(compared)
+        links = near.where(F.col("distance") <= far + SLACK).select("a", "b")
+        groups = components(links)
+
+        member = (
+            met.join(near.withColumnRenamed("b", "id"), ["a", "id"], "left")
+            .join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .select("bucket", "a", "id", "n", "size", "at", F.coalesce("component", "id").alias("group"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
+        )
+        member = materialize(member, "members")
+        parts = member.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+        open_ = parts.groupBy("bucket").agg((F.sum("n") - F.max("n")).alias("strays")).where("strays > 0")
+        member = member.join(open_, "bucket")
+        few = F.col("strays") <= (CROWD if level < LEVELS else 2**62)
+        pairs = _pairs(member.where(few), far, differ)
+        rest = pairs if rest is None else rest.union(pairs)
+        crowded = member.where(~few & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b")).distinct()
+        if level == LEVELS or crowded.isEmpty():
+            break
+        rows = _differences(crowded, paths, alike)
+    rest = materialize(rest.distinct().join(near, ["a", "b"], "left_anti"), "pairs")
+    return links.union(compare(rest, paths, alike).select("a", "b"))
+
+
+def _pairs(member: DataFrame, far: float, differ: float) -> DataFrame:
+    """Pairs (a, b) of a bucket's members in different groups that may be alike."""
     x, y = member.alias("x"), member.alias("y")
-    overlap = 1 + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) - 1
-    pairs = x.join(
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    return x.join(
         y,
-        (F.col("x.shingle") == F.col("y.shingle"))
+        (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.group") != F.col("y.group"))
-        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= far + slack)
-        & (overlap * (100 + alike) >= (F.col("x.n") + F.col("y.n")) * alike),
+        & (F.abs(F.col("x.distance") - F.col("y.distance")) <= far + SLACK)
+        & (2 * left >= F.col("x.size") + F.col("y.size") - (F.col("x.n") + F.col("y.n")) * differ - SLACK),
     ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    rest = materialize(pairs.distinct().join(near, ["a", "b"], "left_anti"), "pairs")
-    return links.union(compare(rest, paths, alike).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, alike: int = ALIKE) -> DataFrame:
