@@ -25,13 +25,15 @@ def normalised(text: Column) -> Column:
 
 
 def rank_names(values: DataFrame) -> DataFrame:
-    """Distinct rows of ``values`` with ``name``: their position in sorted order.
+    """Distinct rows of ``values`` with ``name``: their position when sorted by hash and value.
 
-    Rows are range partitioned; a row's position is its place in its partition
+    Rows are range partitioned by the hash, whose samples stay small however long
+    the values are; a row's position is its place in its partition
     plus the sizes of the partitions before it (one row per partition).
     """
     cols = values.columns
-    ordered = values.distinct().repartitionByRange(*cols).sortWithinPartitions(*cols)
+    hashed = values.distinct().withColumn("_hash", F.xxhash64(*cols))
+    ordered = hashed.repartitionByRange("_hash").sortWithinPartitions("_hash", *cols).drop("_hash")
     placed = materialize(ordered.withColumn("_at", F.monotonically_increasing_id()), "names")
     part = F.shiftright("_at", 33)
     sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
@@ -85,6 +87,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
     marks = [F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("mark")]
     repeated = texts.groupBy(*marks).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    repeated = materialize(repeated, "repeated")  # stored, so that the join can split a very frequent text
     suspects = texts.select("*", *marks).join(repeated, ["n_bytes", "mark"], "left_semi").select("doc_id", "text")
     named = materialize(name_texts(materialize(suspects, "suspects")), "identities")
     groups = named.groupBy("n_blocks", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
