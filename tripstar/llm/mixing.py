@@ -16,10 +16,10 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from pyspark.sql.window import Window
 
 from tripstar.llm import text as T
+from tripstar.sources.tables import materialize
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-BIN_ROWS = 20_000
 
 
 @F.arrow_udf(StructType().add("size", LongType()).add("weight", DoubleType()))
@@ -69,29 +69,33 @@ def mix(docs: DataFrame) -> DataFrame:
     text has size 0 and is never taken; null is a source of its own. Keys come
     from ``doc_id``, so reruns agree. Other columns are ignored.
 
-    A source may hold any share of the rows: its key range is cut into bins of
-    about ``BIN_ROWS`` documents, summed first and then ranked one by one.
+    A source may hold any share of the rows: documents are put in order by ranges of
+    (source, key), whose sums are added up first, so each task ranks one range.
     """
-    sized = docs.select("doc_id", "source", measure("text").alias("m")).select("doc_id", "source", "m.size", "m.weight")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    measured = docs.select("doc_id", "source", measure("text").alias("m")).select("doc_id", "source", "m.size", "m.weight")
+    sized = materialize(measured, "sizes")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     # A uniform draw in (0, 1) from the identifier; the key -ln(u)/w is shown as 1 - exp(-key), in the same order.
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) + 0.5) / float(1 << 53)
-    keyed = (
-        sized.withColumnRenamed("source", "_source")
-        .join(source_targets(totals), F.col("_source").eqNullSafe(F.col("source")))
-        .withColumn("key", 1 - F.pow(draw, 1 / F.col("weight")))
-        .withColumn("bin", F.floor(F.col("key") * F.ceil(F.col("rows") / BIN_ROWS)))
-    )
+    keyed = sized.where("size > 0").select("doc_id", "source", "size", (1 - F.pow(draw, 1 / F.col("weight"))).alias("key"))
+    ranges = keyed.repartitionByRange("source", "key", "doc_id").withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
     before = lambda *by: Window.partitionBy("source", *by[:-1]).orderBy(*by[-1]).rowsBetween(Window.unboundedPreceding, -1)
-    bins = keyed.groupBy("source", "bin").agg(F.sum("size").alias("n"))
-    bins = bins.select(F.col("source").alias("_s"), F.col("bin").alias("_b"), F.coalesce(F.sum("n").over(before(["bin"])), F.lit(0)).alias("_before"))
-    placed = keyed.join(bins, F.col("source").eqNullSafe(F.col("_s")) & (F.col("bin") == F.col("_b")))
-    start = F.col("_before") + F.coalesce(F.sum("size").over(before("bin", ["key", "doc_id"])), F.lit(0))
+    sums = ranges.groupBy("source", "range").agg(F.sum("size").alias("n"))
+    sums = sums.select(F.col("source").alias("_s"), F.col("range").alias("_r"), F.coalesce(F.sum("n").over(before(["range"])), F.lit(0)).alias("_before"))
+    placed = ranges.join(sums, F.col("source").eqNullSafe(F.col("_s")) & (F.col("range") == F.col("_r")))
+    start = F.col("_before") + F.coalesce(F.sum("size").over(before("range", ["key", "doc_id"])), F.lit(0))
+    started = placed.select("doc_id", "source", "size", start.alias("start"))
+    everyone = started.unionByName(sized.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("start")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - passes * F.col("source_size"))
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
     taken = (passes * F.col("size") + part).cast("long")
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return (
+        everyone.withColumnRenamed("source", "_source")
+        .join(source_targets(totals), F.col("_source").eqNullSafe(F.col("source")))
+        .select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
