@@ -30,9 +30,9 @@ WORDS = 5
 ALIKE = 75
 BLOCK = 500
 #: Members outside a bucket's largest group up to which its pairs are listed.
-CROWD = 8
+CROWD = 32
 #: How often crowded buckets are dealt anew before their pairs are listed after all.
-LEVELS = 5
+LEVELS = 3
 SLACK = 1e-6
 #: Most rows of the digest of ids that every task gets, with 64 bits each.
 DIGEST_ROWS = 1 << 18
