@@ -141,17 +141,17 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield count(*rest)
 
 
-def likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of all documents whose id is in ``ids``, and of few others.
+def likely(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in the column of that name in ``ids``, and few others.
 
     Every id sets one bit of a digest with ``DIGEST_ROWS`` rows at most, so it can be
-    broadcast whatever the number of ids, and texts are sorted out where they are
+    broadcast whatever the number of ids, and rows are sorted out where they are
     read. The more ids, the more others pass; an exact join has to follow.
     """
-    row = F.pmod(F.xxhash64("doc_id"), F.lit(DIGEST_ROWS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
+    row = F.pmod(F.xxhash64(key), F.lit(DIGEST_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
     digest = ids.groupBy(row.alias("_row")).agg(F.bit_or(bit).alias("_bits"))
-    return docs.select("doc_id", "text").join(F.broadcast(digest), (row == F.col("_row")) & (F.col("_bits").bitwiseAND(bit) != 0)).select("doc_id", "text")
+    return rows.join(F.broadcast(digest), (row == F.col("_row")) & (F.col("_bits").bitwiseAND(bit) != 0)).select(*rows.columns)
 
 
 def whole_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -194,12 +194,13 @@ def _beside(pairs: DataFrame, paths: DataFrame, judge: Callable[[pa.Table, pa.Ta
     """``judge`` applied to the path of each a and the paths of its partners in the pairs (a, b).
 
     Pairs are grouped by a, in blocks of about ``BLOCK``, so a set with any
-    number of partners is spread over tasks.
+    number of partners is spread over tasks. Only paths that the pairs name are
+    shuffled, however few of all these are.
     """
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     keyed = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks"))).drop("blocks")
-    leaves = keyed.join(paths.withColumnRenamed("id", "b"), "b")
-    roots = blocks.join(paths.withColumnRenamed("id", "a"), "a").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    leaves = keyed.join(likely(paths.withColumnRenamed("id", "b"), pairs, "b"), "b")
+    roots = blocks.join(likely(paths.withColumnRenamed("id", "a"), pairs, "a"), "a").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     named = lambda df, *cols: df.select(*(F.col(c).alias(f"{c}_") for c in cols))  # both sides come from the same tables
     out = named(roots, "a", "block", "n", "path").groupBy("a_", "block_").cogroup(leaves.select("a", "block", "b", "n", "path").groupBy("a", "block"))
     return out.applyInArrow(judge, schema)
@@ -267,9 +268,11 @@ def _differences(pairs: DataFrame, paths: DataFrame, alike: int) -> DataFrame:
     return placed.where(F.col("at") <= F.col("n") * (100 - alike) / alike + SLACK).select(F.xxhash64("a", "element").alias("bucket"), "id", "n", "size", "at")
 
 
-def _linked(sets: DataFrame, alike: int) -> DataFrame:
+def _linked(sets: DataFrame, ids: DataFrame, alike: int) -> DataFrame:
     """Links (a, b) that join every two alike sets of (id, n, shingles), directly or through others.
 
+    Only sets with an ``id`` in ``ids`` take part; ``sets`` may hold others.
+
     Every bucket's members are compared with one of them, its pivot. What is then left
     between different components of a bucket is listed as pairs if these are few for
     each member. Members of more crowded buckets are dealt anew, by what tells them
@@ -282,7 +285,8 @@ def _linked(sets: DataFrame, alike: int) -> DataFrame:
     known = shingles.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
     # Rarest first, by powers of two: one number holds a shingle's 52 bits and, above them, how often it occurs.
     ranked = F.shiftleft(F.floor(F.log2("df")), 52) + F.col("shingle")
-    ordered = known.select("id", "n", ranked.alias("ranked")).groupBy("id", "n").agg(F.sort_array(F.collect_list("ranked")).alias("path"))
+    ordered = known.select("id", "n", ranked.alias("ranked")).groupBy("id").agg(F.max("n").alias("n"), F.sort_array(F.collect_list("ranked")).alias("path"))
+    ordered = ordered.join(ids, "id", "left_semi")  # rows lie by id already, so this moves ids only
     # Shingles of one set only come first in the order; they can't be shared, so paths start after them.
     paths = ordered.where(F.size("path") >= F.col("n") - may_lack)
     paths = materialize(paths, "paths")
@@ -300,7 +304,7 @@ def _linked(sets: DataFrame, alike: int) -> DataFrame:
         fresh = met.where("a != id").select("a", F.col("id").alias("b")).distinct()
         if near is not None:
             fresh = fresh.join(near, ["a", "b"], "left_anti")
-        compared = materialize(compare(fresh, paths, 0), "pivots")
+        compared = materialize(compare(materialize(fresh, "fresh"), paths, 0), "pivots")
         near = compared if near is None else near.union(compared)
         links = near.where(F.col("distance") <= far + SLACK).select("a", "b")
         groups = components(links)
@@ -317,7 +321,7 @@ def _linked(sets: DataFrame, alike: int) -> DataFrame:
         few = F.col("strays") <= (CROWD if level < LEVELS else 2**62)
         pairs = _pairs(member.where(few), far, differ)
         rest = pairs if rest is None else rest.union(pairs)
-        crowded = member.where(~few & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b")).distinct()
+        crowded = materialize(member.where(~few & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b")).distinct(), "crowded")
         if level == LEVELS or crowded.isEmpty():
             break
         rows = _differences(crowded, paths, alike)
@@ -358,10 +362,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, alike: int = ALIKE) ->
     may_lack = F.col("n") - F.ceil(F.col("n") * alike / 100)
     probed = F.least("n", F.floor(may_lack * 1.5) + 1)
     # A set that shares too few of its lowest shingles with all others together is like none of them.
-    candidates = sets.where(F.col("sure") + F.coalesce("hits", F.lit(0)) >= probed - may_lack).select(F.col("id").alias("doc_id"))
-    whole = whole_sets(likely(docs, candidates), words)
-    whole = materialize(whole.join(candidates.withColumnRenamed("doc_id", "id"), "id", "left_semi"), "shingles")
-    groups = components(_linked(whole, alike))
+    candidates = sets.where(F.col("sure") + F.coalesce("hits", F.lit(0)) >= probed - may_lack).select("id")
+    texts = likely(docs.select("doc_id", "text"), candidates.withColumnRenamed("id", "doc_id"), "doc_id")
+    whole = materialize(whole_sets(texts, words), "shingles")
+    groups = components(_linked(whole, candidates, alike))
     named = sets.join(groups, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return profile.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
