@@ -1,8 +1,10 @@
 """Tool-call linking on made-up conversations."""
 
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tripstar.llm import chat
 
@@ -50,3 +52,40 @@ def test_json_is_canonical(linked):
     row = next(r for r in linked if (r.conv_id, r.call_id) == (1, "a"))
     want = {"arguments": {"limit": 3, "query": "x"}, "id": "a", "result": "found", "tool": "search"}
     assert row.json == json.dumps(want, separators=(",", ":"), sort_keys=True)
+
+
+def _levels(needs):
+    """Level of every call that is on no cycle and needs none that is, by plain recursion."""
+    known = {}
+    for _ in needs:
+        for call, wanted in needs.items():
+            wanted = [w for w in wanted if w in needs]
+            if all(w in known for w in wanted):
+                known[call] = 1 + max((known[w] for w in wanted), default=-1)
+    return known
+
+
+def test_levels_of_long_chains_and_mixed_graphs(spark):
+    draw = random.Random(3)
+    chats = {1: {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(200)}}
+    for conv in range(2, 40):  # made-up graphs; some needs lead forward and so may close a cycle
+        n = draw.randint(1, 14)
+        chats[conv] = {f"c{i}": [f"c{draw.randrange(max(i, 1) if draw.random() < 0.95 else n + 1)}" for _ in range(draw.choice((0, 1, 1, 1, 2, 3)))] for i in range(n)}
+    rows = [(conv, call, needs) for conv, calls in chats.items() for call, needs in calls.items()]
+    got = chat.call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, needs array<string>")).collect()
+    want = {(conv, call): level for conv, calls in chats.items() for call, level in _levels(calls).items()}
+    assert len(got) == len(want) and {(r.conv_id, r.call_id): r.level for r in got} == want
+    assert want[1, "c199"] == 199 and len(want) < len(rows)
+
+
+def test_messages_are_carried_along_and_tables_may_be_empty(spark):
+    calls = spark.createDataFrame([], "conv_id long, call_id string, turn int, tool string, arguments string, needs array<string>, level string, json int")
+    results = spark.createDataFrame([], "conv_id long, call_id string, content string, status string")
+    schemas = spark.createDataFrame([], "tool string, parameter string, type string, required boolean")
+    turns = [(1, 0, "system", "Be \"brief\""), (1, 0, "system", "Be \"brief\""), (1, 1, None, None), (None, None, None, None)]  # made up
+    messages = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").withColumn("status", F.lit("x"))
+    got = chat.format_chats(calls, results, schemas, messages)
+    assert sorted((r.conv_id or 0, r.turn or 0, r.status, r.json) for r in got.collect()) == [
+        (0, 0, "message", "{}"), (1, 0, "message", '{"role":"system","text":"Be \\"brief\\""}'), (1, 1, "message", "{}"),
+    ]
+    assert chat.format_chats(calls, results, schemas, messages.limit(0)).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripstar.sources.tables import materialize
 
@@ -22,23 +23,38 @@ def call_levels(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level`` of the calls that can be put in order.
 
     A call comes one level after the last of those it needs. Calls on a cycle, and
-    those that need them, get no level. A round settles one level, so there are as
-    many rounds as the longest chain of calls has links.
+    those that need them, get no level. Chains of calls that need one other each are
+    followed in steps that double, so a chain of n calls takes about log2(n) rounds of
+    joins; calls that need several are settled in further rounds, one for each such
+    call on the longest way.
     """
-    ids = calls.where("conv_id is not null and call_id is not null").select("conv_id", "call_id").distinct()
-    needs = calls.select("conv_id", "call_id", F.explode("needs").alias("needed")).distinct()
-    needs = materialize(needs.join(ids.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"]), "needs")
-    levels = new = materialize(ids.join(needs, ["conv_id", "call_id"], "left_anti").withColumn("level", F.lit(0)), "levels")
-    waiting = materialize(needs.groupBy("conv_id", "call_id").agg(F.count("*").alias("open")), "waiting")
-    level = 0
+    key = ["conv_id", "call_id"]
+    ids = calls.where("conv_id is not null and call_id is not null").select(*key).distinct()
+    needs = calls.select(*key, F.explode("needs").alias("needed")).distinct().join(ids.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"])
+    needs = materialize(needs.withColumn("n", F.count("*").over(Window.partitionBy(*key))), "needs")
+
+    chains = needs.where("n = 1").select(*key, F.col("needed").alias("up"), F.lit(1).cast("long").alias("far"))
+    longest = chains.groupBy("conv_id").count().agg(F.max("count").alias("n")).first()
+    for _ in range(((longest and longest.n) or 0).bit_length()):
+        ahead = chains.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("far").alias("more"))
+        further = chains.join(ahead, ["conv_id", "up"], "left")
+        chains = materialize(further.select(*key, F.coalesce("next", "up").alias("up"), (F.col("far") + F.coalesce("more", F.lit(0))).alias("far")), "chains")
+
+    heads = chains.select("conv_id", F.col("call_id").alias("needed"), "up", "far")
+    several = needs.where("n > 1").join(heads, ["conv_id", "needed"], "left")
+    several = materialize(several.select(*key, F.coalesce("up", "needed").alias("up"), (F.coalesce("far", F.lit(0)) + 1).alias("far")), "several")
+    levels = new = materialize(ids.join(needs, key, "left_anti").withColumn("level", F.lit(0).cast("long")), "levels")
+    waiting = several.groupBy(*key).agg(F.count("*").alias("open"), F.lit(0).cast("long").alias("level"))
     while not new.isEmpty() and not waiting.isEmpty():
-        level += 1
-        met = needs.join(new.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]).groupBy("conv_id", "call_id").agg(F.count("*").alias("met"))
-        waiting = materialize(waiting.join(met, ["conv_id", "call_id"], "left").select("conv_id", "call_id", (F.col("open") - F.coalesce("met", F.lit(0))).alias("open")), "waiting")
-        new = waiting.where("open = 0").select("conv_id", "call_id", F.lit(level).alias("level"))
+        met = several.join(new.select("conv_id", F.col("call_id").alias("up"), "level"), ["conv_id", "up"])
+        met = met.groupBy(*key).agg(F.count("*").alias("met"), F.max(F.col("level") + F.col("far")).alias("reached"))
+        left = waiting.join(met, key, "left").select(*key, (F.col("open") - F.coalesce("met", F.lit(0))).alias("open"), F.greatest("level", "reached").alias("level"))
+        waiting = materialize(left, "waiting")
+        new = waiting.where("open = 0").select(*key, "level")
         waiting = waiting.where("open > 0")
         levels = levels.union(new)
-    return levels
+    chained = chains.join(levels.select("conv_id", F.col("call_id").alias("up"), "level"), ["conv_id", "up"])
+    return levels.union(chained.select(*key, F.col("level") + F.col("far"))).withColumn("level", F.col("level").cast("int"))
 
 
 def with_faults(calls: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -102,3 +118,15 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     text = F.when(F.try_parse_json("arguments").isNull(), F.col("arguments"))
     body = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), text.alias("arguments_text"), F.col("call_id").alias("id"), F.col("content").alias("result"), "tool"))
     return linked.select(*key, "level", "turn", "tool", status.alias("status"), "faults", body.alias("json"))
+
+
+def format_chats(calls: DataFrame, results: DataFrame, schemas: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of ``link_calls``, and one with status ``message`` for each turn that is neither call nor result.
+
+    ``messages`` has conv_id, turn, role and text, each of which may be null; ``json``
+    holds role and text. Repeated equal rows count once; other columns are ignored.
+    """
+    linked = link_calls(calls, results, schemas)
+    plain = messages.select("conv_id", "turn", "role", "text").distinct()
+    rows = plain.select("conv_id", "turn", F.lit("message").alias("status"), F.to_json(F.struct("role", "text")).alias("json"))
+    return linked.unionByName(rows, allowMissingColumns=True)
