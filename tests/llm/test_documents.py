@@ -289,3 +289,13 @@ def test_words_split_at_six_kinds_of_white_space_only():
     column = pa.array(["a\tb\nc\x0bd\x0ce\rf g", " x y", None, "\x1cz"])
     (_, data, offsets), = text.slices(column)
     assert np.diff(text.word_bounds(data, offsets)[2]).tolist() == [7, 1, 0, 1]
+
+
+def test_urls_held_out_from_training(spark):
+    # Made up for the test; none of the hosts is among those learnt from.
+    bad = ["grandcasino.test/bonus", "onlinepoker.test/play", "sportsbetting.test/live", "freeporn.test/videos", "sexcams.test/nude", "buyviagra.test/cheap", "pills-pharmacy.test/order", "fastpaydayloans.test/cash", "adclicks.test/tracking", "keygencrack.test/download"]
+    good = ["townmuseum.test/history", "schoollibrary.test/books", "gardenclub.test/roses", "radio-theatre.test/drama", "hikingclub.test/coast", "physics.test/papers", "mountainweather.test/forecast", "bridges.test/architecture", "grammar.test/essays", "heron.test/photos"]
+    assert not {u.split("/")[0] for u in bad + good} & {u.split("/")[0] for u in urls.BLOCKED + urls.ALLOWED}
+    pages = spark.createDataFrame([(i, "https://" + u) for i, u in enumerate(bad + good)], "page_id long, url string")
+    right = sum((r.verdict == "block") == (r.page_id < len(bad)) for r in urls.judge(pages).collect())
+    assert right >= 18

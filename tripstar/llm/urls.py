@@ -23,28 +23,27 @@ RULES = (
 )
 #: Made-up urls of the kinds to block: gambling, adult content, spam, counterfeit medicine, trackers, malware.
 BLOCKED = """
-casino-royal.example/play best-casino.example/win online-casino-bonus.example/slots win-big-casino.example/jackpot
-free-bets-now.example/odds sports-betting.example/bets poker-win.example/free bets-today.example/tips
-adult-videos.example/watch adult-chat.example/live xxx-adult.example/pics porn-tube.example/free
-spam-links.example/seo link-farm.example/buy spam-blog.example/post content-farm.example/page
-cheap-pills-online.example/order cheap-meds.example/pills buy-pills.example/cheap viagra-cheap.example/shop
-www.casino-online.example/en/12 blog.free-bets.example/en/7 m.adult-dating.example/de/31 www.spam-offers.example/fr/5
-blog.pills-discount.example/en/90 m.ads-click.example/en/44 m.tracking-ads.example/es/8 www.bets-casino.example/de/60
-ads-server.example/click track-ads.example/pixel ad-tracker.example/track banner-ads.example/serve
-free-download-crack.example/keygen warez-free.example/crack phishing-login.example/verify malware-host.example/exe
+luckycasino.test/roulette casinopalace.test/slots/welcome-bonus megajackpot.test/casino royalpoker.test/tables/holdem
+pokerstakes.test/signup betting-odds.test/football livebetting.test/horses slotmachines.test/free-spins
+hotgirls.test/webcam sexvideos.test/amateur nudecams.test/live xxxmovies.test/category/teen pornclips.test/watch
+adultdating.test/hookup escortlist.test/city
+cheapviagra.test/order cialis-pharmacy.test/no-prescription dietpills.test/discount steroids-shop.test/buy-cheap
+replica-watches.test/rolex paydayloan.test/instant-cash quickloans.test/apply backlinks-seo.test/buy spamoffers.test/deal
+adtracker.test/pixel.gif clicktracking.test/redirect/ads bannerads.test/popup affiliate-clicks.test/offer
+crackedsoftware.test/keygen torrentcrack.test/serial malware-download.test/setup.exe phishing-bank.test/verify-account
 """.split()
 #: Made-up urls of ordinary pages.
 ALLOWED = """
-www.library.example/en/12 blog.garden.example/posts/3 news.city.example/2021/05 university.example/courses/14
-m.weather.example/today recipes.example/soup/7 museum.example/de/104 www.history.example/fr/88
-docs.software.example/guide/install forum.cycling.example/t/991 travel.example/es/lisbon shop.books.example/item/55
-blog.thethe.example/en/310 www.therin.example/de/27 m.inther.example/en/7001 tionand.example/fr/412
-music.example/albums/20 science.example/articles/91 www.school.example/calendar hospital.example/contact
-wiki.maps.example/en/9 radio.example/live parliament.example/acts/1998 farmhouse.example/rooms
-m.northern.example/en/25 blog.theatre.example/fr/9 www.weather.example/en/81 m.thinker.example/es/4
-m.tenor.example/de/17 blog.another.example/en/502 www.thistle.example/fr/33 m.ontario.example/en/6
-blog.history.example/es/71 m.thethan.example/en/340 www.inland.example/de/5 blog.onion.example/en/12
-chess.example/openings/e4 film.example/reviews/61 craft.example/patterns/8 language.example/lessons/2
+citylibrary.test/opening-hours gardening.test/roses/pruning localnews.test/politics/council university.test/physics/courses
+weatherstation.test/forecast/tomorrow cookbook.test/soups/lentil artmuseum.test/exhibitions medieval-history.test/castles
+softwaredocs.test/guide/install cyclingclub.test/routes/alps lisbontravel.test/trams bookshop.test/novels
+orchestra.test/concerts marinebiology.test/corals primaryschool.test/calendar hospital.test/departments/cardiology
+cartography.test/projections publicradio.test/programmes parliament.test/debates farmhouse.test/cheese
+northernlights.test/photos theatre.test/tickets astronomy.test/planets/saturn philosophy.test/essays/ethics
+birdwatching.test/species/heron railways.test/timetable woodworking.test/joints mathematics.test/proofs
+chessclub.test/openings filmreviews.test/drama knitting.test/patterns/scarf linguistics.test/grammar/verbs
+volunteers.test/about recycling.test/glass architecture.test/bridges hiking.test/trails/coast
+pottery.test/glazes genealogy.test/archives economics.test/papers/trade childrensbooks.test/authors
 """.split()
 SLOTS = 1 << 16
 
