@@ -72,3 +72,11 @@ def test_a_folder_with_empty_files_only(spark, scratch):
         pass
     status = bronze.load_folder(spark, scratch, "green", f"{base}/green", f"{base}/status", "2020-01", "2020-01")
     assert [r.status for r in status.collect()] == ["empty"]
+
+
+def test_a_month_is_written_by_few_tasks(spark):
+    path = work_dir(spark, "test-files") + "/yellow"
+    month = (F.col("id") % 3 + 1).cast("int").alias("source_month")
+    bronze.write_bronze(spark.range(0, 900, 1, 12).select("id", F.lit(2023).alias("source_year"), month), path)
+    assert len(spark.read.parquet(path).inputFiles()) == 3  # one from each of the twelve tasks would be 36
+    assert spark.read.parquet(path).count() == 900
