@@ -58,3 +58,15 @@ def test_demand_counts_restart_without_double_counting(spark, small_dir, scratch
     want = sorted(tuple(r) for r in jobs.demand_by_weekday_hour(spark, small_dir).collect())
     assert sum(r[3] for r in got) == fact.count()
     assert got == want
+
+
+def test_demand_counts_are_spread_over_tasks(spark, small_dir, scratch):
+    arrivals, out, ckpt = (f"{scratch}/{name}" for name in ("fact", "demand", "ckpt"))
+    jobs.fct_trips(spark, small_dir).limit(100).write.parquet(arrivals)
+    stream = spark.readStream.schema(schemas.FACT).parquet(arrivals)
+    query = demand.start_demand_counts(stream, jobs.dim_date(spark, small_dir), jobs.dim_time(spark, small_dir), out, ckpt)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    # Each shuffle partition keeps its own counts; one task for all of them would hold them all at once.
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [s.numTasks for s in stages if s]

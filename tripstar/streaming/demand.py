@@ -32,7 +32,8 @@ def start_demand_counts(fact_stream: DataFrame, dim_date: DataFrame, dim_time: D
     """Start maintaining the demand table at ``output_path``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output_path)
+        # A shuffle of the few result rows; coalesce() would put the whole aggregation into one task.
+        batch.repartition(1).write.mode("overwrite").parquet(output_path)
 
     writer = (
         demand_counts(fact_stream, dim_date, dim_time)
