@@ -80,3 +80,11 @@ def test_a_month_is_written_by_few_tasks(spark):
     bronze.write_bronze(spark.range(0, 900, 1, 12).select("id", F.lit(2023).alias("source_year"), month), path)
     assert len(spark.read.parquet(path).inputFiles()) == 3  # one from each of the twelve tasks would be 36
     assert spark.read.parquet(path).count() == 900
+
+
+def test_silver_months_are_written_by_few_tasks(spark):
+    path = work_dir(spark, "test-silver-files") + "/unified_trips"
+    keys = (F.lit("yellow").alias("service_type"), (F.col("id") % 3 + 202301).cast("int").alias("file_month"))
+    warehouse._write_silver(spark.range(0, 900, 1, 12).select("id", *keys), path)
+    assert len(spark.read.parquet(path).inputFiles()) == 3
+    assert spark.read.parquet(path).count() == 900
