@@ -1,6 +1,7 @@
 """Physical plan properties: filters reach the scan, lookups broadcast, no Python UDFs."""
 
 from tripstar import jobs
+from tripstar.plans import staging, warehouse
 
 
 def _plan(df) -> str:
@@ -39,3 +40,12 @@ def test_fact_build_shuffles_only_small_lookups(spark, small_dir):
     # The trip rows never shuffle: the only exchanges feed the zone-id lookup.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert all(any(k in line for k in ("zone_sk", "taxi_zone_id", "_m#")) for line in exchanges), exchanges
+
+
+def test_file_names_are_parsed_once_a_file(spark, small_dir):
+    """A Silver build tells the month of each distinct file name, not that of every trip's."""
+    silver = warehouse._silver({"yellow": jobs.raw_yellow(spark, small_dir)}, staging.stg_zones(jobs.raw_zones(spark, small_dir)))
+    lines = silver.select("file_month")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    parsing = [i for i, line in enumerate(lines) if "RLIKE" in line]
+    assert parsing
+    assert all("Aggregate" in lines[i] or "Aggregate" in lines[i + 1] for i in parsing)
