@@ -65,3 +65,12 @@ def test_pairs_grow_with_a_family_of_half_alike_texts(spark, compared):
         made[members] = sum(compared)
         compared.clear()
     assert made[600] <= 6 * made[150]
+
+
+def test_sets_like_their_pivot_list_half_of_what_tells_them_from_it(spark):
+    pivot, near, far = set(range(100)), set(range(10, 110)), set(range(20, 120))
+    paths = spark.createDataFrame([(i, 100, sorted(s)) for i, s in enumerate((pivot, near, far))], "id long, n long, path array<long>")
+    rows = jaccard._differences(spark.createDataFrame([(0, 1), (0, 2)], "a long, b long"), paths, 75).collect()
+    buckets = {i: {r.bucket for r in rows if r.id == i} for i in (1, 2)}
+    assert {i: len(b) for i, b in buckets.items()} == {1: 11, 2: 34}  # of 20 and 40
+    assert buckets[1] & buckets[2]  # the two are alike by 82 per cent

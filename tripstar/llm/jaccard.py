@@ -2,7 +2,8 @@
 
 Every document is a set of shingles in one global order, rarest first. Two sets
 that are alike share a shingle near their start, so sets meet in buckets by those
-shingles. One set of a bucket is its pivot: the others form a prefix tree, whose
+shingles. The set of a bucket whose shingles are the most widespread is its pivot, as
+it's like most variants of one text: the others form a prefix tree, whose
 walk computes the overlaps with the pivot and keeps those of a shared path. As
 Jaccard distance obeys the triangle inequality, two sets whose distances to the
 pivot differ too much can't be alike; only the few pairs that this leaves between
@@ -234,38 +235,33 @@ def _differences(pairs: DataFrame, paths: DataFrame, alike: int) -> DataFrame:
     With d(x) for the shingles that only one of x and the pivot has, x and y differ
     in |d(x)| + |d(y)| - 2 |d(x) and d(y)| shingles. Sets that are alike, but not both
     like the pivot, must therefore share some of these, and meet in a bucket
-    by the first one shared when each set sorts its own by how many sets have them.
+    by the first one shared. A set that is like the pivot has links left to find only to
+    sets that aren't, and with those it shares about half of its d(x) or more. So it's enough
+    to list the first half, of which those that no other set has need no bucket.
     """
+    differ_by = (100 - alike) / (100 + alike)
 
     def differ(root: pa.Table, others: pa.Table) -> pa.Table:
-        ids = sizes = own = pivot_only = np.empty(0, np.int64)
-        lists: list[np.ndarray] = []
-        if root.num_rows and others.num_rows:
-            pivot = root["path_"][0].values.to_numpy()
-            found = _arrays(others["path"])
-            lists = [np.setxor1d(pivot, path, assume_unique=True) for path in found]
-            ids, sizes = others["b"].to_numpy(), others["n"].to_numpy()
-            own = sizes - np.array([len(path) for path in found])
-            pivot_only = np.full(len(ids), root["n_"][0].as_py() - len(pivot))
-        a = np.full(len(ids), root["a_"][0].as_py() if len(ids) else 0, np.int64)
-        flat = _lists(np.concatenate([np.empty(0, np.int64), *lists]), np.array([len(x) for x in lists], np.int64))
-        return pa.table({"a": a, "id": ids, "n": sizes, "own": own, "pivot_only": pivot_only, "differs": flat})
-
-    found = _beside(pairs, paths, differ, "a long, id long, n long, own long, pivot_only long, differs array<long>")
-    found = materialize(found.withColumn("size", F.col("own") + F.size("differs") + F.col("pivot_only")), "differences")
-    # Shingles that no set but the pivot has are lacking in all others: one element, sorted last, stands for them.
-    last = F.lit(-1).cast("long")
-    elements = F.when(F.col("pivot_only") > 0, F.array_append("differs", last)).otherwise(F.col("differs"))
-    rows = found.select("a", "id", "n", "own", "size", F.explode(elements).alias("element"))
-    often = rows.groupBy("a", "element").agg(F.count("*").alias("df")).where("df > 1")
-    place = Window.partitionBy("a", "id").orderBy("df", "element")
-    order = F.when(F.col("element") == last, F.lit(2**62)).otherwise(F.col("df"))
-    counted = rows.join(often, ["a", "element"]).withColumn("df", order)
-    # Elements of one set only come first; they can't be shared, so they have no rows, but count in the place of the others.
-    shared = counted.groupBy("a", "id").agg(F.sum(F.when(F.col("element") != last, 1).otherwise(0)).alias("shared"))
-    alone = found.select("a", "id", (F.col("own") + F.size("differs")).alias("all")).join(shared, ["a", "id"]).select("a", "id", (F.col("all") - F.col("shared")).alias("alone"))
-    placed = counted.withColumn("at", F.row_number().over(place) - 1).join(alone, ["a", "id"]).withColumn("at", F.col("at") + F.col("alone"))
-    return placed.where(F.col("at") <= F.col("n") * (100 - alike) / alike + SLACK).select(F.xxhash64("a", "element").alias("bucket"), "id", "n", "size", "at")
+        if not root.num_rows or not others.num_rows:
+            return pa.table({c: pa.array([], pa.list_(pa.int64()) if c == "differs" else pa.int64()) for c in ("a", "id", "n", "size", "own", "differs")})
+        a, m, pivot = root["a_"][0].as_py(), root["n_"][0].as_py(), root["path_"][0].values.to_numpy()
+        n, found = others["n"].to_numpy(), _arrays(others["path"])
+        own = n - np.array([len(path) for path in found])
+        lists = [np.setxor1d(pivot, path, assume_unique=True) for path in found]
+        size = own + np.array([len(x) for x in lists]) + m - len(pivot)
+        # Shingles that no set but the pivot has are lacking in all others: one element, sorted last, stands for them.
+        last = np.full(int(m > len(pivot)), -1)
+        most = n * (100 - alike) / alike
+        half = (size + (n - m) * differ_by) / 2
+        most = np.where(size <= (n + m) * differ_by + SLACK, np.minimum(half, most), most)
+        take = np.maximum(np.floor(most + SLACK).astype(int) + 1 - own, 0)
+        lists = [np.concatenate((x, last))[:k] for x, k in zip(lists, take, strict=True)]
+        flat = _lists(np.concatenate(lists), np.array([len(x) for x in lists]))
+        return pa.table({"a": pa.array(np.full(len(n), a), pa.int64()), "id": others["b"], "n": n, "size": size, "own": own, "differs": flat})
+
+    found = _beside(pairs, paths, differ, "a long, id long, n long, size long, own long, differs array<long>")
+    rows = found.select("a", "id", "n", "size", "own", F.posexplode("differs").alias("at", "element"))
+    return rows.select(F.xxhash64("a", "element").alias("bucket"), "id", "n", "size", (F.col("own") + F.col("at")).alias("at"))
 
 
 def _linked(sets: DataFrame, ids: DataFrame, alike: int) -> DataFrame:
@@ -285,21 +281,22 @@ def _linked(sets: DataFrame, ids: DataFrame, alike: int) -> DataFrame:
     known = shingles.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
     # Rarest first, by powers of two: one number holds a shingle's 52 bits and, above them, how often it occurs.
     ranked = F.shiftleft(F.floor(F.log2("df")), 52) + F.col("shingle")
-    ordered = known.select("id", "n", ranked.alias("ranked")).groupBy("id").agg(F.max("n").alias("n"), F.sort_array(F.collect_list("ranked")).alias("path"))
+    spread = F.sum(F.floor(F.log2("df"))) / F.max("n")  # high in a text that its variants were made from, as few of its shingles are rare
+    ordered = known.select("id", "n", "df", ranked.alias("ranked")).groupBy("id").agg(F.max("n").alias("n"), spread.alias("spread"), F.sort_array(F.collect_list("ranked")).alias("path"))
     ordered = ordered.join(ids, "id", "left_semi")  # rows lie by id already, so this moves ids only
     # Shingles of one set only come first in the order; they can't be shared, so paths start after them.
     paths = ordered.where(F.size("path") >= F.col("n") - may_lack)
     paths = materialize(paths, "paths")
     alone = F.col("n") - F.size("path")
-    starts = paths.select("id", "n", alone.alias("alone"), F.posexplode(F.slice("path", F.lit(1), (may_lack - alone + 1).cast("int"))).alias("at", "bucket"))
-    rows = starts.select("bucket", "id", "n", F.col("n").alias("size"), (F.col("alone") + F.col("at")).alias("at"))
+    starts = paths.select("id", "n", "spread", alone.alias("alone"), F.posexplode(F.slice("path", F.lit(1), (may_lack - alone + 1).cast("int"))).alias("at", "bucket"))
+    rows = starts.select("bucket", "id", "n", "spread", F.col("n").alias("size"), (F.col("alone") + F.col("at")).alias("at"))
 
     links = near = rest = None
     for level in range(1, LEVELS + 1):
         # Two sets can be alike only if the places of what they share first leave room for it, for both together.
         room = F.col("n") * differ - F.col("at")
         rows = materialize(rows, "buckets")
-        pivots = rows.groupBy("bucket").agg(F.min("id").alias("a"), F.max(room).alias("most"), F.count("*").alias("members")).where("members > 1").drop("members")
+        pivots = rows.groupBy("bucket").agg(F.min_by("id", F.struct(-F.col("spread"), "id")).alias("a"), F.max(room).alias("most"), F.count("*").alias("members")).where("members > 1").drop("members")
         met = materialize(rows.join(pivots, "bucket").where(room + F.col("most") >= -SLACK).drop("most"), "met")
         fresh = met.where("a != id").select("a", F.col("id").alias("b")).distinct()
         if near is not None:
@@ -324,8 +321,9 @@ def _linked(sets: DataFrame, ids: DataFrame, alike: int) -> DataFrame:
         crowded = materialize(member.where(~few & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b")).distinct(), "crowded")
         if level == LEVELS or crowded.isEmpty():
             break
-        rows = _differences(crowded, paths, alike)
-    rest = materialize(rest.distinct().join(near, ["a", "b"], "left_anti"), "pairs")
+        rows = _differences(crowded, paths, alike).join(paths.select("id", "spread"), "id")
+    known = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = materialize(rest.distinct().join(known, ["a", "b"], "left_anti"), "pairs")
     return links.union(compare(rest, paths, alike).select("a", "b"))
 
 
