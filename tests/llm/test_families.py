@@ -74,3 +74,10 @@ def test_sets_like_their_pivot_list_half_of_what_tells_them_from_it(spark):
     buckets = {i: {r.bucket for r in rows if r.id == i} for i in (1, 2)}
     assert {i: len(b) for i, b in buckets.items()} == {1: 11, 2: 34}  # of 20 and 40
     assert buckets[1] & buckets[2]  # the two are alike by 82 per cent
+
+
+def test_rows_that_come_twice_are_not_linked_to_half_alike_texts(spark):
+    words = [f"w{i}" for i in range(90)]
+    rows = [(1, " ".join(words[:72])), (2, " ".join(words[18:]))] * 2  # 50 of 86 shingles in common
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 2), (2, 2)]

@@ -282,7 +282,7 @@ def _linked(sets: DataFrame, ids: DataFrame, alike: int) -> DataFrame:
     # Rarest first, by powers of two: one number holds a shingle's 52 bits and, above them, how often it occurs.
     ranked = F.shiftleft(F.floor(F.log2("df")), 52) + F.col("shingle")
     spread = F.sum(F.floor(F.log2("df"))) / F.max("n")  # high in a text that its variants were made from, as few of its shingles are rare
-    ordered = known.select("id", "n", "df", ranked.alias("ranked")).groupBy("id").agg(F.max("n").alias("n"), spread.alias("spread"), F.sort_array(F.collect_list("ranked")).alias("path"))
+    ordered = known.select("id", "n", "df", ranked.alias("ranked")).groupBy("id").agg(F.max("n").alias("n"), spread.alias("spread"), F.sort_array(F.array_distinct(F.collect_list("ranked"))).alias("path"))
     ordered = ordered.join(ids, "id", "left_semi")  # rows lie by id already, so this moves ids only
     # Shingles of one set only come first in the order; they can't be shared, so paths start after them.
     paths = ordered.where(F.size("path") >= F.col("n") - may_lack)
