@@ -150,6 +150,19 @@ def test_substrings_of_a_common_passage_meet_in_small_groups(spark, monkeypatch)
     assert largest and max(largest) <= 20
 
 
+def test_suffixes_in_order_of_their_prefixes():
+    draw = np.random.default_rng(4)
+    for depth in (1, 3, 4, 5, 9, 40):
+        data = draw.integers(0, 3, 400, dtype=np.uint8) * np.uint8(127)
+        data[200:300] = data[50:150]
+        starts = np.sort(draw.choice(400 - depth + 1, 200, replace=False))
+        order, new = substrings.intervals(data, starts, depth)
+        prefixes = [data[s : s + depth].tobytes() for s in starts]
+        ranked = sorted(range(200), key=prefixes.__getitem__)
+        assert order.tolist() == ranked
+        assert new.tolist() == [i == 0 or prefixes[ranked[i]] != prefixes[ranked[i - 1]] for i in range(200)]
+
+
 def test_mix_meets_targets(docs, texts):
     found = by_doc(mixing.mix(docs))
     assert {d: r["size"] for d, r in found.items()} == {d: len((t or "").encode().split()) for d, t in texts.items()}

@@ -50,12 +50,13 @@ def _least(keys: np.ndarray, width: int) -> np.ndarray:
 def paths(values: np.ndarray, first: np.ndarray, window: int, k: int) -> tuple[np.ndarray, ...]:
     """(text, start, windows, anchor hash, path hash) of every path; starts count from the text's first unit."""
     found = []
+    texts = np.repeat(np.arange(len(first) - 1), np.diff(first))
     for base in range(0, max(len(values) - window + 1, 0), _BLOCK):
         part = values[base : base + _BLOCK + window - 1]
         n = len(part) - k + 1
         mers = T.runs(part, np.arange(n), np.arange(k, k + n))
         places = _least((mers & ~_PLACE) | np.arange(n, dtype=np.uint64), window - k + 1) & _PLACE
-        of = np.searchsorted(first, np.arange(base, base + len(places)), "right") - 1
+        of = texts[base : base + len(places)]
         inside = np.arange(base, base + len(places)) + window <= first[of + 1]
         new = np.ones(len(places), bool)
         new[1:] = (places[1:] != places[:-1]) | (of[1:] != of[:-1]) | ~inside[:-1]

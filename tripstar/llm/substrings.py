@@ -31,27 +31,39 @@ def _bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _VALUES[data], offsets
 
 
+def _order(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys``, each below 2**bits, in stable ascending order, and where a new key begins."""
+    low = len(keys).bit_length()
+    if bits + low > 64:
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+    else:
+        # Sorting values that end in their place is many times faster than sorting places.
+        keys = np.sort((keys << np.uint64(low)) | np.arange(len(keys), dtype=np.uint64))
+        order = (keys & np.uint64((1 << low) - 1)).astype(np.int64)
+        keys >>= np.uint64(low)
+    return order, np.concatenate(([True], keys[1:] != keys[:-1]))
+
+
 def intervals(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes at ``starts`` in order of their first ``depth`` bytes, and where a new prefix begins.
 
     Ranks of short prefixes are joined to ranks of prefixes twice as long until
     they cover the depth. Every start has ``depth`` bytes after it.
     """
-    width = 4
+    width = min(4, depth)
     padded = np.concatenate((data, np.zeros(width, np.uint8))).astype(np.uint64)
-    rank = sum(padded[i : i + len(data)] << np.uint64(8 * (width - 1 - i)) for i in range(width))
+    key = sum(padded[i : i + len(data)] << np.uint64(8 * (width - 1 - i)) for i in range(width))
+    bits = 8 * width
+    rank = np.zeros(len(data) + depth, np.uint32)  # from 1; 0 past the end
     while width < depth:
+        order, new = _order(key, bits)
+        rank[order] = np.cumsum(new, dtype=np.uint32)
         step = min(width, depth - width)
-        key = (rank << np.uint64(32)) | np.concatenate((rank[step:], np.zeros(step, np.uint64)))
+        bits = 2 * len(data).bit_length()
+        key = (rank[: len(data)].astype(np.uint64) << np.uint64(bits // 2)) | rank[step : step + len(data)]
         width += step
-        if width == depth:
-            key = key[starts]
-            order = np.argsort(key, kind="stable")
-            key = key[order]
-            return order, np.concatenate(([True], key[1:] != key[:-1]))
-        rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-    order = np.argsort(rank[starts], kind="stable")
-    return order, np.concatenate(([True], np.diff(rank[starts][order]) != 0))
+    return _order(key[starts], bits)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -65,12 +77,12 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[
     for b in batches:
         for doc, text, starts, counts in zip(b.column("doc_id").to_pylist(), repeats.unpacked(b.column("packed")), b.column("start").to_pylist(), b.column("windows").to_pylist(), strict=True):
             for s, n in zip(starts, counts, strict=True):
+                if held and size + n + window > _BATCH_BYTES:
+                    yield joined()
+                    places, held, size = [], [], 0
                 places.append((doc, s))
                 held.append(text[s : s + n + window - 1])
                 size += len(held[-1])
-                if size > _BATCH_BYTES:
-                    yield joined()
-                    places, held, size = [], [], 0
     if held:
         yield joined()
 
@@ -153,8 +165,11 @@ def _clean(window: int):
         for b in batches:
             rows = []
             for doc, text, starts, counts in zip(b.column("doc_id").to_pylist(), repeats.unpacked(b.column("packed")), b.column("start").to_pylist(), b.column("windows").to_pylist(), strict=True):
+                if not starts:
+                    rows.append((doc, len(text), 0, 0, hashlib.sha256(text).hexdigest(), text))
+                    continue
                 gone = repeats.covered(len(text), starts, counts, window)
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if starts else text
+                kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
                 rows.append((doc, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
             if rows:
