@@ -127,3 +127,15 @@ def test_slice_over_stored_fact_prunes_months(spark, built):
     plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_month" in plan
     assert _bag(sliced) == _bag(questions.date_zone_slice(fact, 20190101, 20190331, [1, 2, 3]))
+
+
+def test_large_facts_are_laid_out_in_more_ranges(spark, small_dir, monkeypatch):
+    fact = jobs.fct_trips(spark, small_dir)
+    monkeypatch.setattr(warehouse, "RANGE_ROWS", fact.count() // 40)
+    path = work_dir(spark, "test-ranges") + "/fact"
+    warehouse.write_clustered_fact(fact, path)
+    stored = spark.read.parquet(path)
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1)
+    rows = [r["count"] for r in stored.groupBy(task).count().collect()]
+    assert sum(rows) == fact.count()
+    assert max(rows) <= 3 * warehouse.RANGE_ROWS  # the session's eight partitions would hold five times as many
